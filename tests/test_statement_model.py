@@ -1,0 +1,68 @@
+"""The Spark statement parse against a plain-Python model, statement by statement."""
+
+from __future__ import annotations
+
+import os
+from decimal import Decimal
+
+import pytest
+
+from tests import statement_model as M
+from tillroll.operators import statements as S
+
+
+def _collect(spark, folder):
+    docs = spark.read.parquet(os.path.join(folder, "statement_docs.parquet"))
+    parsed = S.parse_statements_text(docs)
+    spark_rows = {r["source_file"]: r for r in parsed.collect()}
+    model = {
+        r["source_file"]: M.parse(r["source_file"], list(r["pages"]), r["flow_text"])
+        for r in docs.collect()
+    }
+    return spark_rows, model
+
+
+def _norm_amounts(values):
+    return [Decimal(v).quantize(Decimal("0.01")) for v in values]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_parse_matches_model(spark, small_dir, odd_dir, which):
+    folder = small_dir if which == "small" else odd_dir
+    got, want = _collect(spark, folder)
+    assert set(got) == set(want)
+    for name, w in want.items():
+        g = got[name]
+        for field in (
+            "week_start",
+            "statement_start",
+            "statement_end",
+            "reported_order_count",
+            "reported_total_sales",
+            "reported_you_receive",
+            "payment_date",
+            "segment",
+            "commission",
+            "marketing",
+        ):
+            assert g[field] == w[field], (name, field, g[field], w[field])
+        assert list(g["descriptions"]) == w["descriptions"], name
+        assert _norm_amounts(g["amounts"]) == _norm_amounts(w["amounts"]), name
+        assert [(o["je_order_id"], o["je_date"], o["order_type"], o["je_total"]) for o in g["orders"]] == w["orders"], name
+        assert [
+            (x["position"], x["description"], x["amount"], x["reason"], x["order_number"], x["outside_scope"])
+            for x in g["lines"]
+        ] == w["lines"], name
+        assert {r["order_number"]: [r["refund_sum"], r["n_lines"]] for r in g["refunds"]} == w["refunds"], name
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_ledger_matches_model(spark, small_dir, odd_dir, which):
+    folder = small_dir if which == "small" else odd_dir
+    docs = spark.read.parquet(os.path.join(folder, "statement_docs.parquet"))
+    got = [tuple(r) for r in S.build_ledger(S.parse_statements_text(docs)).collect()]
+    want = []
+    for r in docs.collect():
+        want.extend(M.ledger_rows(M.parse(r["source_file"], list(r["pages"]), r["flow_text"])))
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    assert sorted(got, key=key) == sorted(want, key=key)
