@@ -38,8 +38,18 @@ def parse_warehouse_date(text: Column) -> Column:
 
     Reads ``dd/MM/yy`` (20yy) first, then ``yyyy-MM-dd`` (one- or two-digit month and
     day); a time of day after the date is ignored.  Anything else, including ``NULL`` or
-    ``NA`` texts, is null; no other form is guessed.
+    ``NA`` texts, is null; no other form is guessed.  The common forms go through the
+    date parser directly; only texts holding a time of another shape reach the regex.
     """
+    fast = F.coalesce(
+        F.try_to_date(text, "d/M/yy"),
+        F.try_to_date(text, "yyyy-M-d"),
+        F.try_to_date(text, "yyyy-M-d H:m:s"),
+    )
+    return F.coalesce(fast, F.when(text.contains(":"), _parse_warehouse_date_slow(text)))
+
+
+def _parse_warehouse_date_slow(text: Column) -> Column:
     time_tail = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?Z?)?"
     dmy = r"^(\d{1,2})/(\d{1,2})/(\d{2})" + time_tail + "$"
     ymd = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + time_tail + "$"

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on_day
+from tillroll.operators.partitioning import spread
 from tillroll.operators.reconcile import completed_orders, period_ledger, reconcile_periods
 from tillroll.operators.statements import (
     adjustment_lines,
@@ -62,13 +63,17 @@ LIBRARY_VERSION = _library_version()
 
 
 def combine_warehouse_job(spark: SparkSession, exports: DataFrame, out_dir: str) -> dict:
-    """Write the combined warehouse table; return the files and rows combined."""
+    """Write the combined warehouse table (text, as exported) and, beside it, the same
+    rows typed for reconciliation, so later jobs never re-parse the text.  Returns the
+    files and rows combined."""
     path = os.path.join(out_dir, "combined_warehouse")
     seen = Observation("combined_rows")
-    combined = combine_warehouse_exports(exports).observe(seen, F.count(F.lit(1)).alias("rows"))
+    combined = combine_warehouse_exports(spread(exports)).observe(seen, F.count(F.lit(1)).alias("rows"))
     write_table(combined, path)
     rows = int(seen.get["rows"])
-    files = spark.read.parquet(path).agg(F.count_distinct("export_file")).first()[0]
+    stored = spark.read.parquet(path)
+    write_table(load_warehouse(stored), os.path.join(out_dir, "warehouse"))
+    files = stored.agg(F.count_distinct("export_file")).first()[0]
     return {"files": int(files), "rows": rows}
 
 
@@ -131,7 +136,7 @@ def parse_statements_job(
         selected = select_for_range(with_name_week(docs, "source_file", fmt), lo, hi).drop(
             "week_start", "week_end"
         )
-    write_table(parse_statements_text(selected, fmt), parsed_path)
+    write_table(parse_statements_text(spread(selected), fmt), parsed_path)
     parsed = spark.read.parquet(parsed_path)
     kept = kept_statements(parsed, lo, hi)
 
@@ -247,13 +252,14 @@ def run_counts(
 def reconcile_periods_job(
     spark: SparkSession,
     ledger: DataFrame,
-    combined: DataFrame,
+    warehouse: DataFrame,
     periods: DataFrame,
     out_dir: str,
     fmt: StatementFormat = DEFAULT_FORMAT,
 ) -> None:
-    """Write the report of every period, one sorted CSV export per period, run counts."""
-    warehouse = load_warehouse(combined)
+    """Write the report of every period, one sorted CSV export per period, run counts.
+
+    ``warehouse`` is the typed warehouse (``load_warehouse`` output)."""
     report_path = os.path.join(out_dir, "report")
     write_table(reconcile_periods(ledger, warehouse, periods), report_path, ["period_id"])
     report = spark.read.parquet(report_path)
@@ -285,6 +291,11 @@ class CloseOutputs:
     def combined(self) -> str:
         return os.path.join(self.root, "warehouse", "combined_warehouse")
 
+    @property
+    def warehouse(self) -> str:
+        """The typed warehouse written beside the combined table."""
+        return os.path.join(self.root, "warehouse", "warehouse")
+
     @property
     def statements(self) -> str:
         return os.path.join(self.root, "statements")
@@ -330,7 +341,7 @@ def run_close(
         reconcile_periods_job(
             spark,
             read_ledger(spark, out.statements),
-            spark.read.parquet(out.combined),
+            spark.read.parquet(out.warehouse),
             periods,
             out.reconciliation,
             fmt,

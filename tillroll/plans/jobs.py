@@ -20,6 +20,7 @@ from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
 from tillroll.operators import validation as V
 from tillroll.operators import warehouse as W
+from tillroll.operators.partitioning import spread
 from tillroll.plans import close as C
 from tillroll.schemas import (
     ACCRUAL,
@@ -48,7 +49,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.parse_statements_text(_t(spark, data_dir, "statement_docs"))
+    return S.parse_statements_text(spread(_t(spark, data_dir, "statement_docs")))
 
 
 def _statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.load_warehouse(_combined(spark, data_dir))
+    return spark.read.parquet(_close_all(spark, data_dir).warehouse)
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def _reconciled(spark: SparkSession, data_dir: str) -> str:
     )
     if not stage_done(spark, out.reconciliation, digest):
         C.reconcile_periods_job(
-            spark, _ledger(spark, data_dir), _combined(spark, data_dir), _t(spark, data_dir, "periods"), out.reconciliation
+            spark, _ledger(spark, data_dir), _warehouse(spark, data_dir), _t(spark, data_dir, "periods"), out.reconciliation
         )
         write_stage_marker(spark, out.reconciliation, digest)
     return out.reconciliation

@@ -83,8 +83,19 @@ def write_stage_marker(spark: SparkSession, path: str, digest: str, counts: dict
         out.close()
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows regrouped by the table's partition columns before a partitioned write.
+
+    The ``REBALANCE`` hint lets adaptive execution merge small groups and split a large
+    one across tasks, so each partition folder gets a few right-sized files rather than
+    one file per upstream task (or one task per huge partition)."""
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite the Parquet table at ``path``."""
+    if partition_by:
+        df = _rebalanced(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -94,7 +105,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions ``df`` holds rows for; other partitions stay."""
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format("parquet")
