@@ -35,7 +35,7 @@ from tillroll.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from tillroll.session import work_dir
-from tillroll.sinks.files import export_csv, fingerprint, stage_done, write_stage_marker
+from tillroll.sinks.files import export_csv, fingerprint, stage_done, write_stage_marker, write_table
 from tillroll.sources.tables import read_table, table_path
 
 DEFAULT_PERIOD = "2025-10"
@@ -271,12 +271,12 @@ def load_ledger(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PER
 def late_statements(spark: SparkSession, data_dir: str, days: int = DEFAULT_LATE_DAYS) -> DataFrame:
     """Statements received more than ``days`` days after their week ended."""
     parsed = S.with_period(_parsed(spark, data_dir))
-    due = F.to_timestamp(F.date_add("statement_end", 1 + days))
+    due = F.date_add("statement_end", 1 + days).cast("timestamp_ntz")
     return parsed.where(F.col("received_at") > due).select(
         "source_file",
         "statement_end",
         "received_at",
-        F.datediff(F.to_date("received_at"), F.col("statement_end")).cast("int").alias("days_late"),
+        F.datediff(F.col("received_at").cast("date"), F.col("statement_end")).cast("int").alias("days_late"),
     )
 
 
@@ -395,11 +395,13 @@ def reconcile(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PERIO
     ).first()
     if bounds is None:
         raise ValueError(f"no period {period_id!r}")
-    path = os.path.join(
-        work_dir(spark, "reconcile", data_dir), f"{bounds[0]} - {bounds[1]} - {C.DEFAULT_FORMAT.report_export_suffix}"
-    )
-    export_csv(C.sort_report(report.withColumn("period_id", F.lit(period_id))).drop("period_id"), path)
-    return spark.read.options(header="true", escape='"').schema(report.schema).csv(path)
+    folder = work_dir(spark, "reconcile", data_dir)
+    stored = os.path.join(folder, "report")
+    write_table(report, stored)
+    report = spark.read.parquet(stored)
+    name = f"{bounds[0]} - {bounds[1]} - {C.DEFAULT_FORMAT.report_export_suffix}"
+    export_csv(C.sort_report(report.withColumn("period_id", F.lit(period_id))).drop("period_id"), os.path.join(folder, name))
+    return report
 
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
