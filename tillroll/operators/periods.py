@@ -132,3 +132,106 @@ def statement_week_gaps(statements: DataFrame) -> DataFrame:
     return candidates.join(
         present.withColumnRenamed("week_start", "missing_week"), ["account", "missing_week"], "left_anti"
     )
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+STATEMENT_FILES_SQL = r"""
+SELECT path, week_start, week_start + 6 AS week_end
+FROM (
+  SELECT path,
+         CAST(try_strptime(
+           CASE WHEN length(y) = 2 THEN '20' || y ELSE y END || '-' || m || '-' || d,
+           '%Y-%m-%d') AS DATE) AS week_start
+  FROM (
+    SELECT path,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 1) AS y,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 2) AS m,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 3) AS d
+    FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM inbox_files)
+    WHERE contains(lower(name), 'je statement') AND suffix(lower(name), '.pdf')
+  )
+  WHERE y <> ''
+)
+WHERE week_start IS NOT NULL
+"""
+
+FILTER_OVERLAPPING_SQL = f"""
+WITH s AS ({STATEMENT_FILES_SQL})
+SELECT p.period_id, s.path, s.week_start, s.week_end
+FROM s JOIN periods p
+  ON s.week_end >= p.stmt_start AND s.week_start <= p.stmt_auto_end
+WHERE p.stmt_auto_end >= p.stmt_start
+"""
+
+STATEMENT_COVERAGE_SQL = f"""
+WITH s AS ({STATEMENT_FILES_SQL}),
+pairs AS (
+  SELECT p.period_id, s.week_start
+  FROM s JOIN periods p ON s.week_end >= p.acc_start AND s.week_start <= p.acc_end
+)
+SELECT p.period_id, min(pairs.week_start) AS first_week, max(pairs.week_start) AS last_week
+FROM periods p LEFT JOIN pairs ON pairs.period_id = p.period_id
+GROUP BY p.period_id
+"""
+
+ALIGN_STATEMENT_PERIOD_SQL = f"""
+WITH s AS ({STATEMENT_FILES_SQL}),
+c AS (SELECT max(week_start) AS latest FROM s),
+a AS (
+  SELECT period_id,
+         CAST(date_trunc('week', acc_start) AS DATE) AS stmt_start,
+         CASE WHEN c.latest IS NULL THEN CAST(date_trunc('week', acc_end) AS DATE)
+              WHEN c.latest < CAST(date_trunc('week', acc_end) AS DATE) THEN c.latest
+              ELSE CAST(date_trunc('week', acc_end) AS DATE) END AS stmt_end
+  FROM periods, c
+)
+SELECT period_id, stmt_start, stmt_end, stmt_end + 6 AS stmt_auto_end FROM a
+"""
+
+ACCRUAL_PERIOD_SQL = r"""
+SELECT period_id,
+       CASE WHEN stmt_auto_end < acc_end THEN stmt_auto_end + 1 END AS accrual_start,
+       CASE WHEN stmt_auto_end < acc_end THEN acc_end END AS accrual_end,
+       greatest(stmt_auto_end, acc_end) AS report_end
+FROM periods
+"""
+
+DEFAULT_ACCOUNTING_PERIOD_SQL = r"""
+SELECT period_id,
+       CAST(date_trunc('month', requested_on) - INTERVAL 1 MONTH AS DATE) AS acc_start_default,
+       CAST(date_trunc('month', requested_on) - INTERVAL 1 DAY AS DATE) AS acc_end_default
+FROM periods
+"""
+
+LEDGER_COVERAGE_SQL = r"""
+WITH n AS (
+  SELECT regexp_extract(file_name, '([^/]*)$', 1) AS name FROM export_listing
+),
+g AS (
+  SELECT
+    CAST(try_strptime('20' || regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 1) || '-' ||
+                      regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 2) || '-' ||
+                      regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 3), '%Y-%m-%d') AS DATE) AS s,
+    CAST(try_strptime('20' || regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 4) || '-' ||
+                      regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 5) || '-' ||
+                      regexp_extract(name, '(?i)^(\d{2})\.(\d{2})\.(\d{2})\s*-\s*(\d{2})\.(\d{2})\.(\d{2})\s*-\s*JE Order Level Detail\.csv$', 6), '%Y-%m-%d') AS DATE) AS e
+  FROM n
+)
+SELECT min(s) AS coverage_start, max(e) AS coverage_end, count(*) AS n_files
+FROM g WHERE s IS NOT NULL AND e IS NOT NULL
+"""
+
+STATEMENT_WEEK_GAPS_SQL = f"""
+WITH s AS ({STATEMENT_FILES_SQL}),
+w AS (SELECT regexp_extract(path, '^([^/]*)/', 1) AS account, week_start FROM s WHERE contains(path, '/')),
+span AS (SELECT account, min(week_start) AS lo, max(week_start) AS hi FROM w GROUP BY account),
+cand AS (
+  SELECT account, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE) AS missing_week
+  FROM span
+)
+SELECT account, missing_week FROM cand
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.account = cand.account AND w.week_start = cand.missing_week)
+"""

@@ -505,3 +505,21 @@ def build_ledger(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> Da
             *_STATEMENT_META,
         )
     )
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+ADJUSTMENT_SEGMENTS_SQL = r"""
+SELECT source_file,
+       CASE WHEN s > 0 AND e > 0 THEN substr(tail, 1, e - 1) ELSE '' END AS segment
+FROM (
+  SELECT source_file, s, tail, instr(tail, 'Subtotal') AS e
+  FROM (
+    SELECT source_file, instr(flow_text, 'Commission to Just Eat') AS s,
+           substr(flow_text, greatest(instr(flow_text, 'Commission to Just Eat'), 1)) AS tail
+    FROM statement_docs
+  )
+)
+"""

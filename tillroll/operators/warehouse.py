@@ -135,3 +135,52 @@ def duplicate_warehouse_orders(combined: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") >= 2)
     )
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+CLEAN_ORDER_ID_SQL = (
+    r"regexp_replace(regexp_replace(regexp_replace(coalesce(mp_order_id, ''), "
+    r"'^\s+|\s+$', '', 'g'), '\.0$', ''), '[^0-9]', '', 'g')"
+)
+
+CAST_ORDER_IDS_SQL = f"""
+SELECT gp_order_id, t AS mp_order_id_text,
+       CASE WHEN regexp_full_match(t, '[0-9]+') THEN TRY_CAST(t AS BIGINT) END AS mp_order_id
+FROM (SELECT order_id AS gp_order_id, {CLEAN_ORDER_ID_SQL} AS t FROM order_exports)
+"""
+
+_TIME_TAIL_SQL = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?Z?)?"
+
+
+def _date_sql(column: str) -> str:
+    dmy = r"^(\d{1,2})/(\d{1,2})/(\d{2})" + _TIME_TAIL_SQL + "$"
+    ymd = r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME_TAIL_SQL + "$"
+    return (
+        f"CASE WHEN regexp_matches({column}, '{dmy}') THEN CAST(try_strptime("
+        f"'20' || regexp_extract({column}, '{dmy}', 3) || '-' || regexp_extract({column}, '{dmy}', 2)"
+        f" || '-' || regexp_extract({column}, '{dmy}', 1), '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_matches({column}, '{ymd}') THEN CAST(try_strptime("
+        f"regexp_extract({column}, '{ymd}', 1) || '-' || regexp_extract({column}, '{ymd}', 2)"
+        f" || '-' || regexp_extract({column}, '{ymd}', 3), '%Y-%m-%d') AS DATE) END"
+    )
+
+
+NORMALIZE_DATES_SQL = (
+    "SELECT order_id AS gp_order_id, "
+    + ", ".join(f"{_date_sql(c)} AS {c}" for c in WAREHOUSE_DATES)
+    + " FROM order_exports"
+)
+
+COMBINE_WAREHOUSE_EXPORTS_SQL = f"""
+SELECT order_id AS gp_order_id, id_obfuscated AS gp_order_id_obfuscated,
+       {CLEAN_ORDER_ID_SQL} AS mp_order_id,
+       location_name, order_vendor, vendor_group, order_completed,
+       {", ".join(WAREHOUSE_DATES)},
+       {", ".join(WAREHOUSE_MONEY[:16] + WAREHOUSE_COUNT_MEASURES + WAREHOUSE_MONEY[16:])},
+       ops_day AS gp_date, total_inc_tips_local AS total_excl_bag_fee, total AS total_incl_bag_fee,
+       dbt_updated_at, export_file
+FROM order_exports
+"""
