@@ -184,3 +184,30 @@ SELECT order_id AS gp_order_id, id_obfuscated AS gp_order_id_obfuscated,
        dbt_updated_at, export_file
 FROM order_exports
 """
+
+_MISSING_TOKENS_SQL = "('', 'NA', 'NULL', 'nan', 'NaN', 'N/A', 'None', 'null', '<NA>')"
+
+LOAD_WAREHOUSE_SQL = (
+    "SELECT "
+    + ", ".join(
+        [
+            f"CASE WHEN regexp_full_match({CLEAN_ORDER_ID_SQL}, '[0-9]+') "
+            f"THEN TRY_CAST({CLEAN_ORDER_ID_SQL} AS BIGINT) END AS mp_order_id",
+            r"CASE WHEN regexp_full_match(order_id, '[0-9]+(\.0)?') "
+            r"THEN TRY_CAST(regexp_replace(order_id, '\.0$', '') AS BIGINT) END AS gp_order_id",
+            "id_obfuscated AS gp_order_id_obfuscated",
+            "location_name",
+            "order_vendor",
+            "vendor_group",
+            "CASE WHEN order_completed IS NULL THEN NULL "
+            "WHEN lower(order_completed) IN ('1', '1.0', 'true') THEN 1 ELSE 0 END AS order_completed",
+            *[f"{_date_sql(c)} AS {c}" for c in WAREHOUSE_DATES],
+            *[
+                f"CASE WHEN trim({c}) IN {_MISSING_TOKENS_SQL} THEN NULL "
+                f"ELSE TRY_CAST({c} AS {'BIGINT' if c in WAREHOUSE_COUNT_MEASURES else 'DECIMAL(18,2)'}) END AS {c}"
+                for c in WAREHOUSE_COLUMNS[16:]
+            ],
+        ]
+    )
+    + " FROM order_exports"
+)
