@@ -1,0 +1,52 @@
+"""The duplicate-statement and payout-schedule jobs against plain-Python versions."""
+
+from __future__ import annotations
+
+import os
+from collections import Counter, defaultdict
+from decimal import Decimal
+
+import duckdb
+
+from tests import statement_model as M
+from tillroll.plans import jobs
+
+
+def _docs(folder):
+    return duckdb.connect().execute(
+        f"SELECT source_file, pages, flow_text FROM read_parquet('{os.path.join(folder, 'statement_docs.parquet')}')"
+    ).fetchall()
+
+
+def test_duplicate_statements(spark, odd_dir):
+    groups = defaultdict(list)
+    for source_file, pages, flow in _docs(odd_dir):
+        week = M.name_week(source_file)
+        if week is not None:
+            account = source_file.rsplit("/", 1)[0] if "/" in source_file else ""
+            groups[(account, week, flow, tuple(pages))].append(source_file)
+    want = Counter(
+        (k[0], k[1], len(v), min(v), max(v)) for k, v in groups.items() if len(v) > 1
+    )
+    got = Counter(tuple(r) for r in jobs.duplicate_statements(spark, odd_dir).collect())
+    assert got == want and sum(want.values()) > 0
+
+
+def test_payout_schedule(spark, odd_dir):
+    want = defaultdict(lambda: [0, 0, Decimal("0.00")])
+    for source_file, pages, flow in _docs(odd_dir):
+        p = M.parse(source_file, list(pages), flow)
+        if p["week_start"] is None or p["statement_start"] is None:
+            continue
+        account = source_file.rsplit("/", 1)[0] if "/" in source_file else ""
+        entry = want[(p["payment_date"], account)]
+        entry[0] += 1
+        if p["reported_you_receive"] is None:
+            entry[1] += 1
+        else:
+            entry[2] += p["reported_you_receive"]
+    got = {
+        (r["payment_date"], r["account"]): [r["n_statements"], r["n_without_payout"], r["payout_due"]]
+        for r in jobs.payout_schedule(spark, odd_dir).collect()
+    }
+    assert got == dict(want)

@@ -126,3 +126,50 @@ def quarantine_statements(parsed: DataFrame) -> DataFrame:
         .when(missing_figure, F.lit("missing header figure"))
     )
     return parsed.select("source_file", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def duplicate_statements(docs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Statement files that repeat another file of the same account and week word for
+    word (e.g. a second download saved as ``... (1).pdf``).  The ledger keeps both, so
+    their rows are counted twice; this lists them for review.
+
+    Files are compared by a SHA-256 digest of their text; grouping is partial-then-final,
+    and each group reports its size and first and last file name rather than collecting
+    its members.
+    """
+    digests = docs.select(
+        "source_file",
+        F.sha2(F.concat_ws("\f", F.coalesce("flow_text", F.lit("")), F.array_join("pages", "\f")), 256).alias("digest"),
+    )
+    weeks = parsed.where(F.col("week_start").isNotNull()).select(
+        "source_file",
+        F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1).alias("account"),
+        "week_start",
+    )
+    return (
+        weeks.join(digests, "source_file")
+        .groupBy("account", "week_start", "digest")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.min("source_file").alias("first_file"),
+            F.max("source_file").alias("last_file"),
+        )
+        .where(F.col("n_files") > 1)
+        .drop("digest")
+    )
+
+
+def payout_schedule(parsed: DataFrame) -> DataFrame:
+    """Cash the marketplace has promised: per payment day and account, the statements
+    due and the sum of their printed payouts (statements without a payment date or
+    payout are counted apart so the schedule's gaps are visible)."""
+    kept = kept_by_name_and_period(parsed).select(
+        "payment_date",
+        F.regexp_extract("source_file", r"^(.*)/[^/]*$", 1).alias("account"),
+        "reported_you_receive",
+    )
+    return kept.groupBy("payment_date", "account").agg(
+        F.count(F.lit(1)).alias("n_statements"),
+        F.count_if(F.col("reported_you_receive").isNull()).alias("n_without_payout"),
+        F.coalesce(F.sum("reported_you_receive"), zero()).cast(MONEY_SQL).alias("payout_due"),
+    )

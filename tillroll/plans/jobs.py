@@ -536,3 +536,14 @@ def build_ledger_of(docs: DataFrame) -> DataFrame:
     """The ledger of the given statements (no date range)."""
     return S.build_ledger(C.kept_statements(S.parse_statements_text(docs)))
 
+
+
+def duplicate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement files repeating another file of the same account and week word for word."""
+    docs = _t(spark, data_dir, "statement_docs")
+    return V.duplicate_statements(docs, _parsed(spark, data_dir))
+
+
+def payout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Printed payouts due per payment day and account."""
+    return V.payout_schedule(_parsed(spark, data_dir))
