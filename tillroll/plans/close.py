@@ -77,9 +77,15 @@ def combine_warehouse_job(spark: SparkSession, exports: DataFrame, out_dir: str)
     return {"files": int(files), "rows": rows}
 
 
+def _tie_breaker(df: DataFrame) -> F.Column:
+    """A last sort key spreading rows with equal sort keys (say, a third of the rows with
+    no order number) over several range partitions instead of one task."""
+    return F.xxhash64(*df.columns)
+
+
 def sort_warehouse(combined: DataFrame) -> DataFrame:
     """Order by warehouse order number compared as text, descending, nulls last."""
-    return combined.orderBy(F.col("gp_order_id").desc_nulls_last())
+    return combined.orderBy(F.col("gp_order_id").desc_nulls_last(), _tie_breaker(combined))
 
 
 def export_warehouse_csv(combined: DataFrame, out_dir: str, fmt: StatementFormat = DEFAULT_FORMAT) -> str:
@@ -160,6 +166,7 @@ def sort_ledger(ledger: DataFrame) -> DataFrame:
         F.col("statement_start").asc(),
         F.col("je_order_id").cast("string").asc_nulls_first(),
         F.col("transaction_type").asc(),
+        _tie_breaker(ledger),
     )
 
 
@@ -193,12 +200,13 @@ def report_export_name(fmt: StatementFormat = DEFAULT_FORMAT):
 
 def sort_report(report: DataFrame) -> DataFrame:
     """By period, then warehouse order number ascending with nulls last; remaining ties
-    broken by marketplace id and type so exports are repeatable."""
+    broken by marketplace id, type and a row hash so exports are repeatable."""
     return report.orderBy(
         F.col("period_id").asc(),
         F.col("gp_order_id").asc_nulls_last(),
         F.col("mp_order_id").asc_nulls_last(),
         F.col("transaction_type").asc(),
+        _tie_breaker(report),
     )
 
 
