@@ -63,36 +63,46 @@ def _money_sum(col: str) -> F.Column:
 # -------------------------------------------------------------------- stored stages
 
 
-def _close_all(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
-    """The close over every statement (no date range), run or resumed."""
-    root = work_dir(spark, "close_all", data_dir)
-    out = C.CloseOutputs(root)
-    wh_digest = fingerprint(spark, [table_path(data_dir, "order_exports")], C.LIBRARY_VERSION)
-    if not stage_done(spark, out.combined, wh_digest):
+def _outputs(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
+    return C.CloseOutputs(work_dir(spark, "close_all", data_dir))
+
+
+def _warehouse_stage(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
+    """The combined and typed warehouse over every export, run or resumed."""
+    out = _outputs(spark, data_dir)
+    digest = fingerprint(spark, [table_path(data_dir, "order_exports")], C.LIBRARY_VERSION)
+    if not stage_done(spark, out.combined, digest):
         counts = C.combine_warehouse_job(spark, _t(spark, data_dir, "order_exports"), os.path.dirname(out.combined))
-        write_stage_marker(spark, out.combined, wh_digest, counts)
-    st_digest = fingerprint(spark, [table_path(data_dir, "statement_docs")], C.LIBRARY_VERSION)
-    if not stage_done(spark, out.statements, st_digest):
+        write_stage_marker(spark, out.combined, digest, counts)
+    return out
+
+
+def _statement_stage(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
+    """The ledger and statement checks over every statement (no date range), run or resumed."""
+    out = _outputs(spark, data_dir)
+    digest = fingerprint(spark, [table_path(data_dir, "statement_docs")], C.LIBRARY_VERSION)
+    if not stage_done(spark, out.statements, digest):
         counts = C.parse_statements_job(spark, _t(spark, data_dir, "statement_docs"), out.statements)
-        write_stage_marker(spark, out.statements, st_digest, counts)
+        write_stage_marker(spark, out.statements, digest, counts)
     return out
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_close_all(spark, data_dir).combined)
+    return spark.read.parquet(_warehouse_stage(spark, data_dir).combined)
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_close_all(spark, data_dir).warehouse)
+    return spark.read.parquet(_warehouse_stage(spark, data_dir).warehouse)
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.read_ledger(spark, _close_all(spark, data_dir).statements)
+    return C.read_ledger(spark, _statement_stage(spark, data_dir).statements)
 
 
 def _reconciled(spark: SparkSession, data_dir: str) -> str:
     """Folder of the reconciliation stage over every statement, run or resumed."""
-    out = _close_all(spark, data_dir)
+    _warehouse_stage(spark, data_dir)
+    out = _statement_stage(spark, data_dir)
     digest = fingerprint(
         spark,
         [table_path(data_dir, n) for n in ("order_exports", "statement_docs", "periods")],
@@ -220,12 +230,12 @@ def validate_payout(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-statement checks (the close writes the same table beside the ledger)."""
     return spark.read.parquet(
-        os.path.join(_close_all(spark, data_dir).statements, "statement_validation")
+        os.path.join(_statement_stage(spark, data_dir).statements, "statement_validation")
     )
 
 
 def quarantine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(_close_all(spark, data_dir).statements, "quarantine"))
+    return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir).statements, "quarantine"))
 
 
 def parse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +244,7 @@ def parse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = spark.read.parquet(os.path.join(_close_all(spark, data_dir).statements, "parsed_statements"))
+    parsed = spark.read.parquet(os.path.join(_statement_stage(spark, data_dir).statements, "parsed_statements"))
     return V.ledger_summary(parsed, _ledger(spark, data_dir))
 
 
