@@ -88,11 +88,11 @@ def align_statement_period(periods: DataFrame, statements: DataFrame) -> DataFra
     coverage is ignored); ``stmt_auto_end`` is ``stmt_end`` + 6.  Stale coverage can put
     ``stmt_end`` before ``stmt_start``; that is kept.
     """
-    latest = statements.agg(F.max("week_start").alias("latest_week"))  # one row
-    aligned = periods.crossJoin(F.broadcast(latest)).select(
+    latest_week = statements.agg(F.max("week_start")).scalar()
+    aligned = periods.select(
         "period_id",
         monday_on_or_before(F.col("acc_start")).alias("stmt_start"),
-        F.least(F.col("latest_week"), monday_on_or_before(F.col("acc_end"))).alias("stmt_end"),
+        F.least(latest_week, monday_on_or_before(F.col("acc_end"))).alias("stmt_end"),
     )
     return aligned.withColumn("stmt_auto_end", F.date_add("stmt_end", 6))
 

@@ -100,13 +100,11 @@ def ledger_summary(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce(F.sum("je_total"), zero()).cast(MONEY_SQL).alias("net_total"),
         F.coalesce(F.sum("je_refund"), zero()).cast(MONEY_SQL).alias("refund_total"),
     )
-    return files.crossJoin(totals).select(
+    total = {c: totals.select(c).scalar() for c in totals.columns}
+    return files.select(
         "files_selected",
-        "order_rows",
-        "refund_rows",
-        "net_total",
-        "refund_total",
-        (F.col("net_total") + F.col("refund_total")).cast(MONEY_SQL).alias("grand_total"),
+        *(total[c].alias(c) for c in totals.columns),
+        (total["net_total"] + total["refund_total"]).cast(MONEY_SQL).alias("grand_total"),
     )
 
 

@@ -23,7 +23,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on_day
+from tillroll.operators.joins import broadcast_if_small, join_on_day
 from tillroll.operators.partitioning import spread
 from tillroll.operators.reconcile import completed_orders, period_ledger, reconcile_periods
 from tillroll.operators.statements import (
@@ -244,16 +244,16 @@ def run_counts(
     out = periods.select("period_id")
     for part in (ledger_rows, window, report_rows):
         out = out.join(part, "period_id", "left")
-    out = out.crossJoin(F.broadcast(loaded))  # one row
+    # Whole-warehouse counts are one-row aggregates: scalar subqueries, evaluated once.
     return out.select(
         "period_id",
-        "rows_loaded",
+        loaded.select("rows_loaded").scalar().alias("rows_loaded"),
         F.coalesce("ledger_rows", F.lit(0)).cast("bigint").alias("ledger_rows"),
         F.coalesce("completed_in_window", F.lit(0)).cast("bigint").alias("completed_in_window"),
         F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"),
         F.coalesce("accrued", F.lit(0)).cast("bigint").alias("accrued"),
         F.coalesce("report_rows", F.lit(0)).cast("bigint").alias("report_rows"),
-        "valid_created_dates",
+        loaded.select("valid_created_dates").scalar().alias("valid_created_dates"),
     )
 
 
@@ -273,7 +273,7 @@ def reconcile_periods_job(
     report = spark.read.parquet(report_path)
     names = periods.select("period_id", report_export_name(fmt).alias("export_name"))
     export_csv_by(
-        sort_report(report.join(F.broadcast(names), "period_id")).select(
+        sort_report(report.join(broadcast_if_small(names), "period_id")).select(
             "export_name", "period_id", *REPORT_COLUMNS
         ),
         os.path.join(out_dir, "report_exports"),
