@@ -6,6 +6,7 @@ import pytest
 
 from tests.reference_sql import bag, duckdb_rows
 from tillroll.operators import periods as P
+from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
 from tillroll.operators import warehouse as W
 from tillroll.plans import jobs
@@ -23,6 +24,9 @@ CASES = {
     "normalize_dates": (jobs.normalize_dates, W.NORMALIZE_DATES_SQL),
     "combine_warehouse_exports": (jobs.combine_warehouse_exports, W.COMBINE_WAREHOUSE_EXPORTS_SQL),
     "adjustment_segments": (jobs.adjustment_segments, S.ADJUSTMENT_SEGMENTS_SQL),
+    "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
+    "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),
+    "completed_in_window": (jobs.completed_in_window, R.COMPLETED_IN_WINDOW_SQL),
 }
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import round_money
 from tillroll.operators.joins import join_on_day, split_null_keys
 from tillroll.operators.periods import with_accrual_range
+from tillroll.operators.warehouse import LOAD_WAREHOUSE_SQL
 from tillroll.schemas import (
     ACCRUAL,
     COMMISSION,
@@ -260,3 +261,15 @@ def reconcile(ledger: DataFrame, warehouse: DataFrame, periods: DataFrame, perio
     """The report of one period, without ``period_id``."""
     one = periods.where(F.col("period_id") == period_id)
     return reconcile_periods(ledger, warehouse, one).drop("period_id")
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+COMPLETED_IN_WINDOW_SQL = f"""
+WITH wh AS ({LOAD_WAREHOUSE_SQL})
+SELECT p.period_id, wh.*
+FROM wh JOIN periods p
+  ON wh.order_completed = 1 AND wh.created_at_day BETWEEN p.stmt_start AND p.stmt_auto_end
+"""

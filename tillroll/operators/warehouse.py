@@ -211,3 +211,24 @@ LOAD_WAREHOUSE_SQL = (
     )
     + " FROM order_exports"
 )
+
+DUPLICATE_WAREHOUSE_ORDERS_SQL = f"""
+WITH wh AS ({LOAD_WAREHOUSE_SQL.replace(" FROM order_exports", ", export_file FROM order_exports")}),
+keyed AS (SELECT * FROM wh WHERE mp_order_id IS NOT NULL),
+distinct_rows AS (
+  SELECT mp_order_id, count(*) AS n_distinct_rows
+  FROM (SELECT DISTINCT {", ".join(WAREHOUSE_COLUMNS)} FROM keyed)
+  GROUP BY mp_order_id
+)
+SELECT k.mp_order_id, count(*) AS n_rows, any_value(d.n_distinct_rows) AS n_distinct_rows,
+       count(DISTINCT k.export_file) AS n_export_files
+FROM keyed k JOIN distinct_rows d USING (mp_order_id)
+GROUP BY k.mp_order_id
+HAVING count(*) >= 2
+"""
+
+SORT_WAREHOUSE_SQL = f"""
+SELECT gp_order_id, mp_order_id, export_file
+FROM ({COMBINE_WAREHOUSE_EXPORTS_SQL})
+ORDER BY gp_order_id DESC NULLS LAST
+"""

@@ -285,7 +285,8 @@ def late_statements(spark: SparkSession, data_dir: str, days: int = DEFAULT_LATE
     return parsed.where(F.col("received_at") > due).select(
         "source_file",
         "statement_end",
-        "received_at",
+        # The wall-clock arrival time as stored, typed as a session timestamp.
+        F.col("received_at").cast("timestamp").alias("received_at"),
         F.datediff(F.col("received_at").cast("date"), F.col("statement_end")).cast("int").alias("days_late"),
     )
 
