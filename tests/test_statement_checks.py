@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import duckdb
 import pytest
 
 from tests.reference_sql import bag
+from tillroll.operators.periods import STATEMENT_FILES_SQL
 from tillroll.plans import jobs
 
 ZERO = Decimal("0.00")
@@ -160,3 +163,78 @@ def test_late_statements(spark, folder):
         if r["received_at"] > due:
             want.append((r["source_file"], end, r["received_at"], (r["received_at"].date() - end).days))
     assert bag(_rows(jobs.late_statements(spark, folder, days))) == bag(want)
+
+
+def test_quarantine_statements(spark, folder):
+    con = duckdb.connect()
+    docs_path = os.path.join(folder, "statement_docs.parquet")
+    con.execute(f"CREATE VIEW inbox_files AS SELECT source_file AS path FROM read_parquet('{docs_path}')")
+    dated = {r[0] for r in con.execute(STATEMENT_FILES_SQL).fetchall()}
+    periods = {r["source_file"] for r in jobs.statement_periods(spark, folder).collect()}
+    with_orders = {r["source_file"] for r in jobs.order_lines(spark, folder).collect()}
+    segments = {r["source_file"]: r["segment"] for r in jobs.adjustment_segments(spark, folder).collect()}
+    headers = {r["source_file"]: r for r in jobs.statement_headers(spark, folder).collect()}
+    want = []
+    for r in spark.read.parquet(docs_path).collect():
+        name, h = r["source_file"], headers[r["source_file"]]
+        texts = list(r["pages"] or []) + [r["flow_text"] or ""]
+        checks = [
+            ("no date in name", name not in dated),
+            ("no text", all(t.strip() == "" for t in texts)),
+            ("no period", name not in periods),
+            ("no order lines", name not in with_orders),
+            ("no adjustments", segments[name] == ""),
+            ("missing header figure", any(
+                h[c] is None for c in ("reported_order_count", "reported_total_sales", "reported_you_receive")
+            )),
+        ]
+        reason = next((why for why, failed in checks if failed), None)
+        if reason:
+            want.append((name, reason))
+    assert bag(_rows(jobs.quarantine_statements(spark, folder))) == bag(want)
+
+
+def test_load_ledger_window_and_failure(spark, small_dir):
+    ledger = jobs.parse_statements(spark, small_dir)
+    period = spark.read.parquet(os.path.join(small_dir, "periods.parquet")).where("period_id = '2025-10'").first()
+    got = bag(_rows(jobs.load_ledger(spark, small_dir, "2025-10")))
+    want = bag(_rows(ledger.where(
+        (ledger.statement_start >= period["stmt_start"]) & (ledger.statement_start <= period["stmt_end"])
+    )))
+    assert got == want
+    # A made-up period far past the data: its weeks are absent, so loading must fail and
+    # name the weeks that exist.
+    folder = tempfile.mkdtemp(prefix="tillroll-periods-")
+    for name in ("statement_docs", "order_exports"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    spark.createDataFrame(
+        [("2031-01", dt.date(2031, 1, 1), dt.date(2031, 1, 31), dt.date(2030, 12, 30),
+          dt.date(2031, 1, 27), dt.date(2031, 2, 2), dt.date(2031, 2, 3))],
+        "period_id string, acc_start date, acc_end date, stmt_start date, stmt_end date, "
+        "stmt_auto_end date, requested_on date",
+    ).write.parquet(os.path.join(folder, "periods.parquet"))
+    with pytest.raises(ValueError, match="available weeks run from"):
+        jobs.load_ledger(spark, folder, "2031-01")
+
+
+def test_run_counts(spark, folder):
+    wh = jobs.load_warehouse(spark, folder)
+    loaded, dated = wh.count(), wh.where("created_at_day IS NOT NULL").count()
+    ledger_weeks = [r[0] for r in jobs.parse_statements(spark, folder).select("statement_start").collect()]
+
+    def per_period(df):
+        counts = defaultdict(int)
+        for r in df.select("period_id").collect():
+            counts[r[0]] += 1
+        return counts
+
+    window = per_period(jobs.completed_in_window(spark, folder))
+    missing = per_period(jobs.missing_in_statement(spark, folder))
+    accrued = per_period(jobs.accrual_orders(spark, folder))
+    report = per_period(jobs.reconcile_periods(spark, folder))
+    want = []
+    for p in spark.read.parquet(os.path.join(folder, "periods.parquet")).collect():
+        pid = p["period_id"]
+        in_weeks = sum(1 for w in ledger_weeks if p["stmt_start"] <= w <= p["stmt_end"])
+        want.append((pid, loaded, in_weeks, window[pid], missing[pid], accrued[pid], report[pid], dated))
+    assert bag(_rows(jobs.run_counts(spark, folder))) == bag(want)
