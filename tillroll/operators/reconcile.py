@@ -131,10 +131,30 @@ def completed_orders(warehouse: DataFrame) -> DataFrame:
     return warehouse.where((F.col("order_completed") == 1) & F.col("created_at_day").isNotNull())
 
 
+def completed_within(warehouse: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """Completed orders created between the earliest ``start`` and the latest ``end`` of
+    the (small, calendar-bounded) ``ranges`` table.
+
+    The two bounds are read as literals, so the range reaches the Parquet scan and row
+    groups of other months are skipped; the exact per-period test is the day join that
+    follows.  With no bounds at all, no order can join, and none is read.
+    """
+    lo, hi = ranges.agg(F.min(start), F.max(end)).first()
+    day = F.col("created_at_day")
+    if lo is None or hi is None:
+        return completed_orders(warehouse).where(F.lit(False))
+    return completed_orders(warehouse).where(day.between(F.lit(lo), F.lit(hi)))
+
+
 def completed_in_window(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period, completed orders created in ``[stmt_start, stmt_auto_end]``."""
     return join_on_day(
-        completed_orders(warehouse), "created_at_day", periods, "stmt_start", "stmt_auto_end", ["period_id"]
+        completed_within(warehouse, periods, "stmt_start", "stmt_auto_end"),
+        "created_at_day",
+        periods,
+        "stmt_start",
+        "stmt_auto_end",
+        ["period_id"],
     ).select("period_id", *WAREHOUSE_COLUMNS)
 
 
@@ -191,7 +211,9 @@ def _window_and_accrual_rows(warehouse: DataFrame, periods: DataFrame) -> tuple[
     tagged = ranges.select("period_id", F.explode(F.array(window, accrual)).alias("r")).select(
         "period_id", "r.s", "r.e", "r.tag"
     )
-    rows = join_on_day(completed_orders(warehouse), "created_at_day", tagged, "s", "e", ["period_id", "tag"])
+    rows = join_on_day(
+        completed_within(warehouse, tagged, "s", "e"), "created_at_day", tagged, "s", "e", ["period_id", "tag"]
+    )
     return rows.where(F.col("tag") == "window").drop("tag"), rows.where(F.col("tag") == "accrual").drop("tag")
 
 
