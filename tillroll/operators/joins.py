@@ -28,6 +28,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def within_bounds(df: DataFrame, column: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies between the earliest ``start`` and the latest
+    ``end`` of ``intervals`` (a small, calendar-bounded table).
+
+    The two bounds are read as literals (one row to the driver), so the range reaches
+    the Parquet scan: partitions of a table partitioned by ``column`` are pruned and row
+    groups outside the range skipped.  It is only a coarse cut; the exact per-interval
+    test is the day join that follows.  With no bounds, nothing can join and nothing is
+    read.
+    """
+    lo, hi = intervals.agg(F.min(start), F.max(end)).first()
+    if lo is None or hi is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
+
+
 def day_sequence(start: Column, end: Column) -> Column:
     """Every day from ``start`` to ``end`` inclusive; empty when ``end`` precedes ``start``
     or either is null."""

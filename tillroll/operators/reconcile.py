@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
-from tillroll.operators.joins import join_on_day, split_null_keys
+from tillroll.operators.joins import join_on_day, split_null_keys, within_bounds
 from tillroll.operators.periods import with_accrual_range
 from tillroll.operators.warehouse import LOAD_WAREHOUSE_SQL
 from tillroll.schemas import (
@@ -132,18 +132,8 @@ def completed_orders(warehouse: DataFrame) -> DataFrame:
 
 
 def completed_within(warehouse: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:
-    """Completed orders created between the earliest ``start`` and the latest ``end`` of
-    the (small, calendar-bounded) ``ranges`` table.
-
-    The two bounds are read as literals, so the range reaches the Parquet scan and row
-    groups of other months are skipped; the exact per-period test is the day join that
-    follows.  With no bounds at all, no order can join, and none is read.
-    """
-    lo, hi = ranges.agg(F.min(start), F.max(end)).first()
-    day = F.col("created_at_day")
-    if lo is None or hi is None:
-        return completed_orders(warehouse).where(F.lit(False))
-    return completed_orders(warehouse).where(day.between(F.lit(lo), F.lit(hi)))
+    """Completed orders created within the overall span of ``ranges`` (see ``within_bounds``)."""
+    return within_bounds(completed_orders(warehouse), "created_at_day", ranges, start, end)
 
 
 def completed_in_window(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
@@ -160,8 +150,10 @@ def completed_in_window(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
 
 def period_ledger(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """Ledger rows (any shape holding ``statement_start``) paired with every period whose
-    ``[stmt_start, stmt_end]`` holds their ``statement_start``."""
-    return join_on_day(ledger, "statement_start", periods, "stmt_start", "stmt_end", ["period_id"])
+    ``[stmt_start, stmt_end]`` holds their ``statement_start``.  Only weeks inside the
+    periods' overall span are read, which prunes a ledger stored by statement week."""
+    weeks = within_bounds(ledger, "statement_start", periods, "stmt_start", "stmt_end")
+    return join_on_day(weeks, "statement_start", periods, "stmt_start", "stmt_end", ["period_id"])
 
 
 def _ledger_ids(ledger: DataFrame, periods: DataFrame) -> DataFrame:
