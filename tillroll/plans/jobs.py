@@ -548,7 +548,6 @@ def build_ledger_of(docs: DataFrame) -> DataFrame:
     return S.build_ledger(C.kept_statements(S.parse_statements_text(docs)))
 
 
-
 def duplicate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statement files repeating another file of the same account and week word for word."""
     docs = _t(spark, data_dir, "statement_docs")
