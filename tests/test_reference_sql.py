@@ -26,6 +26,7 @@ CASES = {
     "adjustment_segments": (jobs.adjustment_segments, S.ADJUSTMENT_SEGMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),
+    "normalize_column_names": (jobs.normalize_column_names, W.NORMALIZE_COLUMN_NAMES_SQL),
     "completed_in_window": (jobs.completed_in_window, R.COMPLETED_IN_WINDOW_SQL),
 }
 

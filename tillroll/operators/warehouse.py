@@ -232,3 +232,9 @@ SELECT gp_order_id, mp_order_id, export_file
 FROM ({COMBINE_WAREHOUSE_EXPORTS_SQL})
 ORDER BY gp_order_id DESC NULLS LAST
 """
+
+NORMALIZE_COLUMN_NAMES_SQL = r"""
+SELECT column_name AS raw_name,
+       regexp_replace(replace(lower(trim(column_name)), ' ', '_'), '[^0-9a-z_]', '', 'g') AS name
+FROM (DESCRIBE order_exports)
+"""
