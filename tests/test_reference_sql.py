@@ -24,6 +24,9 @@ CASES = {
     "normalize_dates": (jobs.normalize_dates, W.NORMALIZE_DATES_SQL),
     "combine_warehouse_exports": (jobs.combine_warehouse_exports, W.COMBINE_WAREHOUSE_EXPORTS_SQL),
     "adjustment_segments": (jobs.adjustment_segments, S.ADJUSTMENT_SEGMENTS_SQL),
+    "statement_headers": (jobs.statement_headers, S.STATEMENT_HEADERS_SQL),
+    "statement_periods": (jobs.statement_periods, S.STATEMENT_PERIODS_SQL),
+    "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),
     "normalize_column_names": (jobs.normalize_column_names, W.NORMALIZE_COLUMN_NAMES_SQL),

@@ -523,3 +523,63 @@ FROM (
   )
 )
 """
+
+
+def _day_first_date_sql(text: str) -> str:
+    """DuckDB expression reading a printed day-first date, as ``parse_day_first_date``."""
+    t = rf"trim(regexp_replace({text}, '\s+', ' ', 'g'))"
+    year = rf"regexp_extract({t}, '^(\d{{1,2}})/(\d{{1,2}})/(\d+)$', 3)"
+    return (
+        f"coalesce(CAST(try_strptime({t}, '%d %b %Y') AS DATE), CAST(try_strptime({t}, '%d %B %Y') AS DATE), "
+        f"CASE WHEN length({year}) = 4 THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE) "
+        rf"WHEN length({year}) = 2 THEN CAST(try_strptime(regexp_replace({t}, '/(\d{{2}})$', '/20\1'), "
+        f"'%d/%m/%Y') AS DATE) END)"
+    )
+
+
+_PERIOD_WORDS_SQL = r"(\d{1,2}\s+[A-Za-z]{3,}\s+\d{4})\s*[-–to]+\s*(\d{1,2}\s+[A-Za-z]{3,}\s+\d{4})"
+_PERIOD_NUMERIC_SQL = r"(\d{1,2}/\d{1,2}/\d{2,4})\s*[-–to]+\s*(\d{1,2}/\d{1,2}/\d{2,4})"
+
+STATEMENT_HEADERS_SQL = rf"""
+WITH pg AS (
+  SELECT source_file, unnest(pages) AS page, unnest(generate_series(1, len(pages))) AS i
+  FROM statement_docs
+),
+per_page AS (
+  SELECT source_file, i,
+         regexp_extract(page, '(?i){_PERIOD_WORDS_SQL}', 1) AS wa,
+         regexp_extract(page, '(?i){_PERIOD_WORDS_SQL}', 2) AS wb,
+         regexp_extract(page, '(?i){_PERIOD_NUMERIC_SQL}', 1) AS na,
+         regexp_extract(page, '(?i){_PERIOD_NUMERIC_SQL}', 2) AS nb
+  FROM pg
+),
+first_page AS (
+  SELECT source_file,
+         arg_min(CASE WHEN wa <> '' THEN wa ELSE na END, i) AS a,
+         arg_min(CASE WHEN wa <> '' THEN wb ELSE nb END, i) AS b
+  FROM per_page WHERE wa <> '' OR na <> ''
+  GROUP BY source_file
+),
+period AS (
+  SELECT source_file, {_day_first_date_sql("a")} AS s, {_day_first_date_sql("b")} AS e FROM first_page
+),
+texts AS (SELECT source_file, array_to_string(pages, chr(10)) AS t FROM statement_docs)
+SELECT x.source_file,
+       CASE WHEN p.s IS NOT NULL AND p.e IS NOT NULL THEN p.s END AS statement_start,
+       CASE WHEN p.s IS NOT NULL AND p.e IS NOT NULL THEN p.e END AS statement_end,
+       TRY_CAST(replace(regexp_extract(t, '(?i)Number\s+of\s+orders\s+([\d,]+)', 1), ',', '') AS BIGINT)
+         AS reported_order_count,
+       TRY_CAST(replace(regexp_extract(t, '(?is)Total\s+sales.*?£\s*([\d,]+\.\d{{2}})', 1), ',', '')
+         AS DECIMAL(18,2)) AS reported_total_sales,
+       TRY_CAST(replace(regexp_extract(t, '(?is)You\s+will\s+receive.*?£\s*([\d,]+\.\d{{2}})', 1), ',', '')
+         AS DECIMAL(18,2)) AS reported_you_receive,
+       {_day_first_date_sql(r"regexp_extract(t, '(?i)paid\s+on\s+(\d{1,2}\s+[A-Za-z]{3,}\s+\d{4})', 1)")}
+         AS payment_date
+FROM texts x LEFT JOIN period p USING (source_file)
+"""
+
+STATEMENT_PERIODS_SQL = f"""
+SELECT source_file, statement_start, statement_end
+FROM ({STATEMENT_HEADERS_SQL})
+WHERE statement_start IS NOT NULL
+"""

@@ -291,6 +291,16 @@ def late_statements(spark: SparkSession, data_dir: str, days: int = DEFAULT_LATE
     )
 
 
+# DuckDB reference SQL for ``late_statements`` with the default allowance: arrivals after
+# the start of day ``statement_end + 1 + 7``.
+LATE_STATEMENTS_SQL = f"""
+SELECT d.source_file, p.statement_end, d.received_at,
+       CAST(datediff('day', p.statement_end, CAST(d.received_at AS DATE)) AS INTEGER) AS days_late
+FROM statement_docs d JOIN ({S.STATEMENT_PERIODS_SQL}) p USING (source_file)
+WHERE d.received_at > CAST(p.statement_end + INTERVAL {1 + DEFAULT_LATE_DAYS} DAY AS TIMESTAMP)
+"""
+
+
 def refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjustment lines and money per compensation reason across all statements."""
     lines = S.adjustment_lines(S.with_period(_parsed(spark, data_dir)))
