@@ -583,3 +583,35 @@ SELECT source_file, statement_start, statement_end
 FROM ({STATEMENT_HEADERS_SQL})
 WHERE statement_start IS NOT NULL
 """
+
+_ORDER_LINE_SQL = r"(?m)^\s*\d+\s+(\d{2}/\d{2}/\d{2})\s+(\d+)\s+([A-Za-z/&\-]+)\s+(.*)$"
+
+ORDER_LINES_SQL = rf"""
+WITH h AS ({STATEMENT_HEADERS_SQL}),
+m AS (
+  SELECT source_file, array_to_string(pages, chr(10)) AS t FROM statement_docs
+),
+g AS (
+  SELECT source_file,
+         regexp_extract_all(t, '{_ORDER_LINE_SQL}', 1) AS g1,
+         regexp_extract_all(t, '{_ORDER_LINE_SQL}', 2) AS g2,
+         regexp_extract_all(t, '{_ORDER_LINE_SQL}', 3) AS g3,
+         regexp_extract_all(t, '{_ORDER_LINE_SQL}', 4) AS g4
+  FROM m
+),
+lines AS (
+  SELECT source_file, unnest(g1) AS d, unnest(g2) AS id, unnest(g3) AS kind, unnest(g4) AS rest FROM g
+),
+typed AS (
+  SELECT source_file, TRY_CAST(id AS BIGINT) AS je_order_id,
+         CAST(try_strptime(regexp_replace(d, '/(\d{{2}})$', '/20\1'), '%d/%m/%Y') AS DATE) AS je_date,
+         kind AS order_type,
+         TRY_CAST(replace(list_last(regexp_extract_all(rest, '£\s*([\d.,]+)', 1)), ',', '') AS DECIMAL(18,2))
+           AS je_total
+  FROM lines
+)
+SELECT t.source_file, je_order_id, je_date, order_type, je_total, CAST(0 AS DECIMAL(18,2)) AS je_refund,
+       'Order' AS transaction_type, h.statement_start, h.statement_end, h.payment_date
+FROM typed t JOIN h USING (source_file)
+WHERE h.statement_start IS NOT NULL AND je_total IS NOT NULL
+"""
