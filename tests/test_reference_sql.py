@@ -27,6 +27,8 @@ CASES = {
     "statement_headers": (jobs.statement_headers, S.STATEMENT_HEADERS_SQL),
     "statement_periods": (jobs.statement_periods, S.STATEMENT_PERIODS_SQL),
     "order_lines": (jobs.order_lines, S.ORDER_LINES_SQL),
+    "adjustment_amounts": (jobs.adjustment_amounts, S.ADJUSTMENT_AMOUNTS_SQL),
+    "adjustment_descriptions": (jobs.adjustment_descriptions, S.ADJUSTMENT_DESCRIPTIONS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),

@@ -615,3 +615,59 @@ SELECT t.source_file, je_order_id, je_date, order_type, je_total, CAST(0 AS DECI
 FROM typed t JOIN h USING (source_file)
 WHERE h.statement_start IS NOT NULL AND je_total IS NOT NULL
 """
+
+_SIGNED_AMOUNT_SQL = r"([\-]?)\s*£\s*([0-9]{1,3}(?:,[0-9]{3})*\.[0-9]{2})"
+
+ADJUSTMENT_AMOUNTS_SQL = rf"""
+WITH seg AS ({ADJUSTMENT_SEGMENTS_SQL}),
+found AS (
+  SELECT source_file,
+         regexp_extract_all(replace(segment, '–', '-'), '{_SIGNED_AMOUNT_SQL}', 1) AS signs,
+         regexp_extract_all(replace(segment, '–', '-'), '{_SIGNED_AMOUNT_SQL}', 2) AS numbers
+  FROM seg
+)
+SELECT source_file,
+       CAST(list_transform(generate_series(1, len(numbers)), lambda i:
+         CASE WHEN signs[i] = '-' THEN -CAST(replace(numbers[i], ',', '') AS DECIMAL(18,2))
+              ELSE CAST(replace(numbers[i], ',', '') AS DECIMAL(18,2)) END) AS DECIMAL(18,2)[]) AS amounts
+FROM found
+"""
+
+# White space as Unicode defines it (what a Unicode-aware "\s" matches).
+_UNICODE_SPACE_SQL = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+_LINE_BREAKS_SQL = r"\r\n|[\n\r\x0B\f\x1C-\x1E\x{85}\x{2028}\x{2029}]"
+_INLINE_AMOUNT_SQL = r"[–\-]?\s*£\s*[0-9]{1,3}(?:,[0-9]{3})*\.[0-9]{2}"
+
+ADJUSTMENT_DESCRIPTIONS_SQL = rf"""
+WITH seg AS ({ADJUSTMENT_SEGMENTS_SQL}),
+split AS (
+  SELECT source_file, regexp_split_to_array(segment, '{_LINE_BREAKS_SQL}') AS parts FROM seg
+),
+raw AS (
+  SELECT source_file, unnest(parts) AS line, unnest(generate_series(1, len(parts))) AS i FROM split
+),
+collapsed AS (
+  SELECT source_file, i, trim(regexp_replace(line, '{_UNICODE_SPACE_SQL}', ' ', 'g')) AS line FROM raw
+),
+kept AS (
+  SELECT source_file, i,
+         trim(regexp_replace(regexp_replace(line, '{_INLINE_AMOUNT_SQL}', '', 'g'), ' {{2,}}', ' ', 'g')) AS line
+  FROM collapsed
+  WHERE line <> '' AND NOT regexp_full_match(line, '{_INLINE_AMOUNT_SQL}')
+),
+numbered AS (
+  SELECT source_file, i, line,
+         sum(CASE WHEN regexp_matches(line, '^\p{{Lu}}') THEN 1 ELSE 0 END)
+           OVER (PARTITION BY source_file ORDER BY i ROWS UNBOUNDED PRECEDING) AS entry
+  FROM kept WHERE line <> ''
+),
+entries AS (
+  SELECT source_file, entry, string_agg(line, ' ' ORDER BY i) AS description
+  FROM numbered GROUP BY source_file, entry
+),
+per_file AS (
+  SELECT source_file, list(description ORDER BY entry) AS descriptions FROM entries GROUP BY source_file
+)
+SELECT s.source_file, coalesce(p.descriptions, CAST([] AS VARCHAR[])) AS descriptions
+FROM seg s LEFT JOIN per_file p USING (source_file)
+"""
