@@ -29,6 +29,8 @@ CASES = {
     "order_lines": (jobs.order_lines, S.ORDER_LINES_SQL),
     "adjustment_amounts": (jobs.adjustment_amounts, S.ADJUSTMENT_AMOUNTS_SQL),
     "adjustment_descriptions": (jobs.adjustment_descriptions, S.ADJUSTMENT_DESCRIPTIONS_SQL),
+    "adjustment_reasons": (jobs.adjustment_reasons, S.ADJUSTMENT_REASONS_SQL),
+    "adjustment_lines": (jobs.adjustment_lines, S.ADJUSTMENT_LINES_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),

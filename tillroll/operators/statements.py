@@ -671,3 +671,40 @@ per_file AS (
 SELECT s.source_file, coalesce(p.descriptions, CAST([] AS VARCHAR[])) AS descriptions
 FROM seg s LEFT JOIN per_file p USING (source_file)
 """
+
+_CUSTOMER_COMPENSATION_SQL = r"(?i)Customer compensation for (.*?) query (\d+)"
+_CANCELLED_ORDER_SQL = r"(?i)Restaurant\s+Comp\s*[-–]?\s*Cancelled\s+Order\s*[-–\s]*?(\d+)"
+_RECOOK_SQL = r"(?i)Order\s*ID[:\s]*([0-9]+)\s*[-–]\s*Partner\s+Compensation\s+Recook"
+
+ADJUSTMENT_REASONS_SQL = rf"""
+WITH d AS ({ADJUSTMENT_DESCRIPTIONS_SQL}),
+x AS (
+  SELECT source_file, unnest(descriptions) AS description,
+         unnest(generate_series(1, len(descriptions))) AS position
+  FROM d
+)
+SELECT source_file, CAST(position AS INTEGER) AS position, description,
+       CASE WHEN regexp_matches(description, '{_CUSTOMER_COMPENSATION_SQL}')
+              THEN trim(regexp_extract(description, '{_CUSTOMER_COMPENSATION_SQL}', 1))
+            WHEN regexp_matches(description, '{_CANCELLED_ORDER_SQL}') THEN 'Restaurant Comp - Cancelled Order'
+            WHEN regexp_matches(description, '{_RECOOK_SQL}') THEN 'Partner Compensation Recook'
+            ELSE '' END AS reason,
+       CASE WHEN regexp_matches(description, '{_CUSTOMER_COMPENSATION_SQL}')
+              THEN regexp_extract(description, '{_CUSTOMER_COMPENSATION_SQL}', 2)
+            WHEN regexp_matches(description, '{_CANCELLED_ORDER_SQL}')
+              THEN regexp_extract(description, '{_CANCELLED_ORDER_SQL}', 1)
+            WHEN regexp_matches(description, '{_RECOOK_SQL}') THEN regexp_extract(description, '{_RECOOK_SQL}', 1)
+            ELSE '' END AS order_number
+FROM x
+"""
+
+ADJUSTMENT_LINES_SQL = rf"""
+WITH r AS ({ADJUSTMENT_REASONS_SQL}),
+a AS ({ADJUSTMENT_AMOUNTS_SQL}),
+h AS ({STATEMENT_HEADERS_SQL})
+SELECT r.source_file, r.position, r.description, a.amounts[r.position] AS amount, r.reason, r.order_number,
+       contains(r.description, 'Outside the scope of VAT') AS outside_scope,
+       h.statement_start, h.statement_end, h.payment_date
+FROM r JOIN a USING (source_file) JOIN h USING (source_file)
+WHERE r.position <= len(a.amounts)
+"""
