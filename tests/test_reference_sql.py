@@ -31,6 +31,11 @@ CASES = {
     "adjustment_descriptions": (jobs.adjustment_descriptions, S.ADJUSTMENT_DESCRIPTIONS_SQL),
     "adjustment_reasons": (jobs.adjustment_reasons, S.ADJUSTMENT_REASONS_SQL),
     "adjustment_lines": (jobs.adjustment_lines, S.ADJUSTMENT_LINES_SQL),
+    "commission_totals": (jobs.commission_totals, S.COMMISSION_TOTALS_SQL),
+    "marketing_totals": (jobs.marketing_totals, S.MARKETING_TOTALS_SQL),
+    "fee_rows": (jobs.fee_rows, S.FEE_ROWS_SQL),
+    "refunds_by_order": (jobs.refunds_by_order, S.REFUNDS_BY_ORDER_SQL),
+    "refund_rows": (jobs.refund_rows, S.REFUND_ROWS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),

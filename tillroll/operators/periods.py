@@ -138,7 +138,13 @@ def statement_week_gaps(statements: DataFrame) -> DataFrame:
 # DuckDB SQL over the input tables (registered as views under their names) stating what
 # the jobs above return; the tests compare each job with its statement.
 
-STATEMENT_FILES_SQL = r"""
+def statement_files_sql(listing: str = "inbox_files") -> str:
+    """DuckDB SQL keeping the statement files of ``listing`` (a relation with ``path``)
+    with the statement week read from each file name."""
+    return _STATEMENT_FILES_SQL.replace("{listing}", listing)
+
+
+_STATEMENT_FILES_SQL = r"""
 SELECT path, week_start, week_start + 6 AS week_end
 FROM (
   SELECT path,
@@ -150,7 +156,7 @@ FROM (
            regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 1) AS y,
            regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 2) AS m,
            regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 3) AS d
-    FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM inbox_files)
+    FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM {listing})
     WHERE contains(lower(name), 'je statement') AND suffix(lower(name), '.pdf')
   )
   WHERE y <> ''
@@ -158,6 +164,8 @@ FROM (
 WHERE week_start IS NOT NULL
 """
 
+STATEMENT_FILES_SQL = statement_files_sql()
+
 FILTER_OVERLAPPING_SQL = f"""
 WITH s AS ({STATEMENT_FILES_SQL})
 SELECT p.period_id, s.path, s.week_start, s.week_end

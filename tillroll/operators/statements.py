@@ -708,3 +708,53 @@ SELECT r.source_file, r.position, r.description, a.amounts[r.position] AS amount
 FROM r JOIN a USING (source_file) JOIN h USING (source_file)
 WHERE r.position <= len(a.amounts)
 """
+
+# Adjustment lines of statements with a printed period.
+_PERIOD_LINES_SQL = f"SELECT * FROM ({ADJUSTMENT_LINES_SQL}) WHERE statement_start IS NOT NULL"
+
+COMMISSION_TOTALS_SQL = f"""
+WITH p AS ({STATEMENT_PERIODS_SQL}), l AS ({_PERIOD_LINES_SQL})
+SELECT p.source_file,
+       CAST(coalesce(sum(l.amount) FILTER (WHERE contains(lower(l.description), 'commission')), 0)
+            AS DECIMAL(18,2)) AS commission
+FROM p LEFT JOIN l USING (source_file)
+GROUP BY p.source_file
+"""
+
+MARKETING_TOTALS_SQL = f"""
+WITH p AS ({STATEMENT_PERIODS_SQL}), l AS ({_PERIOD_LINES_SQL})
+SELECT p.source_file,
+       CAST(coalesce(sum(l.amount) FILTER (
+         WHERE NOT contains(lower(l.description), 'commission') AND l.reason = ''), 0) AS DECIMAL(18,2)) AS marketing
+FROM p LEFT JOIN l USING (source_file)
+GROUP BY p.source_file
+"""
+
+FEE_ROWS_SQL = f"""
+WITH h AS ({STATEMENT_HEADERS_SQL}),
+fees AS (
+  SELECT source_file, 'Commission' AS kind, commission AS total FROM ({COMMISSION_TOTALS_SQL})
+  UNION ALL
+  SELECT source_file, 'Marketing', marketing FROM ({MARKETING_TOTALS_SQL})
+)
+SELECT f.source_file, f.kind AS transaction_type, CAST(NULL AS BIGINT) AS je_order_id, h.statement_start AS je_date,
+       f.kind AS order_type, CAST(round(-1.20 * f.total, 2) AS DECIMAL(18,2)) AS je_total,
+       CAST(0 AS DECIMAL(18,2)) AS je_refund, h.statement_start, h.statement_end, h.payment_date
+FROM fees f JOIN h USING (source_file)
+WHERE f.total <> 0
+"""
+
+REFUNDS_BY_ORDER_SQL = f"""
+SELECT source_file, order_number, CAST(sum(amount) AS DECIMAL(18,2)) AS refund_sum, count(*) AS n_lines
+FROM ({_PERIOD_LINES_SQL})
+WHERE outside_scope AND order_number <> ''
+GROUP BY source_file, order_number
+"""
+
+REFUND_ROWS_SQL = f"""
+WITH h AS ({STATEMENT_HEADERS_SQL})
+SELECT r.source_file, TRY_CAST(r.order_number AS BIGINT) AS je_order_id, h.statement_start AS je_date,
+       'Refund' AS order_type, CAST(0 AS DECIMAL(18,2)) AS je_total, CAST(-r.refund_sum AS DECIMAL(18,2)) AS je_refund,
+       'Refund' AS transaction_type, h.statement_start, h.statement_end, h.payment_date
+FROM ({REFUNDS_BY_ORDER_SQL}) r JOIN h USING (source_file)
+"""
