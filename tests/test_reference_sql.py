@@ -8,7 +8,9 @@ from tests.reference_sql import bag, duckdb_rows
 from tillroll.operators import periods as P
 from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
+from tillroll.operators import validation as V
 from tillroll.operators import warehouse as W
+from tillroll.plans import close as C
 from tillroll.plans import jobs
 
 CASES = {
@@ -36,6 +38,11 @@ CASES = {
     "fee_rows": (jobs.fee_rows, S.FEE_ROWS_SQL),
     "refunds_by_order": (jobs.refunds_by_order, S.REFUNDS_BY_ORDER_SQL),
     "refund_rows": (jobs.refund_rows, S.REFUND_ROWS_SQL),
+    "validate_order_totals": (jobs.validate_order_totals, V.VALIDATE_ORDER_TOTALS_SQL),
+    "validate_refunds": (jobs.validate_refunds, V.VALIDATE_REFUNDS_SQL),
+    "validate_payout": (jobs.validate_payout, V.VALIDATE_PAYOUT_SQL),
+    "validate_statements": (jobs.validate_statements, C.VALIDATE_STATEMENTS_SQL),
+    "parse_statements": (jobs.parse_statements, C.PARSE_STATEMENTS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),

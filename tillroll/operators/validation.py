@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import statements as S
 from tillroll.operators.statements import (
     zero,
     _fee_entries,
@@ -171,3 +172,48 @@ def payout_schedule(parsed: DataFrame) -> DataFrame:
         F.count_if(F.col("reported_you_receive").isNull()).alias("n_without_payout"),
         F.coalesce(F.sum("reported_you_receive"), zero()).cast(MONEY_SQL).alias("payout_due"),
     )
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the jobs above return; the tests compare each job with its statement.
+
+VALIDATE_ORDER_TOTALS_SQL = f"""
+WITH h AS ({S.STATEMENT_HEADERS_SQL}),
+o AS (SELECT source_file, count(*) AS n, sum(je_total) AS sales FROM ({S.ORDER_LINES_SQL}) GROUP BY source_file)
+SELECT h.source_file, coalesce(o.n, 0) AS parsed_orders,
+       CAST(coalesce(o.sales, 0) AS DECIMAL(18,2)) AS parsed_sales,
+       coalesce(o.n, 0) - h.reported_order_count AS order_count_variance,
+       CAST(coalesce(o.sales, 0) - h.reported_total_sales AS DECIMAL(18,2)) AS sales_variance
+FROM h LEFT JOIN o USING (source_file)
+WHERE h.statement_start IS NOT NULL
+"""
+
+VALIDATE_REFUNDS_SQL = f"""
+WITH p AS ({S.STATEMENT_PERIODS_SQL}),
+l AS (SELECT * FROM ({S.ADJUSTMENT_LINES_SQL}) WHERE statement_start IS NOT NULL),
+outside AS (SELECT source_file, sum(amount) FILTER (WHERE outside_scope) AS total FROM l GROUP BY source_file),
+assigned AS (SELECT source_file, sum(refund_sum) AS total FROM ({S.REFUNDS_BY_ORDER_SQL}) GROUP BY source_file)
+SELECT p.source_file,
+       CAST(coalesce(o.total, 0) AS DECIMAL(18,2)) AS outside_total,
+       CAST(coalesce(a.total, 0) AS DECIMAL(18,2)) AS assigned,
+       CAST(coalesce(o.total, 0) - coalesce(a.total, 0) AS DECIMAL(18,2)) AS unassigned_refunds
+FROM p LEFT JOIN outside o USING (source_file) LEFT JOIN assigned a USING (source_file)
+"""
+
+VALIDATE_PAYOUT_SQL = f"""
+WITH h AS ({S.STATEMENT_HEADERS_SQL}),
+charges AS (
+  SELECT source_file, sum(x) AS total FROM (
+    SELECT source_file, je_refund AS x FROM ({S.REFUND_ROWS_SQL})
+    UNION ALL
+    SELECT source_file, je_total FROM ({S.FEE_ROWS_SQL})
+  ) GROUP BY source_file
+)
+SELECT h.source_file,
+       CAST(h.reported_total_sales + coalesce(c.total, 0) AS DECIMAL(18,2)) AS derived_payout,
+       h.reported_you_receive,
+       CAST(h.reported_total_sales + coalesce(c.total, 0) - h.reported_you_receive AS DECIMAL(18,2)) AS payout_variance
+FROM h LEFT JOIN charges c USING (source_file)
+WHERE h.statement_start IS NOT NULL
+"""

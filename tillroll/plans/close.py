@@ -26,13 +26,27 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import broadcast_if_small, join_on_day
 from tillroll.operators.partitioning import spread
 from tillroll.operators.reconcile import completed_within, period_ledger, reconcile_periods
+from tillroll.operators.periods import statement_files_sql
 from tillroll.operators.statements import (
+    ADJUSTMENT_AMOUNTS_SQL,
+    ADJUSTMENT_DESCRIPTIONS_SQL,
+    FEE_ROWS_SQL,
+    ORDER_LINES_SQL,
+    REFUND_ROWS_SQL,
+    STATEMENT_PERIODS_SQL,
     adjustment_lines,
     build_ledger,
     parse_statements_text,
     with_name_week,
 )
-from tillroll.operators.validation import kept_by_name_and_period, quarantine_statements, validate_statements
+from tillroll.operators.validation import (
+    VALIDATE_ORDER_TOTALS_SQL,
+    VALIDATE_PAYOUT_SQL,
+    VALIDATE_REFUNDS_SQL,
+    kept_by_name_and_period,
+    quarantine_statements,
+    validate_statements,
+)
 from tillroll.operators.warehouse import combine_warehouse_exports, load_warehouse
 from tillroll.profile import DEFAULT_FORMAT, StatementFormat
 from tillroll.schemas import ACCRUAL, LEDGER_COLUMNS, MISSING_IN_STATEMENT, REPORT_COLUMNS
@@ -359,3 +373,42 @@ def run_close(
         )
         write_stage_marker(spark, out.reconciliation, rc_digest)
     return out
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the statement stage writes when no date range is given; the tests compare with it.
+
+# Statements the ledger keeps: a dated statement file name and a printed period.
+_KEPT_STATEMENTS_SQL = f"""
+SELECT p.source_file
+FROM ({STATEMENT_PERIODS_SQL}) p
+JOIN ({statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}) f ON f.path = p.source_file
+"""
+
+PARSE_STATEMENTS_SQL = f"""
+WITH kept AS ({_KEPT_STATEMENTS_SQL}),
+rows AS (
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({ORDER_LINES_SQL})
+  UNION ALL
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({REFUND_ROWS_SQL})
+  UNION ALL
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({FEE_ROWS_SQL})
+)
+SELECT rows.* FROM rows JOIN kept USING (source_file)
+"""
+
+VALIDATE_STATEMENTS_SQL = f"""
+WITH kept AS ({_KEPT_STATEMENTS_SQL})
+SELECT k.source_file, o.order_count_variance, o.sales_variance, r.unassigned_refunds, p.payout_variance,
+       CAST(len(d.descriptions) AS INTEGER) AS n_descriptions, CAST(len(a.amounts) AS INTEGER) AS n_amounts
+FROM kept k
+JOIN ({VALIDATE_ORDER_TOTALS_SQL}) o USING (source_file)
+JOIN ({VALIDATE_REFUNDS_SQL}) r USING (source_file)
+JOIN ({VALIDATE_PAYOUT_SQL}) p USING (source_file)
+JOIN ({ADJUSTMENT_DESCRIPTIONS_SQL}) d USING (source_file)
+JOIN ({ADJUSTMENT_AMOUNTS_SQL}) a USING (source_file)
+"""
