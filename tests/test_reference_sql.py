@@ -10,7 +10,6 @@ from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
 from tillroll.operators import validation as V
 from tillroll.operators import warehouse as W
-from tillroll.plans import close as C
 from tillroll.plans import jobs
 
 CASES = {
@@ -41,13 +40,23 @@ CASES = {
     "validate_order_totals": (jobs.validate_order_totals, V.VALIDATE_ORDER_TOTALS_SQL),
     "validate_refunds": (jobs.validate_refunds, V.VALIDATE_REFUNDS_SQL),
     "validate_payout": (jobs.validate_payout, V.VALIDATE_PAYOUT_SQL),
-    "validate_statements": (jobs.validate_statements, C.VALIDATE_STATEMENTS_SQL),
-    "parse_statements": (jobs.parse_statements, C.PARSE_STATEMENTS_SQL),
+    "validate_statements": (jobs.validate_statements, V.VALIDATE_STATEMENTS_SQL),
+    "parse_statements": (jobs.parse_statements, S.PARSE_STATEMENTS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),
     "normalize_column_names": (jobs.normalize_column_names, W.NORMALIZE_COLUMN_NAMES_SQL),
     "completed_in_window": (jobs.completed_in_window, R.COMPLETED_IN_WINDOW_SQL),
+    "match_orders": (jobs.match_orders, R.MATCH_ORDERS_SQL),
+    "match_refunds": (jobs.match_refunds, R.MATCH_REFUNDS_SQL),
+    "categorize_ledger": (jobs.categorize_ledger, R.CATEGORIZE_LEDGER_SQL),
+    "missing_in_statement": (jobs.missing_in_statement, R.MISSING_IN_STATEMENT_SQL),
+    "accrual_orders": (jobs.accrual_orders, R.ACCRUAL_ORDERS_SQL),
+    "amount_variance": (jobs.amount_variance, R.AMOUNT_VARIANCE_SQL),
+    "reconcile_periods": (jobs.reconcile_periods, R.RECONCILE_PERIODS_SQL),
+    "reconcile": (jobs.reconcile, R.RECONCILE_SQL),
+    "sort_report": (jobs.sort_report, R.SORT_REPORT_SQL),
+    "month_end_close": (jobs.month_end_close, R.MONTH_END_CLOSE_SQL),
 }
 
 

@@ -16,7 +16,7 @@ from tillroll.functions.dates import (
     monday_on_or_before,
 )
 from tillroll.operators.joins import broadcast_if_small, overlap_join
-from tillroll.operators.statements import file_name
+from tillroll.operators.statements import file_name, statement_files_sql
 from tillroll.profile import DEFAULT_FORMAT, StatementFormat
 
 
@@ -138,32 +138,6 @@ def statement_week_gaps(statements: DataFrame) -> DataFrame:
 # DuckDB SQL over the input tables (registered as views under their names) stating what
 # the jobs above return; the tests compare each job with its statement.
 
-def statement_files_sql(listing: str = "inbox_files") -> str:
-    """DuckDB SQL keeping the statement files of ``listing`` (a relation with ``path``)
-    with the statement week read from each file name."""
-    return _STATEMENT_FILES_SQL.replace("{listing}", listing)
-
-
-_STATEMENT_FILES_SQL = r"""
-SELECT path, week_start, week_start + 6 AS week_end
-FROM (
-  SELECT path,
-         CAST(try_strptime(
-           CASE WHEN length(y) = 2 THEN '20' || y ELSE y END || '-' || m || '-' || d,
-           '%Y-%m-%d') AS DATE) AS week_start
-  FROM (
-    SELECT path,
-           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 1) AS y,
-           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 2) AS m,
-           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 3) AS d
-    FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM {listing})
-    WHERE contains(lower(name), 'je statement') AND suffix(lower(name), '.pdf')
-  )
-  WHERE y <> ''
-)
-WHERE week_start IS NOT NULL
-"""
-
 STATEMENT_FILES_SQL = statement_files_sql()
 
 FILTER_OVERLAPPING_SQL = f"""

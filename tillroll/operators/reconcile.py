@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import round_money
 from tillroll.operators.joins import join_on_day, split_null_keys, within_bounds
 from tillroll.operators.periods import with_accrual_range
+from tillroll.operators.statements import PARSE_STATEMENTS_SQL, statement_files_sql
 from tillroll.operators.warehouse import LOAD_WAREHOUSE_SQL
 from tillroll.schemas import (
     ACCRUAL,
@@ -37,6 +38,7 @@ from tillroll.schemas import (
     ORDER,
     REFUND,
     REPORT_COLUMNS,
+    REPORT_IDENTITY,
     WAREHOUSE_COLUMNS,
     WAREHOUSE_DATES,
     WAREHOUSE_IDENTITY,
@@ -287,3 +289,147 @@ SELECT p.period_id, wh.*
 FROM wh JOIN periods p
   ON wh.order_completed = 1 AND wh.created_at_day BETWEEN p.stmt_start AND p.stmt_auto_end
 """
+
+
+def _sql_cols(prefix: str, columns: list[str]) -> str:
+    return ", ".join(f"{prefix}.{c}" for c in columns)
+
+
+def _sql_nulls(columns: list[str]) -> str:
+    return ", ".join(f"CAST(NULL AS {WAREHOUSE_TYPES[c]}) AS {c}" for c in columns)
+
+
+# Bodies below read the relations ``ledger`` (parsed statements), ``wh`` (typed warehouse)
+# and ``periods``; the constants wrap them with the inputs of the named query.
+_INPUTS_SQL = f"ledger AS ({PARSE_STATEMENTS_SQL}), wh AS ({LOAD_WAREHOUSE_SQL})"
+
+_MATCH_ORDERS_BODY = f"""
+SELECT {_sql_cols("l", LEDGER_COLUMNS)}, {_sql_cols("w", WAREHOUSE_COLUMNS)},
+       'Matched' AS order_category, w.mp_order_id IS NOT NULL AS in_warehouse
+FROM ledger l LEFT JOIN wh w ON w.mp_order_id = l.je_order_id
+WHERE l.transaction_type = 'Order'
+"""
+
+_MATCH_REFUNDS_BODY = f"""
+SELECT {_sql_cols("l", LEDGER_COLUMNS)}, {_sql_cols("w", REFUND_WAREHOUSE_COLUMNS)},
+       'Matched' AS order_category, w.mp_order_id IS NOT NULL AS in_warehouse
+FROM ledger l LEFT JOIN wh w ON w.mp_order_id = l.je_order_id
+WHERE l.transaction_type = 'Refund'
+"""
+
+_CATEGORIZE_BODY = f"""
+SELECT * FROM ({_MATCH_ORDERS_BODY})
+UNION ALL
+SELECT {", ".join(LEDGER_COLUMNS + REFUND_WAREHOUSE_COLUMNS)}, {_sql_nulls(WAREHOUSE_MEASURES)},
+       order_category, in_warehouse
+FROM ({_MATCH_REFUNDS_BODY})
+UNION ALL
+SELECT {_sql_cols("l", LEDGER_COLUMNS)}, {_sql_nulls(WAREHOUSE_COLUMNS)},
+       l.transaction_type AS order_category, false AS in_warehouse
+FROM ledger l WHERE l.transaction_type IN ('Commission', 'Marketing')
+"""
+
+MATCH_ORDERS_SQL = f"WITH {_INPUTS_SQL} {_MATCH_ORDERS_BODY}"
+MATCH_REFUNDS_SQL = f"WITH {_INPUTS_SQL} {_MATCH_REFUNDS_BODY}"
+CATEGORIZE_LEDGER_SQL = f"WITH {_INPUTS_SQL} {_CATEGORIZE_BODY}"
+
+
+def _report_rows_sql(source: str, category: str) -> str:
+    """Warehouse rows of ``source`` shaped as ledger Order rows of ``category``."""
+    return (
+        f"SELECT period_id, {', '.join(WAREHOUSE_COLUMNS)}, mp_order_id AS je_order_id, "
+        "CAST(NULL AS DATE) AS je_date, CAST(NULL AS VARCHAR) AS order_type, "
+        "total_payment_with_tips_inc_vat AS je_total, CAST(0 AS DECIMAL(18,2)) AS je_refund, "
+        "'Order' AS transaction_type, CAST(NULL AS VARCHAR) AS source_file, "
+        "CAST(NULL AS DATE) AS statement_start, CAST(NULL AS DATE) AS statement_end, "
+        f"CAST(NULL AS DATE) AS payment_date, '{category}' AS order_category FROM {source}"
+    )
+
+
+# Per-period ledger ids, window rows, missing rows and accrued rows (following ``ledger`` and ``wh``).
+_PERIOD_CTES = """
+p AS (
+  SELECT *, CASE WHEN stmt_auto_end < acc_end THEN stmt_auto_end + 1 END AS accrual_start,
+            CASE WHEN stmt_auto_end < acc_end THEN acc_end END AS accrual_end
+  FROM periods
+),
+ids AS (
+  SELECT DISTINCT p.period_id, l.je_order_id AS id
+  FROM ledger l JOIN p ON l.statement_start BETWEEN p.stmt_start AND p.stmt_end
+  WHERE l.transaction_type IN ('Order', 'Refund') AND l.je_order_id IS NOT NULL
+),
+win AS (
+  SELECT p.period_id, w.* FROM wh w JOIN p
+    ON w.order_completed = 1 AND w.created_at_day BETWEEN p.stmt_start AND p.stmt_auto_end
+),
+missing AS (
+  SELECT * FROM win WHERE mp_order_id IS NULL OR NOT EXISTS
+    (SELECT 1 FROM ids WHERE ids.period_id = win.period_id AND ids.id = win.mp_order_id)
+),
+acc AS (
+  SELECT p.period_id, w.* FROM wh w JOIN p
+    ON w.order_completed = 1 AND w.created_at_day BETWEEN p.accrual_start AND p.accrual_end
+),
+accrued AS (
+  SELECT * FROM acc WHERE mp_order_id IS NULL OR (
+    NOT EXISTS (SELECT 1 FROM ids WHERE ids.period_id = acc.period_id AND ids.id = acc.mp_order_id)
+    AND NOT EXISTS (SELECT 1 FROM missing m WHERE m.period_id = acc.period_id AND m.mp_order_id = acc.mp_order_id))
+)
+"""
+
+MISSING_IN_STATEMENT_SQL = f"WITH {_INPUTS_SQL}, {_PERIOD_CTES} {_report_rows_sql('missing', MISSING_IN_STATEMENT)}"
+
+ACCRUAL_ORDERS_SQL = f"WITH {_INPUTS_SQL}, {_PERIOD_CTES} {_report_rows_sql('accrued', ACCRUAL)}"
+
+
+def _reconciled_sql(ledger_sql: str) -> str:
+    """Wide reconciled rows of every period, labelled, for a given ledger."""
+    return f"""
+WITH ledger AS ({ledger_sql}), wh AS ({LOAD_WAREHOUSE_SQL}), {_PERIOD_CTES},
+cat AS ({_CATEGORIZE_BODY}),
+rows AS (
+  SELECT p.period_id, {_sql_cols("c", WAREHOUSE_COLUMNS)}, {_sql_cols("c", LEDGER_COLUMNS)}, c.order_category
+  FROM cat c JOIN p ON c.statement_start BETWEEN p.stmt_start AND p.stmt_end
+  UNION ALL
+  {_report_rows_sql('missing', MISSING_IN_STATEMENT)}
+  UNION ALL
+  {_report_rows_sql('accrued', ACCRUAL)}
+),
+filled AS (
+  SELECT * REPLACE (coalesce(mp_order_id, je_order_id) AS mp_order_id),
+         round(coalesce(je_total, 0), 2) - round(coalesce(total_payment_with_tips_inc_vat, 0), 2) AS diff
+  FROM rows
+)
+SELECT *,
+       CASE WHEN transaction_type <> 'Order' THEN 'Ignore'
+            WHEN diff = 0 THEN 'Matched' ELSE 'Not Matched' END AS matched_amount,
+       CAST(CASE WHEN transaction_type = 'Order' AND diff <> 0 THEN diff ELSE 0 END AS DECIMAL(18,2)) AS amount_variance
+FROM filled
+"""
+
+
+_RECONCILED_SQL = _reconciled_sql(PARSE_STATEMENTS_SQL)
+
+RECONCILE_PERIODS_SQL = f"SELECT period_id, {', '.join(REPORT_COLUMNS)} FROM ({_RECONCILED_SQL})"
+
+AMOUNT_VARIANCE_SQL = f"SELECT period_id, {', '.join(REPORT_IDENTITY)} FROM ({_RECONCILED_SQL})"
+
+# The flagship's default period.
+RECONCILE_SQL = f"SELECT {', '.join(REPORT_COLUMNS)} FROM ({_RECONCILED_SQL}) WHERE period_id = '2025-10'"
+
+SORT_REPORT_SQL = f"{RECONCILE_PERIODS_SQL} ORDER BY period_id, gp_order_id NULLS LAST"
+
+# The close parses only statements whose file-name week and printed period both overlap
+# the span of all periods' statement ranges.
+_CLOSE_LEDGER_SQL = f"""
+SELECT l.* FROM ({PARSE_STATEMENTS_SQL}) l
+JOIN ({statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}) f ON f.path = l.source_file,
+     (SELECT min(stmt_start) AS lo, max(stmt_auto_end) AS hi FROM periods) r
+WHERE f.week_end >= r.lo AND f.week_start <= r.hi AND l.statement_end >= r.lo AND l.statement_start <= r.hi
+"""
+
+MONTH_END_CLOSE_SQL = f"""
+SELECT period_id, gp_order_id, mp_order_id, statement_start, transaction_type, order_category,
+       matched_amount, amount_variance, je_total, je_refund
+FROM ({_reconciled_sql(_CLOSE_LEDGER_SQL)})
+"""

@@ -758,3 +758,53 @@ SELECT r.source_file, TRY_CAST(r.order_number AS BIGINT) AS je_order_id, h.state
        'Refund' AS transaction_type, h.statement_start, h.statement_end, h.payment_date
 FROM ({REFUNDS_BY_ORDER_SQL}) r JOIN h USING (source_file)
 """
+
+
+def statement_files_sql(listing: str = "inbox_files") -> str:
+    """DuckDB SQL keeping the statement files of ``listing`` (a relation with ``path``)
+    with the statement week read from each file name."""
+    return _STATEMENT_FILES_SQL.replace("{listing}", listing)
+
+
+_STATEMENT_FILES_SQL = r"""
+SELECT path, week_start, week_start + 6 AS week_end
+FROM (
+  SELECT path,
+         CAST(try_strptime(
+           CASE WHEN length(y) = 2 THEN '20' || y ELSE y END || '-' || m || '-' || d,
+           '%Y-%m-%d') AS DATE) AS week_start
+  FROM (
+    SELECT path,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 1) AS y,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 2) AS m,
+           regexp_extract(name, '(\d{4}|\d{2})[.\-](\d{2})[.\-](\d{2})', 3) AS d
+    FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS name FROM {listing})
+    WHERE contains(lower(name), 'je statement') AND suffix(lower(name), '.pdf')
+  )
+  WHERE y <> ''
+)
+WHERE week_start IS NOT NULL
+"""
+
+
+# Statements the ledger keeps: a dated statement file name and a printed period.
+KEPT_STATEMENTS_SQL = f"""
+SELECT p.source_file
+FROM ({STATEMENT_PERIODS_SQL}) p
+JOIN ({statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}) f ON f.path = p.source_file
+"""
+
+PARSE_STATEMENTS_SQL = f"""
+WITH kept AS ({KEPT_STATEMENTS_SQL}),
+rows AS (
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({ORDER_LINES_SQL})
+  UNION ALL
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({REFUND_ROWS_SQL})
+  UNION ALL
+  SELECT je_order_id, je_date, order_type, je_total, je_refund, transaction_type, source_file,
+         statement_start, statement_end, payment_date FROM ({FEE_ROWS_SQL})
+)
+SELECT rows.* FROM rows JOIN kept USING (source_file)
+"""

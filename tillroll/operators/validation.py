@@ -217,3 +217,15 @@ SELECT h.source_file,
 FROM h LEFT JOIN charges c USING (source_file)
 WHERE h.statement_start IS NOT NULL
 """
+
+VALIDATE_STATEMENTS_SQL = f"""
+WITH kept AS ({S.KEPT_STATEMENTS_SQL})
+SELECT k.source_file, o.order_count_variance, o.sales_variance, r.unassigned_refunds, p.payout_variance,
+       CAST(len(d.descriptions) AS INTEGER) AS n_descriptions, CAST(len(a.amounts) AS INTEGER) AS n_amounts
+FROM kept k
+JOIN ({VALIDATE_ORDER_TOTALS_SQL}) o USING (source_file)
+JOIN ({VALIDATE_REFUNDS_SQL}) r USING (source_file)
+JOIN ({VALIDATE_PAYOUT_SQL}) p USING (source_file)
+JOIN ({S.ADJUSTMENT_DESCRIPTIONS_SQL}) d USING (source_file)
+JOIN ({S.ADJUSTMENT_AMOUNTS_SQL}) a USING (source_file)
+"""
