@@ -43,6 +43,16 @@ CASES = {
     "validate_statements": (jobs.validate_statements, V.VALIDATE_STATEMENTS_SQL),
     "parse_statements": (jobs.parse_statements, S.PARSE_STATEMENTS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
+    "upsert_ledger": (jobs.upsert_ledger, jobs.UPSERT_LEDGER_SQL),
+    "orders_not_in_warehouse": (jobs.orders_not_in_warehouse, jobs.ORDERS_NOT_IN_WAREHOUSE_SQL),
+    "missing_by_location": (jobs.missing_by_location, jobs.MISSING_BY_LOCATION_SQL),
+    "accrual_totals": (jobs.accrual_totals, jobs.ACCRUAL_TOTALS_SQL),
+    "variance_by_statement": (jobs.variance_by_statement, jobs.VARIANCE_BY_STATEMENT_SQL),
+    "refund_reasons": (jobs.refund_reasons, jobs.REFUND_REASONS_SQL),
+    "commission_rate_by_statement": (jobs.commission_rate_by_statement, jobs.COMMISSION_RATE_BY_STATEMENT_SQL),
+    "weekly_sales_comparison": (jobs.weekly_sales_comparison, jobs.WEEKLY_SALES_COMPARISON_SQL),
+    "ledger_summary": (jobs.ledger_summary, jobs.LEDGER_SUMMARY_SQL),
+    "quarantine_statements": (jobs.quarantine_statements, jobs.QUARANTINE_STATEMENTS_SQL),
     "duplicate_warehouse_orders": (jobs.duplicate_warehouse_orders, W.DUPLICATE_WAREHOUSE_ORDERS_SQL),
     "sort_warehouse": (jobs.sort_warehouse, W.SORT_WAREHOUSE_SQL),
     "normalize_column_names": (jobs.normalize_column_names, W.NORMALIZE_COLUMN_NAMES_SQL),

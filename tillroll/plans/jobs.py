@@ -567,3 +567,111 @@ def duplicate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed payouts due per payment day and account."""
     return V.payout_schedule(_parsed(spark, data_dir))
+
+
+# ------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the input tables (registered as views under their names) stating what
+# the analysis jobs above return; the tests compare each job with its statement.
+
+# The merged ledger equals the ledger of all statements, whatever the cutoff.
+UPSERT_LEDGER_SQL = S.PARSE_STATEMENTS_SQL
+
+ORDERS_NOT_IN_WAREHOUSE_SQL = f"""
+SELECT source_file, je_order_id, je_date, je_total FROM ({R.MATCH_ORDERS_SQL}) WHERE NOT in_warehouse
+"""
+
+MISSING_BY_LOCATION_SQL = f"""
+SELECT period_id, location_name, count(*) AS n_missing,
+       CAST(coalesce(sum(je_total), 0) AS DECIMAL(18,2)) AS missing_value
+FROM ({R.MISSING_IN_STATEMENT_SQL})
+GROUP BY period_id, location_name
+"""
+
+ACCRUAL_TOTALS_SQL = f"""
+WITH a AS ({R.ACCRUAL_ORDERS_SQL}),
+t AS (SELECT period_id, count(*) AS n, sum(je_total) AS v FROM a GROUP BY period_id)
+SELECT p.period_id,
+       CASE WHEN p.stmt_auto_end < p.acc_end THEN p.stmt_auto_end + 1 END AS accrual_start,
+       CASE WHEN p.stmt_auto_end < p.acc_end THEN p.acc_end END AS accrual_end,
+       coalesce(t.n, 0) AS n_accrued, CAST(coalesce(t.v, 0) AS DECIMAL(18,2)) AS accrued_value
+FROM periods p LEFT JOIN t USING (period_id)
+"""
+
+VARIANCE_BY_STATEMENT_SQL = f"""
+SELECT period_id, statement_start, count(*) AS n_orders,
+       count(*) FILTER (WHERE matched_amount = 'Not Matched') AS n_not_matched,
+       CAST(sum(amount_variance) AS DECIMAL(18,2)) AS total_variance,
+       CAST(sum(abs(amount_variance)) AS DECIMAL(18,2)) AS abs_variance
+FROM ({R.RECONCILE_PERIODS_SQL})
+WHERE transaction_type = 'Order' AND order_category = 'Matched'
+GROUP BY period_id, statement_start
+"""
+
+REFUND_REASONS_SQL = f"""
+SELECT lower(trim(reason)) AS reason, count(*) AS n_lines, CAST(sum(amount) AS DECIMAL(18,2)) AS total,
+       count(DISTINCT CASE WHEN order_number <> '' THEN order_number END) AS n_orders
+FROM ({S.ADJUSTMENT_LINES_SQL})
+WHERE statement_start IS NOT NULL
+GROUP BY lower(trim(reason))
+"""
+
+COMMISSION_RATE_BY_STATEMENT_SQL = f"""
+SELECT o.source_file, o.parsed_sales AS sales, c.commission,
+       CASE WHEN o.parsed_sales = 0 THEN NULL ELSE CAST(c.commission AS DOUBLE) / CAST(o.parsed_sales AS DOUBLE) END
+         AS rate
+FROM ({V.VALIDATE_ORDER_TOTALS_SQL}) o JOIN ({S.COMMISSION_TOTALS_SQL}) c USING (source_file)
+"""
+
+WEEKLY_SALES_COMPARISON_SQL = f"""
+WITH s AS (
+  SELECT statement_start AS week_start, sum(je_total) AS v
+  FROM ({S.PARSE_STATEMENTS_SQL}) WHERE transaction_type = 'Order' GROUP BY statement_start
+),
+w AS (
+  SELECT CAST(date_trunc('week', created_at_day) AS DATE) AS week_start, sum(total_payment_with_tips_inc_vat) AS v
+  FROM ({W.LOAD_WAREHOUSE_SQL}) WHERE order_completed = 1 AND created_at_day IS NOT NULL
+  GROUP BY 1
+)
+SELECT week_start, CAST(coalesce(s.v, 0) AS DECIMAL(18,2)) AS statement_sales,
+       CAST(coalesce(w.v, 0) AS DECIMAL(18,2)) AS warehouse_sales,
+       CAST(coalesce(s.v, 0) - coalesce(w.v, 0) AS DECIMAL(18,2)) AS difference
+FROM s FULL OUTER JOIN w USING (week_start)
+"""
+
+LEDGER_SUMMARY_SQL = f"""
+WITH l AS ({S.PARSE_STATEMENTS_SQL})
+SELECT (SELECT count(*) FROM ({P.statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}))
+         AS files_selected,
+       count(*) FILTER (WHERE transaction_type = 'Order') AS order_rows,
+       count(*) FILTER (WHERE transaction_type = 'Refund') AS refund_rows,
+       CAST(coalesce(sum(je_total), 0) AS DECIMAL(18,2)) AS net_total,
+       CAST(coalesce(sum(je_refund), 0) AS DECIMAL(18,2)) AS refund_total,
+       CAST(coalesce(sum(je_total), 0) + coalesce(sum(je_refund), 0) AS DECIMAL(18,2)) AS grand_total
+FROM l
+"""
+
+QUARANTINE_STATEMENTS_SQL = f"""
+WITH named AS ({P.statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}),
+h AS ({S.STATEMENT_HEADERS_SQL}),
+o AS (SELECT DISTINCT source_file FROM ({S.ORDER_LINES_SQL})),
+seg AS ({S.ADJUSTMENT_SEGMENTS_SQL}),
+r AS (
+  SELECT d.source_file,
+         CASE WHEN n.path IS NULL THEN 'no date in name'
+              WHEN trim(regexp_replace(d.flow_text, '\\s', '', 'g')) = ''
+                   AND len(list_filter(d.pages, lambda x: regexp_replace(x, '\\s', '', 'g') <> '')) = 0
+                THEN 'no text'
+              WHEN h.statement_start IS NULL THEN 'no period'
+              WHEN o.source_file IS NULL THEN 'no order lines'
+              WHEN seg.segment = '' THEN 'no adjustments'
+              WHEN h.reported_order_count IS NULL OR h.reported_total_sales IS NULL
+                   OR h.reported_you_receive IS NULL THEN 'missing header figure'
+         END AS reason
+  FROM statement_docs d
+  LEFT JOIN named n ON n.path = d.source_file
+  JOIN h ON h.source_file = d.source_file
+  LEFT JOIN o ON o.source_file = d.source_file
+  JOIN seg ON seg.source_file = d.source_file
+)
+SELECT source_file, reason FROM r WHERE reason IS NOT NULL
+"""
