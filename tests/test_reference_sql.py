@@ -43,6 +43,10 @@ CASES = {
     "validate_statements": (jobs.validate_statements, V.VALIDATE_STATEMENTS_SQL),
     "parse_statements": (jobs.parse_statements, S.PARSE_STATEMENTS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
+    "sort_ledger": (jobs.sort_ledger, jobs.SORT_LEDGER_SQL),
+    "load_ledger": (jobs.load_ledger, jobs.LOAD_LEDGER_SQL),
+    "run_counts": (jobs.run_counts, jobs.RUN_COUNTS_SQL),
+    "top_variances": (jobs.top_variances, jobs.TOP_VARIANCES_SQL),
     "upsert_ledger": (jobs.upsert_ledger, jobs.UPSERT_LEDGER_SQL),
     "orders_not_in_warehouse": (jobs.orders_not_in_warehouse, jobs.ORDERS_NOT_IN_WAREHOUSE_SQL),
     "missing_by_location": (jobs.missing_by_location, jobs.MISSING_BY_LOCATION_SQL),

@@ -675,3 +675,40 @@ r AS (
 )
 SELECT source_file, reason FROM r WHERE reason IS NOT NULL
 """
+
+SORT_LEDGER_SQL = f"""
+SELECT * FROM ({S.PARSE_STATEMENTS_SQL})
+ORDER BY statement_start, CAST(je_order_id AS VARCHAR) NULLS FIRST, transaction_type
+"""
+
+LOAD_LEDGER_SQL = f"""
+SELECT l.* FROM ({S.PARSE_STATEMENTS_SQL}) l, periods p
+WHERE p.period_id = '{DEFAULT_PERIOD}' AND l.statement_start BETWEEN p.stmt_start AND p.stmt_end
+"""
+
+RUN_COUNTS_SQL = f"""
+WITH wh AS ({W.LOAD_WAREHOUSE_SQL}),
+l AS ({S.PARSE_STATEMENTS_SQL}),
+lr AS (SELECT p.period_id, count(*) AS n FROM l JOIN periods p
+       ON l.statement_start BETWEEN p.stmt_start AND p.stmt_end GROUP BY p.period_id),
+win AS (SELECT period_id, count(*) AS n FROM ({R.COMPLETED_IN_WINDOW_SQL}) GROUP BY period_id),
+rep AS (SELECT period_id, count(*) AS n,
+               count(*) FILTER (WHERE order_category = 'Missing in Statement') AS missing,
+               count(*) FILTER (WHERE order_category = 'Accrual (Post-Statement)') AS accrued
+        FROM ({R.RECONCILE_PERIODS_SQL}) GROUP BY period_id)
+SELECT p.period_id, (SELECT count(*) FROM wh) AS rows_loaded, coalesce(lr.n, 0) AS ledger_rows,
+       coalesce(win.n, 0) AS completed_in_window, coalesce(rep.missing, 0) AS missing,
+       coalesce(rep.accrued, 0) AS accrued, coalesce(rep.n, 0) AS report_rows,
+       (SELECT count(created_at_day) FROM wh) AS valid_created_dates
+FROM periods p LEFT JOIN lr USING (period_id) LEFT JOIN win USING (period_id) LEFT JOIN rep USING (period_id)
+"""
+
+TOP_VARIANCES_SQL = f"""
+SELECT period_id, CAST(rank AS INTEGER) AS rank, mp_order_id, gp_order_id, je_total, amount_variance
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY period_id
+           ORDER BY abs(amount_variance) DESC, mp_order_id ASC NULLS LAST, gp_order_id ASC NULLS LAST) AS rank
+  FROM ({R.RECONCILE_PERIODS_SQL}) WHERE matched_amount = 'Not Matched'
+)
+WHERE rank <= {TOP_VARIANCES}
+"""
