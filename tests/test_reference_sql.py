@@ -41,6 +41,8 @@ CASES = {
     "validate_refunds": (jobs.validate_refunds, V.VALIDATE_REFUNDS_SQL),
     "validate_payout": (jobs.validate_payout, V.VALIDATE_PAYOUT_SQL),
     "validate_statements": (jobs.validate_statements, V.VALIDATE_STATEMENTS_SQL),
+    "duplicate_statements": (jobs.duplicate_statements, V.DUPLICATE_STATEMENTS_SQL),
+    "payout_schedule": (jobs.payout_schedule, V.PAYOUT_SCHEDULE_SQL),
     "parse_statements": (jobs.parse_statements, S.PARSE_STATEMENTS_SQL),
     "late_statements": (jobs.late_statements, jobs.LATE_STATEMENTS_SQL),
     "sort_ledger": (jobs.sort_ledger, jobs.SORT_LEDGER_SQL),

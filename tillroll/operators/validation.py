@@ -229,3 +229,25 @@ JOIN ({VALIDATE_PAYOUT_SQL}) p USING (source_file)
 JOIN ({S.ADJUSTMENT_DESCRIPTIONS_SQL}) d USING (source_file)
 JOIN ({S.ADJUSTMENT_AMOUNTS_SQL}) a USING (source_file)
 """
+
+DUPLICATE_STATEMENTS_SQL = f"""
+WITH named AS ({S.statement_files_sql("(SELECT source_file AS path FROM statement_docs)")}),
+d AS (
+  SELECT s.source_file, regexp_extract(s.source_file, '^(.*)/[^/]*$', 1) AS account, n.week_start,
+         s.flow_text, s.pages
+  FROM statement_docs s JOIN named n ON n.path = s.source_file
+)
+SELECT account, week_start, count(*) AS n_files, min(source_file) AS first_file, max(source_file) AS last_file
+FROM d
+GROUP BY account, week_start, flow_text, pages
+HAVING count(*) > 1
+"""
+
+PAYOUT_SCHEDULE_SQL = f"""
+WITH k AS ({S.KEPT_STATEMENTS_SQL}), h AS ({S.STATEMENT_HEADERS_SQL})
+SELECT h.payment_date, regexp_extract(h.source_file, '^(.*)/[^/]*$', 1) AS account, count(*) AS n_statements,
+       count(*) FILTER (WHERE h.reported_you_receive IS NULL) AS n_without_payout,
+       CAST(coalesce(sum(h.reported_you_receive), 0) AS DECIMAL(18,2)) AS payout_due
+FROM h JOIN k USING (source_file)
+GROUP BY 1, 2
+"""
