@@ -41,12 +41,15 @@ def parse_warehouse_date(text: Column) -> Column:
     ``NA`` texts, is null; no other form is guessed.  The common forms go through the
     date parser directly; only texts holding a time of another shape reach the regex.
     """
-    fast = F.coalesce(
-        F.try_to_date(text, "d/M/yy"),
-        F.try_to_date(text, "yyyy-M-d"),
-        F.try_to_date(text, "yyyy-M-d H:m:s"),
+    # Each form is tried only on texts that can hold it (slashes, dashes, a time), so the
+    # common ISO dates never pay for a failed day-first parse.
+    slash, colon = text.contains("/"), text.contains(":")
+    fast = (
+        F.when(slash & ~colon, F.try_to_date(text, "d/M/yy"))
+        .when(~slash & ~colon, F.try_to_date(text, "yyyy-M-d"))
+        .when(~slash & colon, F.try_to_date(text, "yyyy-M-d H:m:s"))
     )
-    return F.coalesce(fast, F.when(text.contains(":"), _parse_warehouse_date_slow(text)))
+    return F.coalesce(fast, F.when(colon, _parse_warehouse_date_slow(text)))
 
 
 def _parse_warehouse_date_slow(text: Column) -> Column:
