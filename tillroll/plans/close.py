@@ -145,7 +145,11 @@ def parse_statements_job(
         selected = select_for_range(with_name_week(docs, "source_file", fmt), lo, hi).drop(
             "week_start", "week_end"
         )
-    write_table(parse_statements_text(spread(selected), fmt), parsed_path)
+    # Counts come from the writes themselves (observed metrics), not from re-scans; the
+    # validation table has exactly one row per kept statement.
+    parsed_seen, kept_seen = Observation("parsed_statements"), Observation("kept_statements")
+    parsed_rows = parse_statements_text(spread(selected), fmt).observe(parsed_seen, F.count(F.lit(1)).alias("n"))
+    write_table(parsed_rows, parsed_path)
     parsed = spark.read.parquet(parsed_path)
     kept = kept_statements(parsed, lo, hi)
 
@@ -154,9 +158,10 @@ def parse_statements_job(
     overwrite_partitions(
         adjustment_lines(kept), os.path.join(out_dir, "adjustment_audit"), ["statement_start"]
     )
-    write_table(validate_statements(kept, fmt), os.path.join(out_dir, "statement_validation"))
+    validation = validate_statements(kept, fmt).observe(kept_seen, F.count(F.lit(1)).alias("n"))
+    write_table(validation, os.path.join(out_dir, "statement_validation"))
     write_table(quarantine_statements(parsed), os.path.join(out_dir, "quarantine"))
-    return {"statements": parsed.count(), "kept": kept.count()}
+    return {"statements": int(parsed_seen.get["n"]), "kept": int(kept_seen.get["n"])}
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
