@@ -51,3 +51,30 @@ def test_sorted_exports(spark, small_dir):
     warehouse = [r["gp_order_id"] for r in jobs.sort_warehouse(spark, small_dir).collect()]
     present = [w for w in warehouse if w is not None]
     assert present == sorted(present, reverse=True) and warehouse[: len(present)] == present
+
+
+def test_period_exports_are_sorted_headed_csvs(spark, small_dir, out_dir):
+    import csv
+
+    out = C.run_close(spark, small_dir, out_dir)
+    report = C.read_report(spark, out.reconciliation)
+    sizes = {r["period_id"]: r["count"] for r in report.groupBy("period_id").count().collect()}
+    exports = sorted(glob.glob(os.path.join(out.reconciliation, "report_exports", "export_name=*")))
+    seen = 0
+    for folder in exports:
+        rows = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
+            with open(part, newline="", encoding="utf-8") as f:
+                reader = csv.reader(f)
+                header = next(reader)
+                assert header[:3] == ["period_id", "gp_order_id", "gp_order_id_obfuscated"]
+                rows.extend(reader)
+        ids = [int(r[1]) for r in rows if r[1] != ""]
+        # Warehouse order numbers ascend through the export; rows without one come last.
+        assert ids == sorted(ids)
+        assert all(r[1] == "" for r in rows[len(ids):])
+        assert len({r[0] for r in rows}) <= 1
+        if rows:
+            assert len(rows) == sizes[rows[0][0]]
+        seen += len(rows)
+    assert seen == report.count()

@@ -206,10 +206,17 @@ def report_export_name(fmt: StatementFormat = DEFAULT_FORMAT):
     )
 
 
-def sort_report(report: DataFrame) -> DataFrame:
+def sort_report(report: DataFrame, export_col: str | None = None) -> DataFrame:
     """By period, then warehouse order number ascending with nulls last; remaining ties
-    broken by marketplace id, type and a row hash so exports are repeatable."""
+    broken by marketplace id, type and a row hash so exports are repeatable.
+
+    With ``export_col`` (one export per value, written with ``partitionBy``), that column
+    leads the order: the partitioned writer then finds its rows already grouped and adds
+    no sort of its own, which could reorder rows inside an export when it spills.
+    """
+    leading = [F.col(export_col).asc()] if export_col else []
     return report.orderBy(
+        *leading,
         F.col("period_id").asc(),
         F.col("gp_order_id").asc_nulls_last(),
         F.col("mp_order_id").asc_nulls_last(),
@@ -281,7 +288,7 @@ def reconcile_periods_job(
     report = spark.read.parquet(report_path)
     names = periods.select("period_id", report_export_name(fmt).alias("export_name"))
     export_csv_by(
-        sort_report(report.join(broadcast_if_small(names), "period_id")).select(
+        sort_report(report.join(broadcast_if_small(names), "period_id"), "export_name").select(
             "export_name", "period_id", *REPORT_COLUMNS
         ),
         os.path.join(out_dir, "report_exports"),
