@@ -73,7 +73,6 @@ class StatementFormat:
     # Output file names.
     ledger_export_suffix: str = "JE Order Level Detail.csv"
     report_export_suffix: str = "JE Reconciliation.csv"
-    audit_export_suffix: str = "_RefundDetails.csv"
     warehouse_export_name: str = "je_dwh_all.csv"
 
 
