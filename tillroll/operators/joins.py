@@ -28,22 +28,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def within_bounds(df: DataFrame, column: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` lies between the earliest ``start`` and the latest
-    ``end`` of ``intervals`` (a small, calendar-bounded table).
-
-    The two bounds are read as literals (one row to the driver), so the range reaches
-    the Parquet scan: partitions of a table partitioned by ``column`` are pruned and row
-    groups outside the range skipped.  It is only a coarse cut; the exact per-interval
-    test is the day join that follows.  With no bounds, nothing can join and nothing is
-    read.
-    """
-    lo, hi = intervals.agg(F.min(start), F.max(end)).first()
-    if lo is None or hi is None:
-        return df.where(F.lit(False))
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
-
-
 def day_sequence(start: Column, end: Column) -> Column:
     """Every day from ``start`` to ``end`` inclusive; empty when ``end`` precedes ``start``
     or either is null."""
@@ -71,10 +55,15 @@ def join_on_day(
     Inclusive at both ends; a null date pairs with nothing.  ``keep`` names the interval
     columns carried onto the result.
     """
-    days = expand_days(intervals.select(start, end, *keep), start, end, "__day").select(
-        "__day", *keep
-    )
-    days = broadcast_if_small(days, max_rows)
+    days = expand_days(intervals.select(start, end, *keep), start, end, "__day")
+    return _join_days(points, point_col, intervals, start, end, keep, broadcast=has_at_most(days, max_rows))
+
+
+def _join_days(
+    points: DataFrame, point_col: str, intervals: DataFrame, start: str, end: str, keep: list[str], broadcast: bool
+) -> DataFrame:
+    days = expand_days(intervals.select(start, end, *keep), start, end, "__day").select("__day", *keep)
+    days = F.broadcast(days) if broadcast else days
     return points.join(days, points[point_col] == days["__day"], "inner").drop("__day")
 
 
@@ -107,6 +96,35 @@ def overlap_join(
     return joined.where(F.col("__day") == first_shared_day).drop("__day", "__s")
 
 
+def bounded_join_on_day(
+    points: DataFrame,
+    point_col: str,
+    intervals: DataFrame,
+    start: str,
+    end: str,
+    keep: list[str],
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """``join_on_day``, with the points first cut to the intervals' overall span.
+
+    One aggregate over the (small, calendar-bounded) interval table gives the earliest
+    start, the latest end and the number of interval days.  The span is applied to the
+    points as literal bounds, so it reaches the Parquet scan: partitions of a table
+    partitioned by ``point_col`` are pruned and row groups outside the span skipped.
+    The day count is exactly the size of the expanded day table, so it decides the
+    broadcast without a second job.  With no interval day at all, nothing can join and
+    nothing is read.
+    """
+    s, e = F.col(start), F.col(end)
+    lo, hi, n_days = intervals.agg(
+        F.min(s), F.max(e), F.sum(F.when(e >= s, F.datediff(e, s) + 1).otherwise(0))
+    ).first()
+    if lo is None or hi is None or not n_days:
+        return _join_days(points.where(F.lit(False)), point_col, intervals, start, end, keep, broadcast=True)
+    near = points.where(F.col(point_col).between(F.lit(lo), F.lit(hi)))
+    return _join_days(near, point_col, intervals, start, end, keep, broadcast=n_days <= max_rows)
+
+
 def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Rows with a non-null ``key`` and rows without one.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
-from tillroll.operators.joins import join_on_day, split_null_keys, within_bounds
+from tillroll.operators.joins import bounded_join_on_day, split_null_keys
 from tillroll.operators.periods import with_accrual_range
 from tillroll.operators.statements import PARSE_STATEMENTS_SQL, statement_files_sql
 from tillroll.operators.warehouse import LOAD_WAREHOUSE_SQL
@@ -133,20 +133,10 @@ def completed_orders(warehouse: DataFrame) -> DataFrame:
     return warehouse.where((F.col("order_completed") == 1) & F.col("created_at_day").isNotNull())
 
 
-def completed_within(warehouse: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:
-    """Completed orders created within the overall span of ``ranges`` (see ``within_bounds``)."""
-    return within_bounds(completed_orders(warehouse), "created_at_day", ranges, start, end)
-
-
 def completed_in_window(warehouse: DataFrame, periods: DataFrame) -> DataFrame:
     """Per period, completed orders created in ``[stmt_start, stmt_auto_end]``."""
-    return join_on_day(
-        completed_within(warehouse, periods, "stmt_start", "stmt_auto_end"),
-        "created_at_day",
-        periods,
-        "stmt_start",
-        "stmt_auto_end",
-        ["period_id"],
+    return bounded_join_on_day(
+        completed_orders(warehouse), "created_at_day", periods, "stmt_start", "stmt_auto_end", ["period_id"]
     ).select("period_id", *WAREHOUSE_COLUMNS)
 
 
@@ -154,8 +144,7 @@ def period_ledger(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     """Ledger rows (any shape holding ``statement_start``) paired with every period whose
     ``[stmt_start, stmt_end]`` holds their ``statement_start``.  Only weeks inside the
     periods' overall span are read, which prunes a ledger stored by statement week."""
-    weeks = within_bounds(ledger, "statement_start", periods, "stmt_start", "stmt_end")
-    return join_on_day(weeks, "statement_start", periods, "stmt_start", "stmt_end", ["period_id"])
+    return bounded_join_on_day(ledger, "statement_start", periods, "stmt_start", "stmt_end", ["period_id"])
 
 
 def _ledger_ids(ledger: DataFrame, periods: DataFrame) -> DataFrame:
@@ -205,9 +194,7 @@ def _window_and_accrual_rows(warehouse: DataFrame, periods: DataFrame) -> tuple[
     tagged = ranges.select("period_id", F.explode(F.array(window, accrual)).alias("r")).select(
         "period_id", "r.s", "r.e", "r.tag"
     )
-    rows = join_on_day(
-        completed_within(warehouse, tagged, "s", "e"), "created_at_day", tagged, "s", "e", ["period_id", "tag"]
-    )
+    rows = bounded_join_on_day(completed_orders(warehouse), "created_at_day", tagged, "s", "e", ["period_id", "tag"])
     return rows.where(F.col("tag") == "window").drop("tag"), rows.where(F.col("tag") == "accrual").drop("tag")
 
 

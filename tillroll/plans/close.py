@@ -23,9 +23,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, join_on_day
+from tillroll.operators.joins import bounded_join_on_day, broadcast_if_small
 from tillroll.operators.partitioning import spread
-from tillroll.operators.reconcile import completed_within, period_ledger, reconcile_periods
+from tillroll.operators.reconcile import completed_orders, period_ledger, reconcile_periods
 from tillroll.operators.statements import (
     adjustment_lines,
     build_ledger,
@@ -235,8 +235,8 @@ def run_counts(
     )
 
     window = (
-        join_on_day(
-            completed_within(warehouse, periods, "stmt_start", "stmt_auto_end").select("created_at_day"),
+        bounded_join_on_day(
+            completed_orders(warehouse).select("created_at_day"),
             "created_at_day",
             periods,
             "stmt_start",
