@@ -18,8 +18,9 @@ def parse_day_first_date(text: Column) -> Column:
     """
     t = F.trim(F.regexp_replace(text, r"\s+", " "))
     numeric = F.regexp_extract(t, r"^(\d{1,2})/(\d{1,2})/(\d+)$", 3)
+    # Month-name forms cannot read an all-numeric date, so they are not tried on one.
     return F.coalesce(
-        *[F.try_to_date(t, fmt) for fmt in _DAY_FIRST_WORD_FORMATS],
+        *[F.when(numeric == "", F.try_to_date(t, fmt)) for fmt in _DAY_FIRST_WORD_FORMATS],
         F.when(F.length(numeric) == 4, F.try_to_date(t, "d/M/yyyy")),
         F.when(F.length(numeric) == 2, F.try_to_date(t, "d/M/yy")),
     )
