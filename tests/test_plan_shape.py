@@ -37,3 +37,25 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, small_dir):
 
     text = jobs.top_variances(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_one_period_prunes_ledger_weeks_and_warehouse_days(spark, small_dir, out_dir):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from tillroll.operators import reconcile as R
+    from tillroll.plans import close as C
+    from tillroll.sources.tables import read_table
+
+    out = C.run_close(spark, small_dir, out_dir, stages=("warehouse", "statements"))
+    october = read_table(spark, small_dir, "periods").where(F.col("period_id") == "2025-10")
+    lo = october.first()["stmt_start"]
+    df = R.reconcile_periods(C.read_ledger(spark, out.statements), spark.read.parquet(out.warehouse), october)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    text = df._jdf.queryExecution().explainString(mode)
+    # The stored ledger is partitioned by week: every ledger scan lists only the span's weeks.
+    ledger_scans = re.findall(r"PartitionFilters: \[([^\n]*statement_start[^\n]*)\]", text)
+    assert ledger_scans and all(f">= {lo}" in f for f in ledger_scans)
+    # Completed-order scans of the typed warehouse carry the day span as pushed filters.
+    assert f"GreaterThanOrEqual(created_at_day,{lo})" in text
