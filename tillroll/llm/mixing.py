@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.staging import shuffle_width, store
 
+# Seeded samples tried for each source.
+_STARTS = 16
+
 
 def word_count(text: Column) -> Column:
     """Number of runs without ASCII white space; zero for null."""
@@ -54,6 +57,21 @@ def source_targets(
     return sources.select(source_col, "source_size", F.least(F.col("__weight") * level, most).alias("target"))
 
 
+def _drawn(start: Column) -> Column:
+    """1 for the rows a systematic sample takes at rate ``__epochs % 1``, from ``start`` on."""
+    part = F.col("__epochs") % 1
+    return F.floor((F.col("__rank") + 1) * part + start) - F.floor(F.col("__rank") * part + start)
+
+
+def _best_starts(mixed: DataFrame, seed: int) -> DataFrame:
+    """Per source the one of ``_STARTS`` seeded starts whose sample comes nearest the target."""
+    start = [(F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 20)) / (1 << 20) + i / _STARTS) % 1 for i in range(_STARTS)]
+    taken = [F.sum(F.col("size") * (F.floor("__epochs") + _drawn(s))) for s in start]
+    sums = mixed.groupBy("__source").agg(F.first("target").alias("target"), *(t.alias(f"t{i}") for i, t in enumerate(taken)))
+    off = F.array(*(F.struct(F.abs(F.col(f"t{i}") - F.col("target")).alias("off"), s.alias("start")) for i, s in enumerate(start)))
+    return sums.select("__source", F.array_min(off).start.alias("__start"))
+
+
 def mix(
     docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", size_col: str | None = None,
     weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, max_epochs: float = 2, seed: int = 17,
@@ -62,7 +80,8 @@ def mix(
 
     A source's documents are repeated ``target / source_size`` times: all of them the whole
     part, and a seeded sample the fraction.  The sample is systematic over the documents in
-    order of size, so what a source takes is off its target by one document at most.
+    order of size, so what a source takes is off its target by one document at most; of a few
+    seeded samples the nearest is taken.
     Sizes are words of ``text_col``, or ``size_col`` if given.  Null sources form one source, last in order; null or empty texts have
     size zero.  Rows that agree in source, size and identifier are interchangeable.
     Columns of ``docs`` named like an added one are replaced.
@@ -75,7 +94,8 @@ def mix(
     order = [F.col(source_col).asc_nulls_last(), F.col("size").desc(), F.xxhash64(F.lit(seed), id_col), F.col(id_col)]
     ranked = _ranked(sized, source_col, order, "mix")
     epochs = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_epochs)))).otherwise(1.0)
-    part, start = F.col("__epochs") % 1, F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 20)) / (1 << 20)
-    extra = F.floor((F.col("__rank") + 1) * part + start) - F.floor(F.col("__rank") * part + start)
     mixed = ranked.join(sources, ranked[source_col].eqNullSafe(sources["__source"])).withColumn("__epochs", epochs)
-    return mixed.withColumn("repeats", (F.floor("__epochs") + extra).cast("int")).select(*rows.columns, *added)
+    starts = _best_starts(mixed, seed).select(F.col("__source").alias("__of"), "__start")
+    mixed = mixed.join(starts, mixed["__source"].eqNullSafe(starts["__of"]))
+    repeats = F.floor("__epochs") + _drawn(F.col("__start"))
+    return mixed.withColumn("repeats", repeats.cast("int")).select(*rows.columns, *added)
