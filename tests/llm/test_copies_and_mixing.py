@@ -146,8 +146,8 @@ def test_packing(spark, rows):
 
 def test_word_lookup_equals_whole_text():
     known = packing.word_ids(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    for text in ["", " a", "a  b", "It's  \n ok now ", "x\n\ny z'll 12,5", "a b\tc", "é ß\r\n"]:
-        assert known.text(text) == known.encoded(text)
+    texts = ["", " a", "a  b", "It's  \n ok now ", "x\n\ny z'll 12,5", "a b\tc", "é ß\r\n", "b 's 'll", "a "]
+    assert known.texts(texts) == [known.encoded(t) for t in texts]
 
 
 def test_empty_tables(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_copies, mixing, packing, simhash
+from tillroll.llm import exact_copies, mixing, packing, repeats, simhash
 from tillroll.sources.tables import read_table
 
 
@@ -34,3 +34,9 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages that appear earlier."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s | \s")
 _KNOWN_WORDS = 400_000
+_TEXTS = 500
 _POOL = 2048
 _PIECES = pa.schema([
     ("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -26,30 +27,43 @@ _PIECES = pa.schema([
 ])
 
 
-class WordIds(dict):
-    """Token ids, as little-endian unsigned 32-bit numbers, of words that follow a space."""
+class WordIds:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
+
+    Tokens never span a single space and the word before it, so each new word is encoded once
+    and looked up later.  Of the words known, the recent ones are kept.
+    """
 
     def __init__(self, ranks_path: str) -> None:
         with open(ranks_path, "rb") as lines:
             ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.starts_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.starts_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encoded(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        self[word] = ids = self.encoded(" " + word)
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """Ids of a whole text.  Tokens never span a single space and the word before it, so
-        words are looked up one by one unless white space adjoins a space."""
-        if _SPACES.search(text):
-            return self.encoded(text)
-        first, *rest = text.split(" ")
-        return self.encoded(first) + b"".join(map(self.__getitem__, rest))
+    def _learn(self, words: set[str]) -> None:
+        if len(self.recent) >= _KNOWN_WORDS:
+            self.recent, self.older = {}, self.recent
+        words = words - self.recent.keys()
+        known = words & self.older.keys()
+        self.recent.update((w, self.older[w]) for w in known)
+        if new := list(words - known):
+            ids = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), "<u4")
+            cuts = [4 * c for c in np.flatnonzero(self.starts_word[ids]).tolist()] + [4 * len(ids)]
+            ids = ids.tobytes()
+            self.recent.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts; one in which white space adjoins a space is encoded as it is."""
+        split = [None if _SPACES.search(t) or t.endswith(" ") else t.split(" ") for t in texts]
+        self._learn({w for words in split if words for w in words[1:]})
+        get = self.recent.__getitem__
+        return [self.encoded(w[0]) + b"".join(map(get, w[1:])) if w else self.encoded(t) for t, w in zip(texts, split)]
 
 
 @lru_cache(maxsize=1)
@@ -157,10 +171,11 @@ def _packed(
     known, end = word_ids(ranks_path), np.array([end_id], "<u4").tobytes()
     packer, size = Packer(tokens, segments, loss, unscored, TaskContext.get().partitionId() << 33), 0
     for batch in batches:
-        for id_, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            ids = known.text(text.as_py() or "") + end
-            packer.add(id_, ids)
-            size += len(ids)
+        for part in (batch.slice(i, _TEXTS) for i in range(0, len(batch), _TEXTS)):
+            texts = [t or "" for t in part.column("text").to_pylist()]
+            for id_, ids in zip(part.column("id").to_pylist(), known.texts(texts)):
+                packer.add(id_, ids + end)
+                size += len(ids)
             if size > 8 << 20:
                 yield packer.take()
                 size = 0
