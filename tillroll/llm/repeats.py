@@ -70,7 +70,7 @@ def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarr
 
 
 _FOUND = pa.schema([("bucket", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary())])
-_REPEATS = pa.schema([("doc", pa.int64()), ("tag", pa.int64()), ("starts", pa.binary())])
+_DEALT = pa.schema([("target", pa.int64()), ("places", pa.binary())])
 
 
 def _squeezed(places: np.ndarray) -> bytes:
@@ -130,15 +130,16 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(cuts, cuts[1:]))
 
 
-def _by_text(places: np.ndarray) -> pa.RecordBatch:
-    places = places[np.lexsort((places[:, 1], places[:, 0]))]
-    runs = _runs(places[:, :2])
-    starts = [places[a:b, 2].astype("i4").tobytes() for a, b in runs]
-    keys = [pa.array([places[a, k] for a, _ in runs], pa.int64()) for k in (0, 1)]
-    return pa.RecordBatch.from_arrays([*keys, pa.array(starts, pa.binary())], schema=_REPEATS)
+def _dealt(places: np.ndarray, targets: int) -> pa.RecordBatch:
+    """Places by the group of documents they lie in, one row per group."""
+    target = ((places[:, 0].astype(np.uint64) * np.uint64(_BASES[0]) >> np.uint64(20)) % np.uint64(targets)).astype(np.int64)
+    order = np.argsort(target, kind="stable")
+    places, target = places[order], target[order]
+    rows = [(int(target[a]), _squeezed(places[a:b])) for a, b in _runs(target)]
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(_DEALT.types)], schema=_DEALT)
 
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
     """Windows that start earlier elsewhere.  Rows come sorted by bucket."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     bucket = None
@@ -147,13 +148,13 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held:
             hashes, places = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            yield _by_text(places[_later(hashes, places[:, 0], places[:, 2])])
+            yield _dealt(places[_later(hashes, places[:, 0], places[:, 2])], targets)
 
     for batch in batches:
         for own, hashes, places in zip(*(batch.column(n) for n in _FOUND.names)):
             own, places = own.as_py(), _places(places.as_py())
             if own is None:
-                yield _by_text(places)
+                yield _dealt(places, targets)
                 continue
             if own != bucket:
                 yield from settle()
@@ -162,20 +163,44 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from settle()
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with repeats.  Rows come sorted by target."""
+    held: list[np.ndarray] = []
+    target = None
+
+    def settle() -> Iterator[pa.RecordBatch]:
+        if held:
+            places = np.concatenate(held)
+            held.clear()
+            places = places[np.lexsort((places[:, 1], places[:, 0]))]
+            runs = _runs(places[:, :2])
+            keys = [pa.array([places[a, k] for a, _ in runs], pa.int64()) for k in (0, 1)]
+            starts = pa.array([np.unique(places[a:b, 2]).astype("i4").tobytes() for a, b in runs], pa.binary())
+            yield pa.RecordBatch.from_arrays([*keys, starts], ["doc", "tag", "starts"])
+
+    for batch in batches:
+        for own, places in zip(batch.column("target").to_pylist(), batch.column("places")):
+            if own != target:
+                yield from settle()
+                target = own
+            held.append(_places(places.as_py()))
+    yield from settle()
+
+
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, parts in zip(batch.column("text"), batch.column("parts")):
+        for text, starts in zip(batch.column("text"), batch.column("starts")):
             words = (text.as_py() or b"").split()
-            parts = parts.as_py()
+            starts = starts.as_py()
             gone = np.zeros(len(words) + 1, np.int64)
-            if parts:
-                starts = np.unique(np.frombuffer(b"".join(parts), "i4"))
+            if starts:
+                starts = np.frombuffer(starts, "i4")
                 np.add.at(gone, starts, 1)
                 np.add.at(gone, starts + window, -1)
             gone = np.cumsum(gone)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
-            kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g] if parts else words)
+            kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g])
             out.append((len(words), int(gone.sum()), edges.reshape(-1, 2).tolist(), kept))
         columns = list(zip(*out)) if out else [[]] * 4
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary())
@@ -204,9 +229,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         partial(_windows, window=window, buckets=buckets), "bucket long, hashes binary, places binary"
     )
     dealt = found.repartition(F.coalesce("bucket", F.xxhash64("places"))).sortWithinPartitions("bucket")
-    repeated = store(dealt.mapInArrow(_repeated, "doc long, tag long, starts binary"), "repeats")
-    parts = repeated.groupBy("doc", "tag").agg(F.collect_list("starts").alias("parts"))
-    joined = rows.join(parts, ["doc", "tag"], "left").select("id", "text", "parts")
+    repeated = dealt.mapInArrow(partial(_repeated, targets=buckets), "target long, places binary")
+    by_target = repeated.repartition("target").sortWithinPartitions("target")
+    starts = store(by_target.mapInArrow(_gathered, "doc long, tag long, starts binary"), "repeats")
+    joined = rows.join(starts, ["doc", "tag"], "left").select("id", "text", "starts")
     schema = "id long, n_words long, n_removed long, removed array<array<long>>, kept binary"
     kept = joined.mapInArrow(partial(_kept, window=window), schema)
     return kept.withColumn("kept", F.col("kept").cast("string")).withColumnRenamed("id", id_col)
