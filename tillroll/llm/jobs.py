@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_copies, mixing, packing, repeats, simhash
+from tillroll.llm import (
+    exact_copies, mixing, near_vectors, packing, page_text, personal_data, perspectives, repeats, simhash, toxicity,
+)
 from tillroll.sources.tables import read_table
 
 
@@ -40,3 +42,33 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that appear earlier."""
     found = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def render_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from each participant's side."""
+    return perspectives.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return near_vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.lexicon_for(docs, labels))
+    return scored.select("doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emails, addresses, card and phone numbers in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))

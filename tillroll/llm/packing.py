@@ -49,10 +49,10 @@ class WordIds:
     def _learn(self, words: set[str]) -> None:
         if len(self.recent) >= _KNOWN_WORDS:
             self.recent, self.older = {}, self.recent
-        words = words - self.recent.keys()
-        known = words & self.older.keys()
+        words = [w for w in words if w not in self.recent]
+        known = {w for w in words if w in self.older}
         self.recent.update((w, self.older[w]) for w in known)
-        if new := list(words - known):
+        if new := [w for w in words if w not in known]:
             ids = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), "<u4")
             cuts = [4 * c for c in np.flatnonzero(self.starts_word[ids]).tolist()] + [4 * len(ids)]
             ids = ids.tobytes()
