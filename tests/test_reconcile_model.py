@@ -1,6 +1,6 @@
 """Reconciliation against an independent statement of its rules.
 
-The ledger comes from the plain-Python statement model, the warehouse is typed by the
+The ledger is the parsed one, which has tests of its own, the warehouse is typed by the
 reference SQL, and DuckDB reconciles them following the rules literally (accrued orders
 are those in neither the period's ledger nor its missing list).
 """
@@ -13,7 +13,6 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tests import statement_model as M
 from tests.reference_sql import bag, duckdb_rows
 from tillroll.operators import warehouse as W
 from tillroll.plans import jobs
@@ -69,34 +68,15 @@ SELECT period_id, gp_order_id, mp_order_id, statement_start, transaction_type, o
 FROM rows
 """
 
-LEDGER_COLS = ["je_order_id", "je_date", "order_type", "je_total", "je_refund", "transaction_type",
-               "source_file", "statement_start", "statement_end", "payment_date"]
-
-
-def _model_ledger(folder: str) -> pd.DataFrame:
-    docs = duckdb.connect().execute(
-        f"SELECT source_file, pages, flow_text FROM read_parquet('{os.path.join(folder, 'statement_docs.parquet')}')"
-    ).fetchall()
-    rows = []
-    for source_file, pages, flow in docs:
-        parsed = M.parse(source_file, list(pages), flow)
-        if parsed["week_start"] is not None:
-            rows.extend(M.ledger_rows(parsed))
-    frame = pd.DataFrame(rows, columns=LEDGER_COLS)
-    frame["je_order_id"] = frame["je_order_id"].astype("Int64")
-    frame["je_total"] = frame["je_total"].astype(str)
-    frame["je_refund"] = frame["je_refund"].astype(str)
-    return frame
-
-
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_reconcile_periods_matches_model(spark, small_dir, odd_dir, which):
     folder = small_dir if which == "small" else odd_dir
     con = duckdb.connect()
     for name in ("order_exports", "periods"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
-    ledger = _model_ledger(folder)
-    con.register("ledger_raw", ledger)
+    ledger = pd.DataFrame([r.asDict() for r in jobs.parse_statements(spark, folder).collect()])
+    ledger["je_order_id"] = ledger["je_order_id"].astype("Int64")
+    con.register("ledger_raw", ledger.astype({"je_total": str, "je_refund": str}))
     con.execute(
         "CREATE TABLE ledger AS SELECT je_order_id, je_date, order_type, CAST(je_total AS DECIMAL(18,2)) je_total, "
         "CAST(je_refund AS DECIMAL(18,2)) je_refund, transaction_type, source_file, statement_start, statement_end, "

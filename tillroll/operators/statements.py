@@ -216,19 +216,28 @@ def _sum_amounts(items: Column, field: str, keep=None) -> Column:
 
 
 def _refund_groups(lines: Column) -> Column:
-    """Per order number named by outside-scope lines: signed sum and line count."""
-    refund_lines = F.filter(lines, lambda x: x["outside_scope"] & (x["order_number"] != ""))
-    numbers = F.array_distinct(F.transform(refund_lines, lambda x: x["order_number"]))
+    """Per order number named by outside-scope lines: signed sum and line count.
 
-    def group(number: Column) -> Column:
-        own = F.filter(refund_lines, lambda x: x["order_number"] == number)
-        return F.struct(
-            number.alias("order_number"),
-            _sum_amounts(own, "amount").alias("refund_sum"),
-            F.size(own).cast("bigint").alias("n_lines"),
-        )
-
-    return F.transform(numbers, group)
+    One pass over the lines sorted by order number, so the cost stays near linear however
+    many refunds a statement holds.
+    """
+    group = f"struct<order_number:string,refund_sum:{MONEY_SQL},n_lines:bigint>"
+    named = F.filter(lines, lambda x: x["outside_scope"] & (x["order_number"] != ""))
+    by_order = F.array_sort(F.transform(named, lambda x: F.struct(x["order_number"].alias("order_number"), x["amount"].alias("amount"))))
+
+    def grouped(number: Column, total: Column, count: Column) -> Column:
+        return F.struct(number.alias("order_number"), total.alias("refund_sum"), count.alias("n_lines")).cast(group)
+
+    def add(acc: Column, x: Column) -> Column:
+        same = acc["open"]["order_number"] == x["order_number"]
+        total = (F.when(same, acc["open"]["refund_sum"]).otherwise(zero()) + x["amount"]).cast(MONEY_SQL)
+        count = F.when(same, acc["open"]["n_lines"]).otherwise(F.lit(0)) + 1
+        done = F.when(same, acc["done"]).otherwise(F.concat(acc["done"], F.array(acc["open"])))
+        return F.struct(done.alias("done"), grouped(x["order_number"], total, count).alias("open"))
+
+    start = F.struct(F.array().cast(f"array<{group}>").alias("done"), grouped(F.lit(""), zero(), F.lit(0)).alias("open"))
+    whole = F.aggregate(by_order, start, add, lambda acc: F.concat(acc["done"], F.array(acc["open"])))
+    return F.filter(whole, lambda g: g["order_number"] != "")
 
 
 def _is_commission(line: Column) -> Column:

@@ -43,7 +43,7 @@ def combine_warehouse_exports(exports: DataFrame) -> DataFrame:
 
 def normalize_column_name(name: str) -> str:
     """Trim, lower-case, spaces to ``_``, drop anything but letters, digits and ``_``."""
-    return re.sub(r"[^0-9a-z_]", "", name.strip().lower().replace(" ", "_"))
+    return re.sub(r"[^\w]", "", name.strip().lower().replace(" ", "_"))
 
 
 def normalize_column_names(df: DataFrame) -> DataFrame:

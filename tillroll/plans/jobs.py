@@ -11,6 +11,7 @@ close instead of recomputing it.  Everything else is a lazy DataFrame plan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,8 +64,15 @@ def _money_sum(col: str) -> F.Column:
 # -------------------------------------------------------------------- stored stages
 
 
+def _run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The job's folder for the inputs as they are now.  Changed inputs get a folder of their
+    own, so nothing a run over other inputs wrote, whole or in part, is taken for theirs."""
+    inputs = [table_path(data_dir, n) for n in ("order_exports", "statement_docs", "periods")]
+    return os.path.join(work_dir(spark, job, data_dir), fingerprint(spark, inputs, C.LIBRARY_VERSION)[:16])
+
+
 def _outputs(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
-    return C.CloseOutputs(work_dir(spark, "close_all", data_dir))
+    return C.CloseOutputs(_run_dir(spark, "close_all", data_dir))
 
 
 def _warehouse_stage(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
@@ -238,9 +246,13 @@ def quarantine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir).statements, "quarantine"))
 
 
-def parse_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger of every statement, as written by the statement stage."""
-    return _ledger(spark, data_dir)
+def parse_statements(spark: SparkSession, data_dir: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
+    """The ledger of every statement, as written by the statement stage, or of those whose
+    file-name week overlaps the days ``lo`` to ``hi``."""
+    if lo is None and hi is None:
+        return _ledger(spark, data_dir)
+    named = S.with_name_week(_t(spark, data_dir, "statement_docs"), "source_file")
+    return build_ledger_of(C.select_for_range(named, lo, hi).drop("week_start", "week_end"))
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,7 +428,8 @@ def reconcile(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PERIO
     ).first()
     if bounds is None:
         raise ValueError(f"no period {period_id!r}")
-    folder = work_dir(spark, "reconcile", data_dir)
+    # Every call has its own folder, so earlier results stay readable.
+    folder = os.path.join(work_dir(spark, "reconcile", data_dir), f"{period_id}-{uuid.uuid4().hex}")
     stored = os.path.join(folder, "report")
     write_table(report, stored)
     report = spark.read.parquet(stored)
@@ -427,7 +440,7 @@ def reconcile(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PERIO
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole close into its own work folder, resumable; returns the report rows."""
-    out = C.run_close(spark, data_dir, work_dir(spark, "month_end_close", data_dir))
+    out = C.run_close(spark, data_dir, _run_dir(spark, "month_end_close", data_dir))
     return C.read_report(spark, out.reconciliation).select(
         "period_id",
         "gp_order_id",
@@ -543,14 +556,14 @@ def weekly_sales_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ledger(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_UPSERT_CUTOFF) -> DataFrame:
     """Store the ledger of statements received before ``cutoff``, then merge in a batch
     re-parsing every statement; each batch file's stored rows are replaced."""
-    from tillroll.plans.ledger_store import merge_into_store, write_store
+    from tillroll.plans.ledger_store import merge_into_store, read_store, write_store
 
     docs = _t(spark, data_dir, "statement_docs")
     store = os.path.join(work_dir(spark, "upsert_ledger", data_dir), "ledger")
     before = docs.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
     write_store(build_ledger_of(before), store)
-    merge_into_store(spark, build_ledger_of(docs), store)
-    return spark.read.parquet(store).select(*LEDGER_COLUMNS)
+    merge_into_store(spark, build_ledger_of(docs), store, docs.select("source_file"))
+    return read_store(spark, store)
 
 
 def build_ledger_of(docs: DataFrame) -> DataFrame:

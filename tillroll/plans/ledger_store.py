@@ -21,26 +21,28 @@ def write_store(ledger: DataFrame, path: str) -> None:
     write_table(ledger.select(*LEDGER_COLUMNS), path, ["statement_start"])
 
 
-def merge_ledger(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows of files absent from the batch, plus every batch row."""
-    files = batch.select("source_file").distinct()
-    kept = stored.join(files, "source_file", "left_anti")
-    return kept.select(*LEDGER_COLUMNS).unionByName(batch.select(*LEDGER_COLUMNS))
+def read_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ledger, without the rows that only mark a week as emptied."""
+    return spark.read.parquet(path).select(*LEDGER_COLUMNS).where(F.col("source_file").isNotNull())
 
 
-def merge_into_store(spark: SparkSession, batch: DataFrame, path: str) -> None:
-    """Replace, in the store at ``path``, every row of each file the batch holds."""
+def merge_into_store(spark: SparkSession, batch: DataFrame, path: str, files: DataFrame | None = None) -> None:
+    """Replace, in the store at ``path``, every row of each file parsed again.
+
+    ``files`` (column ``source_file``) lists the files of the batch, those without ledger rows
+    included; by default it is taken from the rows.  A week left without rows keeps one
+    marker row, because a partition is only replaced by a write that holds it.
+    """
+    batch = batch.select(*LEDGER_COLUMNS).checkpoint(eager=True)
     if not path_exists(spark, path):
         write_store(batch, path)
         return
-    stored = spark.read.parquet(path).select(*LEDGER_COLUMNS)
-    files = batch.select("source_file").distinct()
-    touched_weeks = (
-        stored.join(files, "source_file", "left_semi")
-        .select("statement_start")
-        .unionByName(batch.select("statement_start"))
-        .distinct()
-    )
-    in_touched = stored.join(touched_weeks, "statement_start", "left_semi")
-    rebuilt = merge_ledger(in_touched, batch).checkpoint(eager=True)
-    overwrite_partitions(rebuilt, path, ["statement_start"])
+    files = (batch if files is None else files).select("source_file").distinct()
+    stored = read_store(spark, path)
+    old_weeks = stored.join(files, "source_file", "left_semi").select("statement_start")
+    weeks = old_weeks.unionByName(batch.select("statement_start")).distinct()
+    others = stored.join(weeks, "statement_start", "left_semi").join(files, "source_file", "left_anti")
+    rebuilt = others.select(*LEDGER_COLUMNS).unionByName(batch).checkpoint(eager=True)
+    emptied = weeks.join(rebuilt, "statement_start", "left_anti").checkpoint(eager=True)
+    rebuilt = rebuilt.unionByName(emptied, allowMissingColumns=True)
+    overwrite_partitions(rebuilt.select(*LEDGER_COLUMNS), path, ["statement_start"])
