@@ -126,15 +126,15 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sampl
     than chance allows and at least ``ratio`` times as often as others.  Without toxic texts there are no terms.
     """
     drawn = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sample = store(drawn.where(F.col("text").isNotNull()), "labelled-texts")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    # Copies of a text share its longest word, and count once.
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
+    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("longest", longest), "labelled-texts")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Lexicon({})
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     parts = F.array(*(F.when(F.length("w") >= n, F.substring("w", 1, n)) for n in range(3, 9)), F.concat("w", F.lit(".")))
-    # Copies of a text share its longest word, and count once.
-    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
-    marks = sample.select("toxic", longest.alias("row"), F.explode(words).alias("w")).where(F.length("w").between(4, 40))
+    marks = sample.select("toxic", F.col("longest").alias("row"), F.explode(words).alias("w")).where(F.length("w").between(4, 40))
     marks = marks.select("toxic", "row", F.explode(F.array_compact(parts)).alias("term")).distinct()
     least = math.ceil(math.log(1e7) / math.log(total / toxic)) if toxic < total / 2 else 25
     counts = marks.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
