@@ -127,9 +127,9 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sampl
     """
     drawn = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    # Copies of a text share its longest word, and count once.
-    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w), w)))
-    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("longest", longest), "labelled-texts")
+    # Copies of a text share its longest words, and count once.
+    longest = F.slice(F.sort_array(F.transform(words, lambda w: F.struct(F.length(w), w)), asc=False), 1, 4)
+    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("longest", F.xxhash64(longest)), "labelled-texts")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Lexicon({})
