@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -10,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.staging import store
 
@@ -19,6 +22,7 @@ REPORTING = frozenset("said says wrote writes called quoted quote sagte schrieb
 _OPEN, _CLOSE = "\"“„«‘", "\"”“»’"
 _EDGE = ".,;:!?()[]{}<>*_~…-#$%&'" + _OPEN + _CLOSE
 _KNOWN_WORDS = 300_000
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
@@ -33,7 +37,8 @@ class Lexicon:
     exact_only: frozenset[str] = frozenset()
     weights: tuple[float, ...] = (-4.0, 0.0, 0.0)
     _trie: dict = field(default_factory=dict)
-    _known: dict = field(default_factory=dict)
+    _known: set = field(default_factory=set)
+    _bad: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for term in self.terms:
@@ -83,10 +88,13 @@ class Lexicon:
         tokens = text.lower().split()
         if len(self._known) > _KNOWN_WORDS:
             self._known.clear()
+            self._bad.clear()
         words = set(tokens)
-        self._known.update([(w, self._look_up(w)) for w in words if w not in self._known])
-        bad = {w for w in words if self._known[w]}
-        return [(*self._known[w], _abuse(tokens, i)) for i, w in enumerate(tokens) if w in bad] if bad else []
+        new = words - self._known
+        self._known |= new
+        self._bad.update((w, found) for w in new if (found := self._look_up(w)))
+        bad = words & self._bad.keys()
+        return [(*self._bad[w], _abuse(tokens, i)) for i, w in enumerate(tokens) if w in bad] if bad else []
 
     def evidence(self, text: str) -> tuple[float, float]:
         """Weighted hits of the text, and of every hundred of its words, on a log scale."""
@@ -119,6 +127,25 @@ def _terms(counts: list[tuple[str, int, float]]) -> dict[str, float]:
     return {c[:-1] if c.endswith(".") else c + "*": odds for c, odds in chosen.items()}
 
 
+@F.pandas_udf(T.StructType([T.StructField("row", T.StringType()), T.StructField("words", T.ArrayType(T.StringType()))]))
+def _distinct_words(texts: pd.Series) -> pd.DataFrame:
+    """Words of 4 to 40 letters, and the four longest, which copies of a text share, so that they count once."""
+    found = [set(_LETTERS.findall(t.lower())) for t in texts]
+    rows = [" ".join(heapq.nlargest(4, words, key=lambda w: (len(w), w))) for words in found]
+    return pd.DataFrame({"row": rows, "words": [[w for w in words if 4 <= len(w) <= 40] for words in found]})
+
+
+def _texts_by_term(texts: DataFrame, only: frozenset[str] | None = None) -> DataFrame:
+    """How many texts hold each term (of ``only``, if given)."""
+
+    @F.pandas_udf("array<string>")
+    def terms(lists: pd.Series) -> pd.Series:
+        held = ({w + "." for w in words} | {w[:n] for w in words for n in range(3, min(len(w), 8) + 1)} for words in lists)
+        return pd.Series([list(t if only is None else t & only) for t in held])
+
+    return texts.select(F.explode(terms("one.words")).alias("term")).groupBy("term").count()
+
+
 def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sample_rows: int = 10_000, max_terms: int = 200, ratio: float = 8) -> Lexicon:
     """Learn terms and weights from at most ``sample_rows`` labelled texts, drawn by hashed identifier.
 
@@ -126,22 +153,20 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sampl
     than chance allows and at least ``ratio`` times as often as others.  Without toxic texts there are no terms.
     """
     drawn = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    # Copies of a text share its longest words, and count once.
-    longest = F.slice(F.sort_array(F.transform(words, lambda w: F.struct(F.length(w), w)), asc=False), 1, 4)
-    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("longest", F.xxhash64(longest)), "labelled-texts")
+    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("found", _distinct_words("text")), "labelled-texts")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Lexicon({})
-    parts = F.array(*(F.when(F.length("w") >= n, F.substring("w", 1, n)) for n in range(3, 9)), F.concat("w", F.lit(".")))
-    marks = sample.select("toxic", F.col("longest").alias("row"), F.explode(words).alias("w")).where(F.length("w").between(4, 40))
-    marks = marks.select("toxic", "row", F.explode(F.array_compact(parts)).alias("term")).distinct()
+    texts = sample.groupBy("toxic", "found.row").agg(F.min(F.struct("id", "found.words")).alias("one"))
     least = math.ceil(math.log(1e7) / math.log(total / toxic)) if toxic < total / 2 else 25
-    counts = marks.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    odds = (F.col("toxic") + 0.5) / toxic / ((F.col("clean") + 0.5) / (total - toxic))
-    counts = counts.where((F.col("toxic") >= least) & (odds >= ratio)).select("term", "toxic", F.log(odds).alias("odds"))
-    found = counts.orderBy(F.desc(F.col("toxic") * F.col("odds") ** 2), F.desc(F.length("term")), "term").limit(max_terms * 20).collect()
-    lexicon = Lexicon(dict(list(_terms([tuple(r) for r in found]).items())[:max_terms]))
+    marked = _texts_by_term(texts.where("toxic = 1")).where(F.col("count") >= least)
+    marked = {r.term: r["count"] for r in marked.collect()}
+    # Few terms are common enough in toxic texts, so only those are counted in the others.
+    clean = {r.term: r["count"] for r in _texts_by_term(texts.where("toxic = 0"), frozenset(marked)).collect()}
+    odds = {t: (n + 0.5) / toxic / ((clean.get(t, 0) + 0.5) / (total - toxic)) for t, n in marked.items()}
+    found = [(t, n, math.log(odds[t])) for t, n in marked.items() if odds[t] >= ratio]
+    found = sorted(found, key=lambda c: (-c[1] * c[2] ** 2, -len(c[0]), c[0]))[:max_terms * 20]
+    lexicon = Lexicon(dict(list(_terms(found).items())[:max_terms]))
 
     @F.pandas_udf("array<string>")
     def misspelt(texts: pd.Series) -> pd.Series:
