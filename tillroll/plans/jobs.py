@@ -38,6 +38,7 @@ from tillroll.schemas import (
 from tillroll.session import work_dir
 from tillroll.sinks.files import export_csv, fingerprint, stage_done, write_stage_marker, write_table
 from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.warehouse_csv import export_rows, parse_exports, skipped_exports
 
 DEFAULT_PERIOD = "2025-10"
 DEFAULT_LATE_DAYS = 7
@@ -137,6 +138,16 @@ def combine_warehouse_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.select(*[c for c in COMBINED_WAREHOUSE_COLUMNS if c in combined.columns])
 
 
+def scan_warehouse_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the raw CSV exports in ``warehouse_csv_files``; skipped files are listed
+    with their reason in a table beside them."""
+    out = os.path.join(work_dir(spark, "csv_exports", data_dir), uuid.uuid4().hex)
+    write_table(parse_exports(_t(spark, data_dir, "warehouse_csv_files")), os.path.join(out, "parsed"))
+    parsed = spark.read.parquet(os.path.join(out, "parsed"))
+    write_table(skipped_exports(parsed), os.path.join(out, "skipped"))
+    return export_rows(parsed)
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, data_dir)
 

@@ -72,6 +72,24 @@ WAREHOUSE_MEASURES = (
 )
 WAREHOUSE_MONEY = WAREHOUSE_MONEY_MEASURES_HEAD + WAREHOUSE_MONEY_MEASURES_TAIL
 
+# Columns of the raw monthly exports; older files lack some.
+WAREHOUSE_EXPORT_COLUMNS = [
+    "order_id",
+    "id_obfuscated",
+    "mp_order_id",
+    "location_name",
+    "order_vendor",
+    "vendor_group",
+    "order_completed",
+    *WAREHOUSE_DATES,
+    *WAREHOUSE_MEASURES,
+    "ops_day",
+    "total_inc_tips_local",
+    "total",
+    "dbt_updated_at",
+    "mfc_name",
+]
+
 # The 42 warehouse columns reconciliation needs, in load order.
 WAREHOUSE_COLUMNS = WAREHOUSE_IDENTITY + WAREHOUSE_DATES + WAREHOUSE_MEASURES
 

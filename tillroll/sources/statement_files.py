@@ -20,7 +20,7 @@ from tillroll.profile import DEFAULT_FORMAT, StatementFormat
 
 Extractor = Callable[[bytes], tuple[list[str], str]]
 
-TEXT_SCHEMA = "source_file string, pages array<string>, flow_text string, received_at timestamp"
+TEXT_SCHEMA = "source_file string, pages array<string>, flow_text string, received_at timestamp, decode_error string"
 
 
 def scan_statements(
@@ -32,13 +32,13 @@ def scan_statements(
     extension, both in any case.  Raises ``FileNotFoundError`` when there are none,
     since a close without statements is a configuration error.
     """
+    name = F.lower(F.element_at(F.split("path", "/"), -1))
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
         .where(
-            F.lower(F.col("path")).contains(fmt.statement_name_marker.lower())
-            & F.lower(F.col("path")).endswith(fmt.statement_extension)
+            name.contains(fmt.statement_name_marker.lower()) & name.endswith(fmt.statement_extension)
         )
     )
     if files.select("path").limit(1).count() == 0:
@@ -46,6 +46,10 @@ def scan_statements(
     return files
 
 
+class MissingDecoder(RuntimeError):
+    """The executors lack the libraries to decode any file, so the job must fail."""
+
+
 def default_extractor(content: bytes) -> tuple[list[str], str]:
     """Decode one PDF with the PDF libraries installed on the executor.
 
@@ -58,7 +62,7 @@ def default_extractor(content: bytes) -> tuple[list[str], str]:
         import pdfplumber  # page-layout rendering
         from pdfminer.high_level import extract_text  # flowing-text rendering
     except ImportError as exc:  # pragma: no cover - depends on the cluster image
-        raise RuntimeError(
+        raise MissingDecoder(
             "PDF decoding needs pdfplumber and pdfminer.six on the executors; "
             "pass another extractor to extract_statement_text"
         ) from exc
@@ -77,18 +81,23 @@ def extract_statement_text(
     ``source_file`` is the path relative to ``root`` when given (e.g.
     ``acct_0001000/25.10.20 - JE Statement.pdf``), else the full path; ``received_at``
     is the file's modification time.  A file the extractor cannot decode yields empty
-    pages and text, so it is reported by the quarantine rather than failing the job.
+    pages and text, with the error in ``decode_error``, so it is reported by the quarantine
+    rather than failing the job.  A missing PDF library (``MissingDecoder``) does fail it.
     """
     prefix = (root.rstrip("/") + "/") if root else None
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pages_out, flow_out = [], []
+            pages_out, flow_out, errors = [], [], []
             for content in batch["content"]:
+                error = None
                 try:
                     pages, flow = extractor(bytes(content))
-                except Exception:  # an undecodable file becomes an empty statement
-                    pages, flow = [], ""
+                except MissingDecoder:
+                    raise
+                except Exception as exc:  # an undecodable file becomes an empty statement
+                    pages, flow, error = [], "", f"{type(exc).__name__}: {exc}"
+                errors.append(error)
                 pages_out.append(list(pages))
                 flow_out.append(flow or "")
             paths = batch["path"]
@@ -100,6 +109,7 @@ def extract_statement_text(
                     "pages": pages_out,
                     "flow_text": flow_out,
                     "received_at": batch["modificationTime"],
+                    "decode_error": errors,
                 }
             )
 

@@ -1,80 +1,103 @@
-"""Scan a folder of monthly warehouse CSV exports into one all-text table.
+"""Monthly warehouse CSV exports as one all-text table.
 
-Exports drift: columns are added, dropped or reordered between months.  A single
-``spark.read.csv(folder)`` binds columns by *position* and would silently swap reordered
-columns, so files are grouped by their header line and each group is read with its own
-header; the groups are then unioned **by name**, with absent columns null.
+Exports drift: columns are added, dropped or reordered between months.  Each file's fields
+are bound by the names in its own header, one file per row on the executors, so quoted line
+breaks and a bad file concern that file alone.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+from tillroll.operators.partitioning import spread
+from tillroll.schemas import WAREHOUSE_EXPORT_COLUMNS
 
+# Texts that stand for a missing value in the exports.
+NULL_TEXTS = frozenset(
+    [
+        "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+        "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    ]
+)
+_CHUNK = 20_000
 
-def _header_groups(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """Map each distinct header (as a column tuple) to the files that carry it.
 
-    Only the first line of each file is opened, through the cluster's file system, the
-    way Spark itself reads a CSV header; file bodies are read later by the executors.
-    Files whose header cannot be read are skipped.
+def _records(text: str) -> Iterator[list[str]]:
+    """Header, then data records; blank lines are none."""
+    return filter(None, csv.reader(io.StringIO(text, newline="")))
+
+
+def _checked(content: bytes | None) -> tuple[str, str | None]:
+    """The file's text, and why it cannot be read (null if it can)."""
+    try:
+        text = (content or b"").decode("utf-8").removeprefix("\ufeff")
+        records = _records(text)
+        width = len(next(records, []))
+        if not width:
+            return text, "empty file"
+        if any(len(r) > width for r in records):
+            return text, "a record has more fields than the header"
+    except UnicodeDecodeError:
+        return "", "not UTF-8"
+    except csv.Error as error:
+        return text, f"not CSV: {error}"
+    return text, None
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """``file_name, content`` rows → one row per data record, all text.
+
+    Columns are ``WAREHOUSE_EXPORT_COLUMNS`` (null where a file lacks them), ``export_file``
+    and ``skip_reason``.  A file that is empty, not UTF-8 or has a record longer than its
+    header gives one row with only its name and the reason.  Files not named ``*.csv`` are ignored.
     """
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(hadoop_conf)
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for status in fs.listStatus(root):
-        path = status.getPath()
-        if not status.isFile() or not path.getName().lower().endswith(".csv"):
-            continue
-        try:
-            reader = jvm.java.io.BufferedReader(
-                jvm.java.io.InputStreamReader(fs.open(path), "UTF-8")
-            )
-            try:
-                header_text = reader.readLine()
-            finally:
-                reader.close()
-        except Exception:  # an unreadable file is skipped, as a partial download would be
-            continue
-        columns = tuple(next(csv.reader(io.StringIO((header_text or "").lstrip("\ufeff"))), []))
-        if columns:
-            groups.setdefault(columns, []).append(path.toString())
-    return groups
+    names = [*WAREHOUSE_EXPORT_COLUMNS, "export_file", "skip_reason"]
+    schema = pa.schema([(n, pa.string()) for n in names])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for name, content in ((n.as_py(), c.as_py()) for b in batches for n, c in zip(b["file_name"], b["content"])):
+            text, reason = _checked(content)
+            if reason:
+                yield pa.RecordBatch.from_pylist([{"export_file": name, "skip_reason": reason}], schema)
+                continue
+            records = _records(text)
+            place = {column: i for i, column in enumerate(next(records))}
+            while chunk := list(islice(records, _CHUNK)):
+                columns = [
+                    [r[i] if i < len(r) and r[i] not in NULL_TEXTS else None for r in chunk]
+                    if (i := place.get(column)) is not None
+                    else [None] * len(chunk)
+                    for column in WAREHOUSE_EXPORT_COLUMNS
+                ]
+                columns += [[name] * len(chunk), [None] * len(chunk)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], schema=schema)
+
+    exports = files.where(F.lower("file_name").endswith(".csv")).select("file_name", "content")
+    return spread(exports).mapInArrow(parse, ", ".join(f"`{n}` string" for n in names))
+
+
+def skipped_exports(parsed: DataFrame) -> DataFrame:
+    """Name and reason of every file ``parse_exports`` could not read."""
+    return parsed.where("skip_reason IS NOT NULL").select("export_file", "skip_reason")
+
+
+def export_rows(parsed: DataFrame) -> DataFrame:
+    """The data records of ``parse_exports``."""
+    return parsed.where("skip_reason IS NULL").drop("skip_reason")
 
 
 def scan_warehouse_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*.csv`` directly in ``folder`` as strings, unioned by column name.
+    """``parse_exports`` of every ``*.csv`` (any case) directly in ``folder``.
 
-    Duplicated rows are kept.  Each row carries ``export_file``, the name of the CSV it
-    came from.  With no readable file the result is an empty frame with only
-    ``export_file``.
+    Spark lists no file without a single byte, so such a file is not reported.
     """
-    combined: DataFrame | None = None
-    for columns, paths in sorted(_header_groups(spark, folder).items()):
-        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-        part = (
-            spark.read.options(**_CSV_OPTIONS)
-            .schema(schema)
-            .option("enforceSchema", "true")
-            .csv(paths)
-            .withColumn("export_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
-        )
-        combined = part if combined is None else combined.unionByName(part, allowMissingColumns=True)
-    if combined is None:
-        return spark.createDataFrame([], "export_file string")
-    return combined
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
+    return parse_exports(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"))
