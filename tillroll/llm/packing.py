@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Split pattern published with the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES = re.compile(r"\s | \s")
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 250_000
 _TEXTS = 500
 _POOL = 2048
 _PIECES = pa.schema([

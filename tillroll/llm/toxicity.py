@@ -21,7 +21,7 @@ WINDOW = 6
 REPORTING = frozenset("said says wrote writes called quoted quote sagte schrieb nannte zitat dit écrit appelé citation dijo escribió llamó cita".split())
 _OPEN, _CLOSE = "\"“„«‘", "\"”“»’"
 _EDGE = ".,;:!?()[]{}<>*_~…-#$%&'" + _OPEN + _CLOSE
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 150_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
