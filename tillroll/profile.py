@@ -92,13 +92,4 @@ WAREHOUSE_RENAMES: dict[str, str] = {
     "total": "total_incl_bag_fee",
 }
 
-# Parsed statement columns renamed to the ledger's names.
-LEDGER_RENAMES: dict[str, str] = {
-    "order_id": "je_order_id",
-    "date": "je_date",
-    "total_incl_vat": "je_total",
-    "refund_amount": "je_refund",
-    "type": "transaction_type",
-}
-
-__all__ = ["StatementFormat", "DEFAULT_FORMAT", "WAREHOUSE_RENAMES", "LEDGER_RENAMES"]
+__all__ = ["StatementFormat", "DEFAULT_FORMAT", "WAREHOUSE_RENAMES"]
