@@ -137,6 +137,24 @@ def duplicate_warehouse_orders(combined: DataFrame) -> DataFrame:
     )
 
 
+def latest_warehouse_orders(combined: DataFrame) -> DataFrame:
+    """The current version of every warehouse order, with the number of versions exported.
+
+    The latest ``dbt_updated_at`` wins (null or unreadable is earliest), then the greater
+    export file, then the greater values, so the order of arrival doesn't matter.  Versions
+    are kept whole, and those without an order number are left out.
+    """
+    readable = F.try_to_timestamp("dbt_updated_at", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
+    values = [
+        "dbt_updated_at", "mp_order_id", "location_name", "order_completed", "created_at_day",
+        "total_payment_with_tips_inc_vat", "cost_of_goods_inc_vat",
+    ]
+    version = F.struct(F.when(readable, F.col("dbt_updated_at")).alias("updated"), "export_file", *values)
+    rows = load_warehouse(combined, keep=("export_file", "dbt_updated_at")).where(F.col("gp_order_id").isNotNull())
+    latest = rows.groupBy("gp_order_id").agg(F.max(version).alias("v"), F.count("*").alias("n_versions"))
+    return latest.select("gp_order_id", "v.dbt_updated_at", "v.export_file", *[f"v.{c}" for c in values[1:]], "n_versions")
+
+
 # ------------------------------------------------------------------- reference SQL
 # DuckDB SQL over the input tables (registered as views under their names) stating what
 # the jobs above return; the tests compare each job with its statement.

@@ -175,6 +175,13 @@ def duplicate_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.duplicate_warehouse_orders(W.combine_warehouse_exports(_t(spark, data_dir, "order_exports")))
 
 
+def latest_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per warehouse order, written as a table and read back."""
+    path = os.path.join(work_dir(spark, "latest_orders", data_dir), uuid.uuid4().hex)
+    write_table(W.latest_warehouse_orders(W.combine_warehouse_exports(_t(spark, data_dir, "order_exports"))), path)
+    return spark.read.parquet(path)
+
+
 # -------------------------------------------------------------------------- statements
 
 
