@@ -150,7 +150,8 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sampl
     """Learn terms and weights from at most ``sample_rows`` labelled texts, drawn by hashed identifier.
 
     A term is a word, or the first 3 to 8 letters of words, that toxic texts hold more often
-    than chance allows and at least ``ratio`` times as often as others.  Without toxic texts there are no terms.
+    than chance allows and at least ``ratio`` times as often as others.  Without toxic texts, or telling terms,
+    the lexicon is empty and finds no text toxic.
     """
     drawn = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
     sample = store(drawn.where(F.col("text").isNotNull()).withColumn("found", _distinct_words("text")), "labelled-texts")
@@ -167,6 +168,8 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sampl
     found = [(t, n, math.log(odds[t])) for t, n in marked.items() if odds[t] >= ratio]
     found = sorted(found, key=lambda c: (-c[1] * c[2] ** 2, -len(c[0]), c[0]))[:max_terms * 20]
     lexicon = Lexicon(dict(list(_terms(found).items())[:max_terms]))
+    if not lexicon.terms:
+        return lexicon
 
     @F.pandas_udf("array<string>")
     def misspelt(texts: pd.Series) -> pd.Series:
