@@ -24,6 +24,24 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def texts(spark, pages):
+    """Main texts of ``(id, html)`` pages of one host, by id."""
+    rows = [(i, "https://one.example.org/", html) for i, html in pages]
+    return {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_all_content_beside_and_in_articles_stays(spark):
+    page = ("<body><div>Lead {0}</div><article>Short {0}<div>Read this first</div></article><article>Second {0}</article>"
+            "<article></article><div>A much longer text than any article has {0}</div></body>")
+    want = "Lead {0} Short {0} Second {0} A much longer text than any article has {0}"
+    assert texts(spark, [(i, page.format(i)) for i in range(6)]) == {i: want.format(i) for i in range(6)}
+
+
+def test_copies_of_one_article_keep_it(spark):
+    page = "<body><article>The same story twice</article><div>Offer {}</div></body>"
+    assert texts(spark, [(i, page.format(i)) for i in range(2)]) == {i: f"The same story twice Offer {i}" for i in range(2)}
+
+
 def test_broken_markup_never_fails():
     for html in ("<", "a < b", "</div></div>x", "<div class='x", "<script>", "<!-- x", "<a href=\"x>y"):
         parse(html)

@@ -30,6 +30,9 @@ _SAYS_SO = frozenset(
     "sponsored subscribe teaser toolbar widget".split()
 )
 
+# Share of a place's pages that say the same there when it is template.
+_NEARLY_ALL = 0.9
+
 
 class Region:
     """A part of a page with its text; ``parts`` holds texts and smaller regions in page order."""
@@ -124,53 +127,69 @@ def _model(html: str) -> tuple[Region, dict[int, int]]:
     return root, numbers
 
 
+def content(root: Region) -> dict[int, bool]:
+    """Regions that nothing marks as page furniture, by identity: whether an article holds them."""
+    found, stack = {}, [(root, False)]
+    while stack:
+        region, inside = stack.pop()
+        inside = found[id(region)] = inside or region.tag in ("article", "main")
+        stack += [(r, inside) for r in region.regions if not r.is_furniture() and (inside or r.tag != "header")]
+    return found
+
+
+def _aligned(root: Region, model: str) -> Iterator[tuple[Region, int]]:
+    """Regions with text of their own, and a number for what they say in their place in the model."""
+    like, numbers = _model(model)
+    for own, its in align(root, like)[1]:
+        if text := own.own_text():
+            yield own, numbers[id(its)] << 32 | crc32(text.encode("utf-8", "replace"))
+
+
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and region of its model: pages, and least and greatest hash of the text there."""
+    """Per host, region of its model and text there: pages, and least and greatest hash of the
+    longest text beside it.  In an article, a text that is the longest itself counts as that."""
     for batch in batches:
         found: dict[tuple[str, int], list[int]] = {}
         for host, html, model in zip(*(batch.column(n).to_pylist() for n in ("host", "html", "model"))):
-            root, numbers = _model(model)
-            for own, like in align(parse(html), root)[1]:
-                text = crc32(own.own_text().encode("utf-8", "replace"))
-                seen = found.setdefault((host, numbers[id(like)]), [0, text, text])
-                seen[:] = seen[0] + 1, min(seen[1], text), max(seen[2], text)
+            root = parse(html)
+            kept = content(root)
+            said = [(own, text) for own, text in _aligned(root, model) if id(own) in kept]
+            longest = sorted(((len(own.own_text()), text & 0xFFFFFFFF, id(own)) for own, text in said), reverse=True)[:2]
+            for own, text in said:
+                beside = next((t for _, t, i in longest if i != id(own) or kept[i]), -1)
+                seen = found.setdefault((host, text), [0, beside, beside])
+                seen[:] = seen[0] + 1, min(seen[1], beside), max(seen[2], beside)
         rows = [(*k, *v) for k, v in found.items()]
         kinds = (pa.string(), *[pa.int64()] * 4)
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["host", "slot", "pages", "least", "most"])
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["host", "text", "pages", "least", "most"])
 
 
 def main_text(html: str, model: str, constant: frozenset[int]) -> str:
-    """Text of the page's article, or of its whole body, without furniture and template."""
-    root, (like, numbers) = parse(html), _model(model)
-    template = {id(own) for own, its in align(root, like)[1] if numbers[id(its)] in constant} if constant else set()
-    articles: list[tuple[int, Region]] = []
-
-    def text(region: Region, inside: bool) -> list[str]:
-        out = [] if id(region) in template and not inside else [p for p in region.parts if isinstance(p, str)]
-        if region.regions:
-            out = []
-            for part in region.parts:
-                if isinstance(part, str):
-                    out += [part] if inside or id(region) not in template else [" "]
-                elif not part.is_furniture() and (inside or part.tag != "header"):
-                    out += [" ", *text(part, inside or part.tag in ("article", "main")), " "]
-        if region.tag in ("article", "main"):
-            articles.append((sum(map(len, out)), region))
+    """Text of all regions of the page, in order, without furniture and template."""
+    root = parse(html)
+    template = {id(own) for own, text in _aligned(root, model) if text in constant} if constant else set()
+    kept = content(root)
+
+    def text(region: Region) -> list[str]:
+        out = []
+        for part in region.parts:
+            if isinstance(part, str):
+                out.append(" " if id(region) in template else part)
+            elif id(part) in kept:
+                out += [" ", *text(part), " "]
         return out
 
-    whole = text(root, False)
-    if articles:
-        return _tidy(text(max(articles, key=lambda a: (a[1].tag == "article", a[0]))[1], True))
-    return _tidy(whole)
+    return _tidy(text(root))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text``, replacing a column so named; it is empty for null or empty pages.
 
-    A host's first page by identifier is its model.  All pages of the host are aligned with it;
-    regions whose text never varies, on a host where others do, are template.  Varying regions are
-    content unless their element, class, id or role marks them as page furniture.  In an article
-    nothing but furniture is left out.  Pages without a host are aligned with one another.
+    A host's first page by identifier is its model.  All pages of the host are aligned with it.
+    A text that nearly all pages have in the same place, beside differing texts, is template.  All
+    else is content, in page order, unless its element, class, id or role marks it as page
+    furniture.  Articles only help to tell a page's own text from template where pages are copies
+    of one another.  Pages without a host are aligned with one another.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     html = F.coalesce(html_col, F.lit(""))
@@ -178,11 +197,14 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     models = rows.groupBy("__host").agg(F.coalesce(F.min_by(html, id_col), F.min(html)).alias("model"))
     models = store(models.withColumnRenamed("__host", "host"), "page-models")
     seen = rows.select("__host", html.alias("html")).join(models, F.col("__host") == F.col("host")).select("host", "html", "model")
-    slots = seen.mapInArrow(_slots, "host string, slot long, pages long, least long, most long")
-    slots = slots.groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
-    same = (F.col("least") == F.col("most")) & (F.col("pages") > 1)
-    constant = slots.groupBy("host").agg(F.collect_list(F.when(same, F.col("slot"))).alias("constant"), F.bool_or(F.col("least") != F.col("most")).alias("varies"))
-    wrappers = store(models.join(constant.where("varies").select("host", "constant"), "host", "left"), "page-wrappers")
+    texts = seen.mapInArrow(_slots, "host string, text long, pages long, least long, most long")
+    texts = texts.groupBy("host", "text").agg(F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
+    slots = texts.groupBy("host", F.shiftright("text", 32).alias("slot")).agg(
+        F.sum("pages").alias("pages"), F.max(F.struct("pages", "text", "least", "most")).alias("top")
+    )
+    template = slots.where((F.col("top.pages") >= _NEARLY_ALL * F.col("pages")) & (F.col("top.least") != F.col("top.most")))
+    constant = template.groupBy("host").agg(F.collect_list("top.text").alias("constant"))
+    wrappers = store(models.join(constant, "host", "left"), "page-wrappers")
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
