@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.llm.page_text import extract_main_text, parse
+from tillroll.llm.page_text import extract_main_text, main_text
 
 
 def test_main_text(spark):
@@ -42,6 +42,18 @@ def test_copies_of_one_article_keep_it(spark):
     assert texts(spark, [(i, page.format(i)) for i in range(2)]) == {i: f"The same story twice Offer {i}" for i in range(2)}
 
 
+def test_template_of_every_layout_is_found(spark):
+    pages, want = [(0, None), (1, "")], {0: "", 1: ""}
+    for i in range(2, 14):
+        story = f"<div>Story {i} goes on</div>"
+        inner = f"<div>Our menu</div>{story}" if i % 2 else f"<section>Shop notice</section><table><tr><td>Item {i} is sold</table>"
+        pages.append((i, f"<html><body id=page-{i} class='postid-{i}'>{inner}</body></html>"))
+        want[i] = f"Story {i} goes on" if i % 2 else f"Item {i} is sold"
+    pages.append((14, "<body><div>Our menu</div><div>Story 14 goes on</div><figure>Seen once</figure></body>"))
+    pages.append((15, "<body><div>Story 15 has no menu</div></body>"))
+    assert texts(spark, pages) == want | {14: "Story 14 goes on Seen once", 15: "Story 15 has no menu"}
+
+
 def test_broken_markup_never_fails():
-    for html in ("<", "a < b", "</div></div>x", "<div class='x", "<script>", "<!-- x", "<a href=\"x>y"):
-        parse(html)
+    for html in ("<", "a < b", "</div></div>x", "<div class='x", "<script>", "<!-- x", "<a href=\"x>y", "<div>" * 5000 + "x"):
+        main_text(html, html, frozenset([0]))

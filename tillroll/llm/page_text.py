@@ -32,23 +32,27 @@ _SAYS_SO = frozenset(
 
 # Share of a place's pages that say the same there when it is template.
 _NEARLY_ALL = 0.9
+_DEEPEST = 200
 
 
 class Region:
     """A part of a page with its text; ``parts`` holds texts and smaller regions in page order."""
 
-    __slots__ = ("tag", "names", "parts", "regions")
+    __slots__ = ("tag", "names", "parts", "regions", "_own")
 
     def __init__(self, tag: str, names: str = "") -> None:
         self.tag, self.names = tag, names
         self.parts: list[str | Region] = []
         self.regions: list[Region] = []
+        self._own: str | None = None
 
     def is_furniture(self) -> bool:
         return self.tag in _FURNITURE or bool(self.names) and not _SAYS_SO.isdisjoint(re.split("[^a-z]+", self.names))
 
     def own_text(self) -> str:
-        return _tidy([p for p in self.parts if isinstance(p, str)])
+        if self._own is None:
+            self._own = _tidy([p for p in self.parts if isinstance(p, str)])
+        return self._own
 
 
 def _tidy(parts: list[str]) -> str:
@@ -57,7 +61,8 @@ def _tidy(parts: list[str]) -> str:
 
 def parse(html: str) -> Region:
     """Regions of a page.  Broken markup never fails: stray end tags count for nothing, open
-    elements end with the page or the region around them."""
+    elements end with the page or the region around them.  The tags of html and body may be
+    missing, so they make no region; elements nested very deeply count to the one around them."""
     root = Region("")
     open_tags: list[tuple[str, Region]] = [("", root)]
     at, end = 0, len(html)
@@ -85,34 +90,64 @@ def parse(html: str) -> Region:
             close = re.compile(f"</{re.escape(tag)}", re.I).search(html, at)
             at = html.find(">", close.end()) + 1 or end if close else end
         elif tag in _REGION or tag == "head":
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
-            inner = Region(tag, names)
-            region.parts.append(inner)
-            region.regions.append(inner)
+            inner = region
+            if tag not in ("html", "body") and len(open_tags) < _DEEPEST:
+                names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
+                inner = Region(tag, names)
+                region.parts.append(inner)
+                region.regions.append(inner)
             open_tags.append((tag, inner))
     return root
 
 
-def align(a: Region, b: Region) -> tuple[int, list[tuple[Region, Region]]]:
-    """Simple tree matching: the most nodes two trees share in order, and their pairs."""
-    if a.tag != b.tag or a.names != b.names:
-        return 0, []
-    best = [[0] * (len(b.regions) + 1) for _ in range(len(a.regions) + 1)]
-    inner = {}
-    for i, x in enumerate(a.regions, 1):
-        for j, y in enumerate(b.regions, 1):
-            inner[i, j] = align(x, y)
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + inner[i, j][0])
-    pairs, i, j = [(a, b)], len(a.regions), len(b.regions)
+def _matched(a: list[Region], b: list[Region]) -> list[tuple[Region, Region]]:
+    """Most alike pairs of two rows of regions, in order.  Pairs are of one element; the same names,
+    text and inner elements and a similar length are a preference."""
+    if [(x.tag, x.names) for x in a] == [(y.tag, y.names) for y in b]:
+        return list(zip(a, b))
+    looks = [[(r.tag, r.names, r.own_text(), [x.tag for x in r.regions]) for r in row] for row in (a, b)]
+    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i, x in enumerate(looks[0], 1):
+        above, row = best[i - 1], best[i]
+        for j, y in enumerate(looks[1], 1):
+            alike = 0
+            if x[0] == y[0]:
+                sizes = len(x[2]), len(y[2])
+                alike = 4 + 2 * (x[1] == y[1]) + 2 * (x[2] == y[2]) + (x[3] == y[3]) + (2 * min(sizes) >= max(sizes))
+            row[j] = max(above[j], row[j - 1], above[j - 1] + alike)
+    pairs, i, j = [], len(a), len(b)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
         elif best[i][j] == best[i][j - 1]:
             j -= 1
         else:
-            pairs += inner[i, j][1]
             i, j = i - 1, j - 1
-    return best[-1][-1] + 1, pairs
+            pairs.append((a[i], b[j]))
+    return pairs
+
+
+def align(a: Region, b: Region) -> list[tuple[Region, Region]]:
+    """Pairs of regions in the same place of two pages, from the outermost inwards."""
+    pairs = [(a, b)]
+    for x, y in pairs:
+        pairs += _matched(x.regions, y.regions)
+    return pairs
+
+
+def layout(html: str) -> int | None:
+    """Hash of the elements in the page's body and in those, however many and in whichever order."""
+    if not html:
+        return None
+    found, stack = set(), [(parse(html), "")]
+    while stack:
+        region, path = stack.pop()
+        if region.tag:
+            path = f"{path}/{region.tag}"
+            found.add(path)
+        if region.tag not in ("head", "article") and path.count("/") < 2:
+            stack += [(r, path) for r in region.regions if r.tag != "head"]
+    return crc32(" ".join(sorted(found)).encode("utf-8", "replace"))
 
 
 @lru_cache(maxsize=256)
@@ -140,28 +175,30 @@ def content(root: Region) -> dict[int, bool]:
 def _aligned(root: Region, model: str) -> Iterator[tuple[Region, int]]:
     """Regions with text of their own, and a number for what they say in their place in the model."""
     like, numbers = _model(model)
-    for own, its in align(root, like)[1]:
+    for own, its in align(root, like):
         if text := own.own_text():
             yield own, numbers[id(its)] << 32 | crc32(text.encode("utf-8", "replace"))
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, region of its model and text there: pages, and least and greatest hash of the
+    """Per model, region of it and text there: pages, and least and greatest hash of the
     longest text beside it.  In an article, a text that is the longest itself counts as that."""
     for batch in batches:
-        found: dict[tuple[str, int], list[int]] = {}
-        for host, html, model in zip(*(batch.column(n).to_pylist() for n in ("host", "html", "model"))):
+        found: dict[tuple[str, int, int], list[int]] = {}
+        for host, like, html, model in zip(*(batch.column(n).to_pylist() for n in ("host", "like", "html", "model"))):
+            if model is None:
+                continue
             root = parse(html)
             kept = content(root)
             said = [(own, text) for own, text in _aligned(root, model) if id(own) in kept]
             longest = sorted(((len(own.own_text()), text & 0xFFFFFFFF, id(own)) for own, text in said), reverse=True)[:2]
             for own, text in said:
                 beside = next((t for _, t, i in longest if i != id(own) or kept[i]), -1)
-                seen = found.setdefault((host, text), [0, beside, beside])
+                seen = found.setdefault((host, like, text), [0, beside, beside])
                 seen[:] = seen[0] + 1, min(seen[1], beside), max(seen[2], beside)
         rows = [(*k, *v) for k, v in found.items()]
-        kinds = (pa.string(), *[pa.int64()] * 4)
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["host", "text", "pages", "least", "most"])
+        kinds = (pa.string(), *[pa.int64()] * 5)
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], ["host", "like", "text", "pages", "least", "most"])
 
 
 def main_text(html: str, model: str, constant: frozenset[int]) -> str:
@@ -185,7 +222,8 @@ def main_text(html: str, model: str, constant: frozenset[int]) -> str:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``main_text``, replacing a column so named; it is empty for null or empty pages.
 
-    A host's first page by identifier is its model.  All pages of the host are aligned with it.
+    Pages of one host and layout are aligned with the first of them by identifier; those of a layout
+    with fewer than three pages, with the model of the host's commonest layout.
     A text that nearly all pages have in the same place, beside differing texts, is template.  All
     else is content, in page order, unless its element, class, id or role marks it as page
     furniture.  Articles only help to tell a page's own text from template where pages are copies
@@ -193,25 +231,33 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     html = F.coalesce(html_col, F.lit(""))
-    rows = pages.withColumn("__host", host)
-    models = rows.groupBy("__host").agg(F.coalesce(F.min_by(html, id_col), F.min(html)).alias("model"))
-    models = store(models.withColumnRenamed("__host", "host"), "page-models")
-    seen = rows.select("__host", html.alias("html")).join(models, F.col("__host") == F.col("host")).select("host", "html", "model")
-    texts = seen.mapInArrow(_slots, "host string, text long, pages long, least long, most long")
-    texts = texts.groupBy("host", "text").agg(F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
-    slots = texts.groupBy("host", F.shiftright("text", 32).alias("slot")).agg(
+    found = F.pandas_udf(lambda pages: pages.map(layout).astype("Int64"), "long")
+    rows = pages.withColumn("__host", host).withColumn("__layout", found(html))
+    layouts = rows.where("__layout is not null").groupBy(F.col("__host").alias("host"), F.col("__layout").alias("layout")).agg(
+        F.count("*").alias("pages"), F.coalesce(F.min_by(html, id_col), F.min(html)).alias("model")
+    )
+    layouts = store(layouts, "page-layouts")
+    common = layouts.groupBy("host").agg(F.max(F.struct("pages", F.col("layout").alias("like"), "model")).alias("common"))
+    own = F.struct("pages", F.col("layout").alias("like"), "model")
+    models = layouts.join(common, "host").withColumn("of", F.when(F.col("pages") > 2, own).otherwise(F.col("common")))
+    models = store(models.select("host", "layout", "of.like", "of.model"), "page-models")
+    same = (F.col("__host") == F.col("host")) & (F.col("__layout") == F.col("layout"))
+    seen = rows.select("__host", "__layout", html.alias("html")).join(models, same, "left")
+    texts = seen.select("host", "like", "html", "model").mapInArrow(_slots, "host string, like long, text long, pages long, least long, most long")
+    texts = texts.groupBy("host", "like", "text").agg(F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("most").alias("most"))
+    slots = texts.groupBy("host", "like", F.shiftright("text", 32).alias("slot")).agg(
         F.sum("pages").alias("pages"), F.max(F.struct("pages", "text", "least", "most")).alias("top")
     )
     template = slots.where((F.col("top.pages") >= _NEARLY_ALL * F.col("pages")) & (F.col("top.least") != F.col("top.most")))
-    constant = template.groupBy("host").agg(F.collect_list("top.text").alias("constant"))
-    wrappers = store(models.join(constant, "host", "left"), "page-wrappers")
+    constant = template.groupBy("host", "like").agg(F.collect_list("top.text").alias("constant"))
+    wrappers = store(models.join(constant, ["host", "like"], "left"), "page-wrappers")
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for html, model, constant in batches:
-            yield pd.Series([main_text(h, m, frozenset(() if c is None else c)) for h, m, c in zip(html, model, constant)], dtype=object)
+            yield pd.Series([main_text(h, m or "", frozenset(() if c is None else c)) for h, m, c in zip(html, model, constant)], dtype=object)
 
     kept = [c for c in pages.columns if c != "main_text"]
-    wrappers = wrappers.select(F.col("host").alias("__of"), F.col("model").alias("__model"), F.col("constant").alias("__constant"))
-    joined = rows.join(wrappers, F.col("__host") == F.col("__of"))
+    wrappers = wrappers.select(F.col("host").alias("__of"), F.col("layout").alias("__like"), F.col("model").alias("__model"), F.col("constant").alias("__constant"))
+    joined = rows.join(wrappers, (F.col("__host") == F.col("__of")) & (F.col("__layout") == F.col("__like")), "left")
     return joined.withColumn("__text", extract(html, "__model", "__constant")).select(*kept, F.col("__text").alias("main_text"))
