@@ -54,6 +54,18 @@ def test_template_of_every_layout_is_found(spark):
     assert texts(spark, pages) == want | {14: "Story 14 goes on Seen once", 15: "Story 15 has no menu"}
 
 
+def test_names_alone_never_empty_a_page():
+    for page in (
+        "<body class='single right-sidebar'><article>Kept text</article></body>",
+        "<body class='cookie-consent'><div class='page no-sidebar'><div>Kept text</div></div></body>",
+        "<div class='page sidebar'><form id=f><header><main>Kept text</main></header></form></div><div class=ad>An ad that is longer</div>",
+        "<article>Kept<section id='related-work'> text</section><div class=comments>No</div></article>",
+        "<article>Kept<div class='notice'>text</div><div class='related'><a href=x>Next story</a></div></article>",
+        "<div class='sidebar'>Kept text</div><div class='share-this'><a href=x>Share</a></div>",
+    ):
+        assert main_text(page, "", frozenset()) == "Kept text"
+
+
 def test_broken_markup_never_fails():
     for html in ("<", "a < b", "</div></div>x", "<div class='x", "<script>", "<!-- x", "<a href=\"x>y", "<div>" * 5000 + "x"):
         main_text(html, html, frozenset([0]))

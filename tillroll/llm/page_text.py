@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import lru_cache
 from html import unescape
 from zlib import crc32
@@ -23,13 +23,20 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _REGION = frozenset("html body div section article main nav header footer aside form table figure dialog menu".split())
 # Regions that are page furniture by their element, and words of class, id or role that say so.
-_FURNITURE = frozenset("nav footer aside form dialog menu head button".split())
+_FURNITURE = frozenset("nav footer aside dialog menu head button".split())
 _SAYS_SO = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies discussion disqus footer "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor "
     "sponsored subscribe teaser toolbar widget".split()
 )
 
+# Words that also name content: in an article they count only for lists of links.
+_DOUBTFUL = frozenset("alert banner discussion footer menu modal notice related replies teaser widget".split())
+# Words that say nothing about what a region holds.
+_NEUTRAL = frozenset(
+    "area bar block body bottom box button buttons container content form group inner item items left links list main outer post posts "
+    "primary right secondary section signup the top wrap wrapper".split()
+)
 # Share of a place's pages that say the same there when it is template.
 _NEARLY_ALL = 0.9
 _DEEPEST = 200
@@ -38,23 +45,31 @@ _DEEPEST = 200
 class Region:
     """A part of a page with its text; ``parts`` holds texts and smaller regions in page order."""
 
-    __slots__ = ("tag", "names", "parts", "regions", "_own")
+    __slots__ = ("tag", "names", "parts", "regions", "linked", "_own")
 
     def __init__(self, tag: str, names: str = "") -> None:
         self.tag, self.names = tag, names
         self.parts: list[str | Region] = []
         self.regions: list[Region] = []
+        self.linked = 0
         self._own: str | None = None
 
-    def is_furniture(self) -> bool:
-        return self.tag in _FURNITURE or bool(self.names) and not _SAYS_SO.isdisjoint(re.split("[^a-z]+", self.names))
-
     def own_text(self) -> str:
         if self._own is None:
             self._own = _tidy([p for p in self.parts if isinstance(p, str)])
         return self._own
 
 
+@lru_cache(maxsize=10_000)
+def _says(names: str, inside: bool) -> int:
+    """Whether names mark page furniture: 2 if one of them says nothing else, 1 if a word does, else 0."""
+    sure = _SAYS_SO - _DOUBTFUL if inside else _SAYS_SO
+    words = [{w for w in re.split("[^a-z]+", name) if w} for name in names.split()]
+    if any(w & sure and w <= sure | _NEUTRAL for w in words):
+        return 2
+    return int(any(w & _SAYS_SO for w in words))
+
+
 def _tidy(parts: list[str]) -> str:
     return _WHITE.sub(" ", "".join(parts)).strip(" ")
 
@@ -65,7 +80,7 @@ def parse(html: str) -> Region:
     missing, so they make no region; elements nested very deeply count to the one around them."""
     root = Region("")
     open_tags: list[tuple[str, Region]] = [("", root)]
-    at, end = 0, len(html)
+    at, end, link = 0, len(html), False
     while at < end:
         mark = html.find("<", at)
         found = _MARKUP.match(html, mark) if mark >= 0 else None
@@ -73,6 +88,7 @@ def parse(html: str) -> Region:
         region = open_tags[-1][1]
         if stop > at:
             region.parts.append(unescape(html[at:stop]))
+            region.linked += link * (stop - at)
         if not found:
             at = stop
             continue
@@ -80,7 +96,9 @@ def parse(html: str) -> Region:
         if found[2] is None:
             continue
         closing, tag = found[1], found[2].lower()
-        if tag not in _INLINE:
+        if tag == "a":
+            link = not closing
+        elif tag not in _INLINE:
             region.parts.append(" ")
         if closing:
             if tag in _REGION or tag == "head":
@@ -162,13 +180,41 @@ def _model(html: str) -> tuple[Region, dict[int, int]]:
     return root, numbers
 
 
-def content(root: Region) -> dict[int, bool]:
-    """Regions that nothing marks as page furniture, by identity: whether an article holds them."""
-    found, stack = {}, [(root, False)]
-    while stack:
-        region, inside = stack.pop()
-        inside = found[id(region)] = inside or region.tag in ("article", "main")
-        stack += [(r, inside) for r in region.regions if not r.is_furniture() and (inside or r.tag != "header")]
+def content(root: Region, template: Set[int] = frozenset()) -> dict[int, bool]:
+    """Regions that are not page furniture, by identity: whether an article holds them.
+
+    Names, and the elements form and header, never rule out a region that holds the page's longest
+    article or, on a page without one, most of its text.  Names that say something else besides
+    rule out only what is mostly links.
+    """
+    order, around = [root], {}
+    for region in order:
+        inner = [r for r in region.regions if r.tag not in _FURNITURE]
+        around.update((id(r), region) for r in inner)
+        order += inner
+    size = {id(r): 0 if id(r) in template else len(r.own_text()) for r in order}
+    linked = {id(r): 0 if id(r) in template else r.linked for r in order}
+    for region in reversed(order[1:]):
+        size[id(around[id(region)])] += size[id(region)]
+        linked[id(around[id(region)])] += linked[id(region)]
+    articles = [r for r in order if r.tag in ("article", "main") and size[id(r)] and _says(r.names, False) < 2]
+    needed, region = {id(root)}, max(articles, key=lambda r: size[id(r)], default=None)
+    while region:
+        needed.add(id(region))
+        region = around.get(id(region))
+    if not articles:
+        needed |= {i for i, n in size.items() if 2 * n > size[id(root)]}
+
+    found = {}
+    for region in order:
+        i, outer = id(region), around.get(id(region))
+        if outer and id(outer) not in found:
+            continue
+        inside = bool(outer) and found[id(outer)]
+        says = _says(region.names, inside) if region.names else 0
+        furniture = says == 2 or says and 2 * linked[i] > size[i] or region.tag == "form" or region.tag == "header" and not inside
+        if i in needed or not furniture:
+            found[i] = inside or region.tag in ("article", "main")
     return found
 
 
@@ -205,7 +251,7 @@ def main_text(html: str, model: str, constant: frozenset[int]) -> str:
     """Text of all regions of the page, in order, without furniture and template."""
     root = parse(html)
     template = {id(own) for own, text in _aligned(root, model) if text in constant} if constant else set()
-    kept = content(root)
+    kept = content(root, template)
 
     def text(region: Region) -> list[str]:
         out = []
@@ -226,7 +272,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     with fewer than three pages, with the model of the host's commonest layout.
     A text that nearly all pages have in the same place, beside differing texts, is template.  All
     else is content, in page order, unless its element, class, id or role marks it as page
-    furniture.  Articles only help to tell a page's own text from template where pages are copies
+    furniture and it does not hold the page's main part.  Articles only help to tell a page's own text from template where pages are copies
     of one another.  Pages without a host are aligned with one another.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
