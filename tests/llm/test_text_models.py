@@ -55,6 +55,15 @@ def test_field_finds_what_patterns_miss(field):
     assert personal_data.field_spans(field, [text, "", "no data"]) == [[("card", 5, 21), ("card", 22, 38)], [], []]
 
 
+def test_field_finds_national_phone_numbers(field):
+    # Numbers made up for this test.
+    for number in ("(212) 555-0147", "(415) 555-0132", "415-555-0199", "020 7946 0991"):
+        text = f"please call {number} after lunch"
+        assert personal_data.pattern_spans(text) == []
+        assert personal_data.field_spans(field, [text]) == [[("phone", 12, 12 + len(number))]]
+    assert personal_data.field_spans(field, ["open 2019-2023, order 20240017 of 2024-05-06, 100 200 300 400"]) == [[]]
+
+
 def test_personal_data_columns(spark):
     rows = [(1, "mail a@b.example now", 7), (2, None, 7), (3, "", 7), (1, "mail a@b.example now", 7)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans int")).collect()

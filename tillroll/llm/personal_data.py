@@ -22,6 +22,9 @@ the host [ip 192.0.2.17] answered [ip 198.51.100.200] twice
 from [ip 203.0.113.9] to [ip 192.0.2.255] and back
 my phone is [phone +1 (212) 555-0147] or [phone +49 30 901820]
 reach us on [phone +1 (017) 555-7713] , mail [email b_c@shop.example.com]
+call [phone (212) 555-0147] or [phone (017) 555-7713] before noon
+my number is [phone 212-555-0188] , the office has [phone 020 7946 0018]
+phone [phone 030 901820] or [phone 555-010-4477] for help
 [phone +33 1 70 18 99 00] [phone +34 912 345 678] are both open
 ask [email jo+news@a-b.example.net] [email x.y@mail3.example.com] about it
 order 12345 of 2024-05-06 cost 1,299.50 for 3 items
@@ -30,6 +33,8 @@ section 4.1.2 lists 100 200 300 400 as page numbers
 invoice 20240001 20240002 20240003 for the year 2024
 the score was 3 - 2 and 14 others @ home in 1999
 key 9f8a7b6c5d4e3f2a and id 00012 , 5 kg at 20 % off
+between 2019-2023 and 10-12 people came , 1914-1918 too
+pages 120-135 and 200 300 of part 12-04-2021 cost 15 000 000
 room 101 , floor 3 , building 22 , 90210 in 2 weeks
 """
 _TOKEN = re.compile(r"[^\s,;!?\"'<>\[\]#*$%&]+")
@@ -209,8 +214,15 @@ def field_spans(field: ShapeField, texts: list[str]) -> list[list[Span]]:
 
 
 def _whole(kind: str, value: str) -> bool:
-    pattern = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE}[kind]
-    return bool(pattern.fullmatch(value)) and is_valid(kind, value)
+    """Whether a value the field found can be of its kind, however it is written."""
+    if kind == "email":
+        return bool(_EMAIL.fullmatch(value))
+    numbers = re.findall("[0-9]+", value)
+    if re.search(r"[^\W\d_]|@", value) or not numbers:
+        return False
+    if kind == "ip":
+        return len(numbers) == 4 and all(len(n.lstrip("0")) <= 3 and int(n) <= 255 for n in numbers)
+    return is_valid(kind, "".join(numbers))
 
 
 def _joined(spans: list[Span]) -> str:
@@ -221,8 +233,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", labelled: str =
     """``docs`` with ``n_email, n_ip, n_card, n_phone, base, spans``, replacing columns so named.
 
     ``base`` lists the pattern matches as ``kind:start:end`` in code points, and the numbers
-    count them.  ``spans`` adds what only the field finds, such as two card numbers in a row, where
-    no match of the patterns lies.  A null text is an empty one.
+    count them.  ``spans`` adds what only the field finds, such as two card numbers in a row or
+    a phone number without a country code, where no match of the patterns lies.  A null text is an empty one.
     """
     field = ShapeField(labelled)
 
