@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    exact_copies, mixing, near_vectors, packing, page_text, personal_data, perspectives, repeats, simhash, toxicity,
+    exact_copies, fill_in_middle, mixing, near_vectors, packing, page_text, personal_data, perspectives, repeats, simhash, toxicity,
 )
+from tillroll.llm.url_rules import UrlRule, judge_urls
 from tillroll.sources.tables import read_table
 
+# Which sites a crawl keeps, by host and path.
+SITE_RULES = [
+    UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"),
+    UrlRule("block", "net/es/"), UrlRule("block", "net/fr/"),
+]
+# Words that tell of unwanted sites where no site rule decides.
+UNWANTED_SITES = [UrlRule("block", f"^{word}^") for word in ("spam", "pills", "casino", "porn", "viagra", "warez")]
+
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
@@ -72,3 +81,17 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = page_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages a crawl keeps, by their addresses alone."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, SITE_RULES + UNWANTED_SITES).drop("url")
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged around a middle to fill in, with proof that its text can be restored."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(n) for n, c in (("output_sha256", F.col("output")), ("restored_sha256", restored))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
