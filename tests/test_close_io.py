@@ -28,7 +28,7 @@ def test_close_resumes_after_a_stop(spark, small_dir, out_dir):
     out = C.run_close(spark, small_dir, out_dir)
     assert _mtimes(out.statements) == before  # finished stage not redone
     assert bag(C.read_report(spark, out.reconciliation).collect()) == first
-    exports = glob.glob(os.path.join(out.reconciliation, "report_exports", "export_name=*JE Reconciliation.csv"))
+    exports = glob.glob(os.path.join(out.reconciliation, "report_exports", "period=*", "??.??.?? - ??.??.?? - JE Reconciliation.csv"))
     assert len(exports) == read_table(spark, small_dir, "periods").count()
 
 
@@ -59,7 +59,7 @@ def test_period_exports_are_sorted_headed_csvs(spark, small_dir, out_dir):
     out = C.run_close(spark, small_dir, out_dir)
     report = C.read_report(spark, out.reconciliation)
     sizes = {r["period_id"]: r["count"] for r in report.groupBy("period_id").count().collect()}
-    exports = sorted(glob.glob(os.path.join(out.reconciliation, "report_exports", "export_name=*")))
+    exports = sorted(glob.glob(os.path.join(out.reconciliation, "report_exports", "period=*", "*.csv")))
     seen = 0
     for folder in exports:
         rows = []
@@ -73,8 +73,43 @@ def test_period_exports_are_sorted_headed_csvs(spark, small_dir, out_dir):
         # Warehouse order numbers ascend through the export; rows without one come last.
         assert ids == sorted(ids)
         assert all(r[1] == "" for r in rows[len(ids):])
-        assert len({r[0] for r in rows}) <= 1
+        assert {f"period={r[0]}" for r in rows} <= {os.path.basename(os.path.dirname(folder))}
         if rows:
             assert len(rows) == sizes[rows[0][0]]
         seen += len(rows)
     assert seen == report.count()
+
+
+def _copied(spark, small_dir, folder):
+    for table in ("order_exports", "statement_docs", "periods"):
+        read_table(spark, small_dir, table).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_a_changed_period_redoes_no_other_stage(spark, small_dir, out_dir):
+    _copied(spark, small_dir, f"{out_dir}/in")
+    out = C.run_close(spark, f"{out_dir}/in", f"{out_dir}/close")
+    jobs.reconcile_periods(spark, f"{out_dir}/in")
+    own = os.path.join(spark.conf.get("tillroll.output.dir"))
+    before = {**_mtimes(f"{out_dir}/close/warehouse"), **_mtimes(out.statements), **_mtimes(f"{own}/warehouse"), **_mtimes(f"{own}/statements")}
+    periods = read_table(spark, small_dir, "periods").where("period_id <> '2024-05'")
+    periods.write.mode("overwrite").parquet(f"{out_dir}/in/periods.parquet")
+    C.run_close(spark, f"{out_dir}/in", f"{out_dir}/close")
+    found = jobs.reconcile_periods(spark, f"{out_dir}/in")
+    after = {**_mtimes(f"{out_dir}/close/warehouse"), **_mtimes(out.statements), **_mtimes(f"{own}/warehouse"), **_mtimes(f"{own}/statements")}
+    assert after == before
+    assert bag(C.read_report(spark, out.reconciliation).collect()) == bag(found.collect())
+    assert found.where("period_id = '2024-05'").count() == 0
+
+
+def test_a_second_close_equals_a_fresh_one_after_statements_are_removed(spark, small_dir, out_dir):
+    _copied(spark, small_dir, f"{out_dir}/in")
+    first = C.run_close(spark, f"{out_dir}/in", f"{out_dir}/close")
+    weeks = spark.read.parquet(f"{first.statements}/ledger").select("statement_start").distinct().count()
+    docs = read_table(spark, small_dir, "statement_docs").where("source_file not like '%/25.03.%'")
+    docs.write.mode("overwrite").parquet(f"{out_dir}/in/statement_docs.parquet")
+    again = C.run_close(spark, f"{out_dir}/in", f"{out_dir}/close")
+    fresh = C.run_close(spark, f"{out_dir}/in", f"{out_dir}/fresh")
+    for table in ("ledger", "adjustment_audit"):
+        rows = [bag(spark.read.parquet(f"{run.statements}/{table}").collect()) for run in (again, fresh)]
+        assert rows[0] == rows[1]
+    assert spark.read.parquet(f"{again.statements}/ledger").select("statement_start").distinct().count() < weeks

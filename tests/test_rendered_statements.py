@@ -7,9 +7,11 @@ from collections import Counter
 from decimal import Decimal as D
 
 from tests import rendered
-from tillroll.operators import statements, validation
+from tillroll.operators import reconcile, statements, validation
+from tillroll.operators.warehouse import load_warehouse
 from tillroll.plans import jobs
 from tillroll.plans.ledger_store import merge_into_store, read_store
+from tillroll.schemas import COMBINED_WAREHOUSE_COLUMNS
 
 WEEK = dt.date(2024, 9, 23)
 FIRST, SECOND = "acct_1/24.09.23 - JE Statement.pdf", "acct_1/24.09.30 - JE Statement.pdf"
@@ -70,3 +72,22 @@ def test_changed_inputs_and_date_range(spark, out_dir):
         assert rows(jobs.parse_statements(spark, out_dir)) == rows(jobs.build_ledger_of(rendered.docs(spark, files)))
     for lo, hi, kept in (("2024-09-30", None, {SECOND}), (None, "2024-09-29", {FIRST}), ("2024-09-29", "2024-09-30", {FIRST, SECOND})):
         assert {r.source_file for r in jobs.parse_statements(spark, out_dir, lo, hi).collect()} == kept
+
+
+def test_name_week_and_printed_period_must_both_be_in_range(spark):
+    early = dt.date(2024, 9, 2)
+    # The last file is named for a week three weeks after the one it prints.
+    files = {FIRST: rendered.statement(WEEK, [(1, "5.00")], []), SECOND: rendered.statement(early, [(2, "6.00")], [])}
+    docs = rendered.docs(spark, files)
+    assert {r.source_file for r in jobs.build_ledger_of(docs, "2024-09-30", None).collect()} == set()
+    assert {r.source_file for r in jobs.build_ledger_of(docs, "2024-09-01", "2024-09-29").collect()} == {FIRST}
+    ledger = jobs.build_ledger_of(docs)
+    periods = spark.createDataFrame([("p", early, WEEK, early, WEEK, WEEK + dt.timedelta(days=6))], "period_id string, acc_start date, acc_end date, stmt_start date, stmt_end date, stmt_auto_end date")
+    orders = [(str(100 + i), str(i), "1", "2024-09-03", "5.00") for i in (1, 2, 3)]
+    named = dict(zip(("gp_order_id", "mp_order_id", "order_completed", "created_at_day", "total_payment_with_tips_inc_vat"), range(5)))
+    rows = [[order[named[c]] if c in named else None for c in COMBINED_WAREHOUSE_COLUMNS] for order in orders]
+    warehouse = load_warehouse(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in COMBINED_WAREHOUSE_COLUMNS)))
+    report = reconcile.reconcile_periods(ledger, warehouse, periods).where("transaction_type = 'Order'")
+    assert {(r.mp_order_id, r.order_category) for r in report.collect()} == {(1, "Matched"), (2, "Missing in Statement"), (3, "Missing in Statement")}
+    # On its own, the list of missing orders counts every statement of the period's weeks.
+    assert [r.mp_order_id for r in reconcile.missing_in_statement(ledger, warehouse, periods).collect()] == [3]

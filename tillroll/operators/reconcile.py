@@ -17,13 +17,15 @@ Plan, per period table (many periods in one job):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import round_money
 from tillroll.operators.joins import bounded_join_on_day, split_null_keys
 from tillroll.operators.periods import with_accrual_range
-from tillroll.operators.statements import PARSE_STATEMENTS_SQL, statement_files_sql
+from tillroll.operators.statements import PARSE_STATEMENTS_SQL, statement_files_sql, with_name_week
 from tillroll.operators.warehouse import LOAD_WAREHOUSE_SQL
 from tillroll.schemas import (
     ACCRUAL,
@@ -65,19 +67,25 @@ def _null_columns(columns: list[str], types: dict[str, str]) -> list[Column]:
     return [F.lit(None).cast(types[c]).alias(c) for c in columns]
 
 
+def _ledger_columns(ledger: DataFrame) -> list[str]:
+    """The ledger's columns; the time its statement arrived is carried where it is given."""
+    return LEDGER_COLUMNS + [c for c in ("received_at",) if c in ledger.columns]
+
+
 def _match(ledger_rows: DataFrame, warehouse: DataFrame, wh_columns: list[str]) -> DataFrame:
     """Ledger rows × warehouse rows sharing the order id, plus unmatched ledger rows
     (warehouse columns null).  Output: ledger columns, ``wh_columns``, ``in_warehouse``."""
+    columns = _ledger_columns(ledger_rows)
     keyed, unkeyed = split_null_keys(ledger_rows, "je_order_id")
     wh = warehouse.select(*wh_columns).where(F.col("mp_order_id").isNotNull())
     matched = keyed.join(wh, keyed["je_order_id"] == wh["mp_order_id"], "inner").select(
-        *LEDGER_COLUMNS, *wh_columns, F.lit(True).alias("in_warehouse")
+        *columns, *wh_columns, F.lit(True).alias("in_warehouse")
     )
     known_ids = wh.select(F.col("mp_order_id").alias("__id")).distinct()
     unmatched = (
         keyed.join(known_ids, keyed["je_order_id"] == known_ids["__id"], "left_anti")
         .unionByName(unkeyed)
-        .select(*LEDGER_COLUMNS, *_null_columns(wh_columns, WAREHOUSE_TYPES), F.lit(False).alias("in_warehouse"))
+        .select(*columns, *_null_columns(wh_columns, WAREHOUSE_TYPES), F.lit(False).alias("in_warehouse"))
     )
     return matched.unionByName(unmatched)
 
@@ -109,8 +117,9 @@ def categorize_ledger(ledger: DataFrame, warehouse: DataFrame) -> DataFrame:
     joinable = ledger.where(F.col("transaction_type").isin(ORDER, REFUND))
     joined = _match(joinable, warehouse, WAREHOUSE_COLUMNS)
     is_refund = F.col("transaction_type") == REFUND
+    columns = _ledger_columns(ledger)
     joined = joined.select(
-        *LEDGER_COLUMNS,
+        *columns,
         *WAREHOUSE_IDENTITY,
         *WAREHOUSE_DATES,
         *[
@@ -121,7 +130,7 @@ def categorize_ledger(ledger: DataFrame, warehouse: DataFrame) -> DataFrame:
         "in_warehouse",
     )
     fees = ledger.where(F.col("transaction_type").isin(COMMISSION, MARKETING)).select(
-        *LEDGER_COLUMNS,
+        *columns,
         *_null_columns(WAREHOUSE_COLUMNS, WAREHOUSE_TYPES),
         F.col("transaction_type").alias("order_category"),
         F.lit(False).alias("in_warehouse"),
@@ -147,12 +156,26 @@ def period_ledger(ledger: DataFrame, periods: DataFrame) -> DataFrame:
     return bounded_join_on_day(ledger, "statement_start", periods, "stmt_start", "stmt_end", ["period_id"])
 
 
-def _ledger_ids(ledger: DataFrame, periods: DataFrame) -> DataFrame:
-    """Distinct ``(period_id, id)`` of order and refund rows in each period's weeks."""
-    ids = ledger.where(
-        F.col("transaction_type").isin(ORDER, REFUND) & F.col("je_order_id").isNotNull()
-    ).select("je_order_id", "statement_start")
-    return period_ledger(ids, periods).select("period_id", F.col("je_order_id").alias("__id")).distinct()
+def reported_ledger(ledger: DataFrame, periods: DataFrame) -> DataFrame:
+    """``period_ledger`` as a reconciliation report reads it.
+
+    A statement whose file name gives a week outside the period's range is left out, whatever
+    its printed period.  Where ``periods`` have ``known_until``, so is a statement that was received
+    (``received_at``) at that time or later.
+    """
+    limits = periods.withColumns({"__lo": F.col("stmt_start"), "__hi": F.col("stmt_end")})
+    keep = ["period_id", "__lo", "__hi"] + [c for c in ("known_until",) if c in periods.columns]
+    rows = bounded_join_on_day(ledger, "statement_start", limits, "stmt_start", "stmt_end", keep)
+    rows = with_name_week(rows, "source_file").where("week_start <= __hi and week_end >= __lo")
+    if "known_until" in keep:
+        rows = rows.where(F.col("received_at") < F.col("known_until"))
+    return rows.drop("week_start", "week_end", "received_at", *keep[1:])
+
+
+def _ledger_ids(rows: DataFrame) -> DataFrame:
+    """Distinct ``(period_id, id)`` of order and refund rows paired with periods."""
+    named = rows.where(F.col("transaction_type").isin(ORDER, REFUND) & F.col("je_order_id").isNotNull())
+    return named.select("period_id", F.col("je_order_id").alias("__id")).distinct()
 
 
 def _as_report_rows(rows: DataFrame, category: str) -> DataFrame:
@@ -198,10 +221,13 @@ def _window_and_accrual_rows(warehouse: DataFrame, periods: DataFrame) -> tuple[
     return rows.where(F.col("tag") == "window").drop("tag"), rows.where(F.col("tag") == "accrual").drop("tag")
 
 
-def missing_and_accrual(ledger: DataFrame, warehouse: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(missing_in_statement, accrual_orders)`` rows for every period."""
+def missing_and_accrual(
+    ledger: DataFrame, warehouse: DataFrame, periods: DataFrame, pair: Callable = period_ledger
+) -> tuple[DataFrame, DataFrame]:
+    """``(missing_in_statement, accrual_orders)`` rows for every period, against the ledger rows
+    that ``pair`` gives the period."""
     window_rows, accrual_rows = _window_and_accrual_rows(warehouse, periods)
-    ledger_ids = _ledger_ids(ledger, periods).withColumnRenamed("period_id", "__pid")
+    ledger_ids = _ledger_ids(pair(ledger, periods)).withColumnRenamed("period_id", "__pid")
     missing = _anti_by_period(window_rows, ledger_ids)
     # An accrued order is in neither the period's ledger nor its missing list; since the
     # missing ids are the window ids not in the ledger, that is: in neither the ledger
@@ -248,8 +274,8 @@ def reconcile_rows(ledger: DataFrame, warehouse: DataFrame, periods: DataFrame)
     """Wide reconciled rows of every period (before the report projection): categorised
     ledger rows of the period's weeks, then missing, then accrued orders, with
     ``mp_order_id`` back-filled from ``je_order_id`` and amounts compared."""
-    categorised = period_ledger(categorize_ledger(ledger, warehouse), periods).drop("in_warehouse")
-    missing, accrued = missing_and_accrual(ledger, warehouse, periods)
+    categorised = reported_ledger(categorize_ledger(ledger, warehouse), periods).drop("in_warehouse")
+    missing, accrued = missing_and_accrual(ledger, warehouse, periods, reported_ledger)
     rows = categorised.unionByName(missing).unionByName(accrued)
     rows = rows.withColumn("mp_order_id", F.coalesce("mp_order_id", "je_order_id"))
     return amount_variance(rows)
@@ -334,6 +360,18 @@ def _report_rows_sql(source: str, category: str) -> str:
 
 
 # Per-period ledger ids, window rows, missing rows and accrued rows (following ``ledger`` and ``wh``).
+# ``in_period`` pairs a ledger row with a period.
+_IN_WEEKS = "{row}.statement_start BETWEEN p.stmt_start AND p.stmt_end"
+# A report leaves out statements whose file name gives a week outside the range.
+_AS_REPORTED = _IN_WEEKS + """ AND {row}.source_file IN (
+    SELECT path FROM named WHERE named.week_start <= p.stmt_end AND named.week_end >= p.stmt_start)"""
+_NAMED_SQL = f"""named AS ({statement_files_sql("(SELECT source_file AS path FROM statement_docs)")})"""
+
+
+def _period_ctes(in_period: str = _IN_WEEKS) -> str:
+    return _PERIOD_CTES.replace("{in_period}", in_period.format(row="l"))
+
+
 _PERIOD_CTES = """
 p AS (
   SELECT *, CASE WHEN stmt_auto_end < acc_end THEN stmt_auto_end + 1 END AS accrual_start,
@@ -342,7 +380,7 @@ p AS (
 ),
 ids AS (
   SELECT DISTINCT p.period_id, l.je_order_id AS id
-  FROM ledger l JOIN p ON l.statement_start BETWEEN p.stmt_start AND p.stmt_end
+  FROM ledger l JOIN p ON {in_period}
   WHERE l.transaction_type IN ('Order', 'Refund') AND l.je_order_id IS NOT NULL
 ),
 win AS (
@@ -364,19 +402,19 @@ accrued AS (
 )
 """
 
-MISSING_IN_STATEMENT_SQL = f"WITH {_INPUTS_SQL}, {_PERIOD_CTES} {_report_rows_sql('missing', MISSING_IN_STATEMENT)}"
+MISSING_IN_STATEMENT_SQL = f"WITH {_INPUTS_SQL}, {_period_ctes()} {_report_rows_sql('missing', MISSING_IN_STATEMENT)}"
 
-ACCRUAL_ORDERS_SQL = f"WITH {_INPUTS_SQL}, {_PERIOD_CTES} {_report_rows_sql('accrued', ACCRUAL)}"
+ACCRUAL_ORDERS_SQL = f"WITH {_INPUTS_SQL}, {_period_ctes()} {_report_rows_sql('accrued', ACCRUAL)}"
 
 
 def _reconciled_sql(ledger_sql: str) -> str:
     """Wide reconciled rows of every period, labelled, for a given ledger."""
     return f"""
-WITH ledger AS ({ledger_sql}), wh AS ({LOAD_WAREHOUSE_SQL}), {_PERIOD_CTES},
+WITH ledger AS ({ledger_sql}), wh AS ({LOAD_WAREHOUSE_SQL}), {_NAMED_SQL}, {_period_ctes(_AS_REPORTED)},
 cat AS ({_CATEGORIZE_BODY}),
 rows AS (
   SELECT p.period_id, {_sql_cols("c", WAREHOUSE_COLUMNS)}, {_sql_cols("c", LEDGER_COLUMNS)}, c.order_category
-  FROM cat c JOIN p ON c.statement_start BETWEEN p.stmt_start AND p.stmt_end
+  FROM cat c JOIN p ON {_AS_REPORTED.format(row='c')}
   UNION ALL
   {_report_rows_sql('missing', MISSING_IN_STATEMENT)}
   UNION ALL

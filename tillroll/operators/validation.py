@@ -40,6 +40,11 @@ def validate_order_totals(parsed: DataFrame) -> DataFrame:
     )
 
 
+def sales_and_commission(parsed: DataFrame) -> DataFrame:
+    """Parsed sales and the commission charged, per statement."""
+    return with_period(parsed).select("source_file", _parsed_sales().alias("sales"), "commission")
+
+
 def validate_refunds(parsed: DataFrame) -> DataFrame:
     """Outside-VAT-scope money tied to no order number."""
     outside = _sum_amounts(F.col("lines"), "amount", lambda x: x["outside_scope"])

@@ -15,17 +15,17 @@ storage also cuts the lineage between stages.
 
 from __future__ import annotations
 
-import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import __version__
 from tillroll.operators.joins import bounded_join_on_day, broadcast_if_small
 from tillroll.operators.partitioning import spread
-from tillroll.operators.reconcile import completed_orders, period_ledger, reconcile_periods
+from tillroll.operators.reconcile import completed_orders, missing_and_accrual, period_ledger, reconcile_periods
 from tillroll.operators.statements import (
     adjustment_lines,
     build_ledger,
@@ -48,15 +48,8 @@ from tillroll.sinks.files import (
 from tillroll.sources.tables import read_table, table_path
 
 
-def _library_version() -> str:
-    root = Path(__file__).resolve().parent.parent
-    digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()
-
-
-LIBRARY_VERSION = _library_version()
+# Part of every stage's fingerprint: results of another version are not reused.
+LIBRARY_VERSION = __version__
 
 
 # ------------------------------------------------------------------------------ stage 1
@@ -91,11 +84,13 @@ def sort_warehouse(combined: DataFrame) -> DataFrame:
     return combined.orderBy(F.col("gp_order_id").desc_nulls_last(), _tie_breaker(combined))
 
 
-def export_warehouse_csv(combined: DataFrame, out_dir: str, fmt: StatementFormat = DEFAULT_FORMAT) -> str:
-    """The combined table as one sorted, headed CSV export."""
-    path = os.path.join(out_dir, fmt.warehouse_export_name)
-    export_csv(sort_warehouse(combined), path)
-    return path
+def export_warehouse_csv(combined: DataFrame, out_dir: str, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Write the combined table as one sorted, headed CSV export and return the sorted rows.
+
+    The rows are checkpointed once sorted, so the export and later readers share one sort."""
+    rows = sort_warehouse(combined).checkpoint()
+    export_csv(rows, os.path.join(out_dir, fmt.warehouse_export_name))
+    return rows
 
 
 # ------------------------------------------------------------------------------ stage 2
@@ -132,12 +127,14 @@ def parse_statements_job(
     lo: str | None = None,
     hi: str | None = None,
     fmt: StatementFormat = DEFAULT_FORMAT,
+    keep_other_weeks: bool = True,
 ) -> dict:
     """Parse statements once and write every table derived from them.
 
     Statements whose file-name week misses the range are dropped before any text is
-    parsed.  The ledger is written partitioned by statement week with dynamic partition
-    overwrite, so only the weeks of this run are replaced.
+    parsed.  The ledger and the audit are written partitioned by statement week.  With
+    ``keep_other_weeks``, weeks already stored there stay unless this run has rows for them;
+    without, the tables hold this run alone.
     """
     parsed_path = os.path.join(out_dir, "parsed_statements")
     selected = docs
@@ -153,11 +150,9 @@ def parse_statements_job(
     parsed = spark.read.parquet(parsed_path)
     kept = kept_statements(parsed, lo, hi)
 
-    ledger = build_ledger(kept, fmt)
-    overwrite_partitions(ledger, os.path.join(out_dir, "ledger"), ["statement_start"])
-    overwrite_partitions(
-        adjustment_lines(kept), os.path.join(out_dir, "adjustment_audit"), ["statement_start"]
-    )
+    write_weeks = overwrite_partitions if keep_other_weeks else write_table
+    write_weeks(build_ledger(kept, fmt), os.path.join(out_dir, "ledger"), ["statement_start"])
+    write_weeks(adjustment_lines(kept), os.path.join(out_dir, "adjustment_audit"), ["statement_start"])
     validation = validate_statements(kept, fmt).observe(kept_seen, F.count(F.lit(1)).alias("n"))
     write_table(validation, os.path.join(out_dir, "statement_validation"))
     write_table(quarantine_statements(parsed), os.path.join(out_dir, "quarantine"))
@@ -187,34 +182,34 @@ def ledger_export_name(ledger: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT)
     return f"{first} - {last} - {fmt.ledger_export_suffix}"
 
 
-def export_ledger_csv(ledger: DataFrame, out_dir: str, fmt: StatementFormat = DEFAULT_FORMAT) -> str:
-    path = os.path.join(out_dir, ledger_export_name(ledger, fmt))
-    export_csv(sort_ledger(ledger), path)
-    return path
+def export_ledger_csv(ledger: DataFrame, out_dir: str, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+    """Write the sorted ledger export under its derived name and return the sorted rows."""
+    rows = sort_ledger(ledger).checkpoint()
+    export_csv(rows, os.path.join(out_dir, ledger_export_name(ledger, fmt)))
+    return rows
 
 
 # ------------------------------------------------------------------------------ stage 3
 
 
 def report_export_name(fmt: StatementFormat = DEFAULT_FORMAT):
-    """Column: ``<stmt_start> - <stmt_end> - <report suffix>`` of each period."""
+    """Column: ``<stmt_start> - <stmt_end> - <report suffix>`` of each period, dates as ``yy.MM.dd``."""
     return F.concat_ws(
         " - ",
-        F.date_format("stmt_start", "yyyy-MM-dd"),
-        F.date_format("stmt_end", "yyyy-MM-dd"),
+        F.date_format("stmt_start", "yy.MM.dd"),
+        F.date_format("stmt_end", "yy.MM.dd"),
         F.lit(fmt.report_export_suffix),
     )
 
 
-def sort_report(report: DataFrame, export_col: str | None = None) -> DataFrame:
+def sort_report(report: DataFrame, *leading: str) -> DataFrame:
     """By period, then warehouse order number ascending with nulls last; remaining ties
     broken by marketplace id, type and a row hash so exports are repeatable.
 
-    With ``export_col`` (one export per value, written with ``partitionBy``), that column
-    leads the order: the partitioned writer then finds its rows already grouped and adds
-    no sort of its own, which could reorder rows inside an export when it spills.
+    Columns in ``leading`` come first in the order.  A writer that partitions by them then finds
+    its rows already grouped and adds no sort of its own, which could reorder rows inside an
+    export when it spills.
     """
-    leading = [F.col(export_col).asc()] if export_col else []
     return report.orderBy(
         *leading,
         F.col("period_id").asc(),
@@ -251,13 +246,15 @@ def run_counts(
         .groupBy("period_id")
         .agg(F.count(F.lit(1)).alias("ledger_rows"))
     )
-    report_rows = report.groupBy("period_id").agg(
+    report_rows = report.groupBy("period_id").agg(F.count(F.lit(1)).alias("report_rows"))
+    # Counted against every ledger row of the weeks; the report leaves some statements out.
+    missing, accrued = missing_and_accrual(ledger, warehouse, periods)
+    open_orders = missing.unionByName(accrued).groupBy("period_id").agg(
         F.count_if(F.col("order_category") == MISSING_IN_STATEMENT).alias("missing"),
         F.count_if(F.col("order_category") == ACCRUAL).alias("accrued"),
-        F.count(F.lit(1)).alias("report_rows"),
     )
     out = periods.select("period_id")
-    for part in (ledger_rows, window, report_rows):
+    for part in (ledger_rows, window, open_orders, report_rows):
         out = out.join(part, "period_id", "left")
     # Whole-warehouse counts are one-row aggregates: scalar subqueries, evaluated once.
     return out.select(
@@ -272,6 +269,20 @@ def run_counts(
     )
 
 
+def write_report(spark: SparkSession, ledger: DataFrame, warehouse: DataFrame, periods: DataFrame, out_dir: str) -> None:
+    """Write the report of every period, partitioned by period.
+
+    ``warehouse`` is the typed warehouse (``load_warehouse`` output)."""
+    write_table(reconcile_periods(ledger, warehouse, periods), os.path.join(out_dir, "report"), ["period_id"])
+
+
+def export_reports(report: DataFrame, periods: DataFrame, path: str, fmt: StatementFormat = DEFAULT_FORMAT) -> None:
+    """One sorted, headed CSV per period: ``<path>/period=<period_id>/<start> - <end> - <suffix>``."""
+    names = periods.select("period_id", F.col("period_id").alias("period"), report_export_name(fmt).alias("export_name"))
+    named = report.join(broadcast_if_small(names), "period_id")
+    export_csv_by(sort_report(named, "period", "export_name"), path, "period", "export_name")
+
+
 def reconcile_periods_job(
     spark: SparkSession,
     ledger: DataFrame,
@@ -280,20 +291,10 @@ def reconcile_periods_job(
     out_dir: str,
     fmt: StatementFormat = DEFAULT_FORMAT,
 ) -> None:
-    """Write the report of every period, one sorted CSV export per period, run counts.
-
-    ``warehouse`` is the typed warehouse (``load_warehouse`` output)."""
-    report_path = os.path.join(out_dir, "report")
-    write_table(reconcile_periods(ledger, warehouse, periods), report_path, ["period_id"])
-    report = spark.read.parquet(report_path)
-    names = periods.select("period_id", report_export_name(fmt).alias("export_name"))
-    export_csv_by(
-        sort_report(report.join(broadcast_if_small(names), "period_id"), "export_name").select(
-            "export_name", "period_id", *REPORT_COLUMNS
-        ),
-        os.path.join(out_dir, "report_exports"),
-        "export_name",
-    )
+    """Write the report, one sorted CSV export per period and the run counts."""
+    write_report(spark, ledger, warehouse, periods, out_dir)
+    report = read_report(spark, out_dir)
+    export_reports(report, periods, os.path.join(out_dir, "report_exports"), fmt)
     write_table(run_counts(report, ledger, warehouse, periods), os.path.join(out_dir, "run_counts"))
 
 
@@ -328,6 +329,16 @@ class CloseOutputs:
         return os.path.join(self.root, "reconciliation")
 
 
+def run_stage(spark: SparkSession, path: str, digest: str, run: Callable[[], dict | None]) -> None:
+    """Run a stage unless ``path`` holds its finished result for inputs with this fingerprint.
+
+    The old marker is voided first, so a stopped run is never taken for a finished one."""
+    if stage_done(spark, path, digest):
+        return
+    write_stage_marker(spark, path, "unfinished")
+    write_stage_marker(spark, path, digest, run())
+
+
 def run_close(
     spark: SparkSession,
     data_dir: str,
@@ -338,36 +349,33 @@ def run_close(
     """Run (or resume) the close over the tables of ``data_dir``.
 
     The ledger covers the union of all periods' statement ranges (all statements when
-    periods are open-ended).  Finished stages with matching inputs are skipped.
+    periods are open-ended).  Finished stages whose own inputs are unchanged are skipped.
     """
     out = CloseOutputs(out_root)
 
-    def inputs(*names: str) -> list[str]:
-        return [table_path(data_dir, n) for n in names]
+    def digest(*names: str, extra: str = "") -> str:
+        return fingerprint(spark, [table_path(data_dir, n) for n in names], LIBRARY_VERSION + extra)
+
+    def combine() -> dict:
+        return combine_warehouse_job(spark, read_table(spark, data_dir, "order_exports"), os.path.dirname(out.combined))
 
-    wh_digest = fingerprint(spark, inputs("order_exports"), LIBRARY_VERSION)
-    if "warehouse" in stages and not stage_done(spark, out.combined, wh_digest):
-        counts = combine_warehouse_job(spark, read_table(spark, data_dir, "order_exports"), os.path.dirname(out.combined))
-        write_stage_marker(spark, out.combined, wh_digest, counts)
+    if "warehouse" in stages:
+        run_stage(spark, os.path.dirname(out.combined), digest("order_exports"), combine)
 
     periods = read_table(spark, data_dir, "periods")
-    st_digest = fingerprint(spark, inputs("statement_docs", "periods"), LIBRARY_VERSION)
-    if "statements" in stages and not stage_done(spark, out.statements, st_digest):
-        lo, hi = periods.agg(F.min("stmt_start"), F.max("stmt_auto_end")).first()
-        lo_s = lo.isoformat() if lo else None
-        hi_s = hi.isoformat() if hi else None
-        counts = parse_statements_job(spark, read_table(spark, data_dir, "statement_docs"), out.statements, lo_s, hi_s, fmt)
-        write_stage_marker(spark, out.statements, st_digest, counts)
-
-    rc_digest = fingerprint(spark, inputs("order_exports", "statement_docs", "periods"), LIBRARY_VERSION)
-    if "reconciliation" in stages and not stage_done(spark, out.reconciliation, rc_digest):
-        reconcile_periods_job(
-            spark,
-            read_ledger(spark, out.statements),
-            spark.read.parquet(out.warehouse),
-            periods,
-            out.reconciliation,
-            fmt,
-        )
-        write_stage_marker(spark, out.reconciliation, rc_digest)
+    lo, hi = (d and d.isoformat() for d in periods.agg(F.min("stmt_start"), F.max("stmt_auto_end")).first())
+
+    def parse() -> dict:
+        docs = read_table(spark, data_dir, "statement_docs")
+        return parse_statements_job(spark, docs, out.statements, lo, hi, fmt, keep_other_weeks=False)
+
+    if "statements" in stages:
+        run_stage(spark, out.statements, digest("statement_docs", extra=f"{lo} {hi}"), parse)
+
+    def reconcile() -> None:
+        ledger, warehouse = read_ledger(spark, out.statements), spark.read.parquet(out.warehouse)
+        reconcile_periods_job(spark, ledger, warehouse, periods, out.reconciliation, fmt)
+
+    if "reconciliation" in stages:
+        run_stage(spark, out.reconciliation, digest("order_exports", "statement_docs", "periods"), reconcile)
     return out

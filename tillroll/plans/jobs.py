@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,9 @@ from tillroll.operators import warehouse as W
 from tillroll.operators.partitioning import spread
 from tillroll.plans import close as C
 from tillroll.schemas import (
-    ACCRUAL,
     COMBINED_WAREHOUSE_COLUMNS,
     LEDGER_COLUMNS,
     MATCHED,
-    MISSING_IN_STATEMENT,
     MONEY_SQL,
     NOT_MATCHED,
     ORDER,
@@ -36,7 +35,7 @@ from tillroll.schemas import (
     WAREHOUSE_COLUMNS,
 )
 from tillroll.session import work_dir
-from tillroll.sinks.files import export_csv, fingerprint, stage_done, write_stage_marker, write_table
+from tillroll.sinks.files import export_csv, fingerprint, write_table
 from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.warehouse_csv import export_rows, parse_exports, skipped_exports
 
@@ -65,68 +64,72 @@ def _money_sum(col: str) -> F.Column:
 # -------------------------------------------------------------------- stored stages
 
 
-def _run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The job's folder for the inputs as they are now.  Changed inputs get a folder of their
-    own, so nothing a run over other inputs wrote, whole or in part, is taken for theirs."""
-    inputs = [table_path(data_dir, n) for n in ("order_exports", "statement_docs", "periods")]
-    return os.path.join(work_dir(spark, job, data_dir), fingerprint(spark, inputs, C.LIBRARY_VERSION)[:16])
+_CLOSE_INPUTS = ("order_exports", "statement_docs", "periods")
 
 
-def _outputs(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
-    return C.CloseOutputs(_run_dir(spark, "close_all", data_dir))
+def _stage(spark: SparkSession, data_dir: str, name: str, inputs: tuple[str, ...], run: Callable[[str], dict | None]) -> str:
+    """Folder of a stage's result for its own inputs as they are now, run or resumed.
 
+    Changed inputs get a folder of their own, so results read earlier stay readable and a
+    change in one table redoes only the stages that read it."""
+    digest = fingerprint(spark, [table_path(data_dir, n) for n in inputs], C.LIBRARY_VERSION)
+    path = os.path.join(work_dir(spark, name, data_dir), digest[:16])
+    C.run_stage(spark, path, digest, lambda: run(path))
+    return path
 
-def _warehouse_stage(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
-    """The combined and typed warehouse over every export, run or resumed."""
-    out = _outputs(spark, data_dir)
-    digest = fingerprint(spark, [table_path(data_dir, "order_exports")], C.LIBRARY_VERSION)
-    if not stage_done(spark, out.combined, digest):
-        counts = C.combine_warehouse_job(spark, _t(spark, data_dir, "order_exports"), os.path.dirname(out.combined))
-        write_stage_marker(spark, out.combined, digest, counts)
-    return out
+
+def _warehouse_stage(spark: SparkSession, data_dir: str) -> str:
+    """The combined and typed warehouse over every export."""
+    return _stage(
+        spark, data_dir, "warehouse", ("order_exports",),
+        lambda path: C.combine_warehouse_job(spark, _t(spark, data_dir, "order_exports"), path),
+    )
 
 
-def _statement_stage(spark: SparkSession, data_dir: str) -> C.CloseOutputs:
-    """The ledger and statement checks over every statement (no date range), run or resumed."""
-    out = _outputs(spark, data_dir)
-    digest = fingerprint(spark, [table_path(data_dir, "statement_docs")], C.LIBRARY_VERSION)
-    if not stage_done(spark, out.statements, digest):
-        counts = C.parse_statements_job(spark, _t(spark, data_dir, "statement_docs"), out.statements)
-        write_stage_marker(spark, out.statements, digest, counts)
-    return out
+def _statement_stage(spark: SparkSession, data_dir: str) -> str:
+    """The ledger and statement checks over every statement (no date range)."""
+    return _stage(
+        spark, data_dir, "statements", ("statement_docs",),
+        lambda path: C.parse_statements_job(spark, _t(spark, data_dir, "statement_docs"), path),
+    )
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_warehouse_stage(spark, data_dir).combined)
+    return spark.read.parquet(os.path.join(_warehouse_stage(spark, data_dir), "combined_warehouse"))
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_warehouse_stage(spark, data_dir).warehouse)
+    return spark.read.parquet(os.path.join(_warehouse_stage(spark, data_dir), "warehouse"))
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.read_ledger(spark, _statement_stage(spark, data_dir).statements)
+    return C.read_ledger(spark, _statement_stage(spark, data_dir))
 
 
-def _reconciled(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the reconciliation stage over every statement, run or resumed."""
-    _warehouse_stage(spark, data_dir)
-    out = _statement_stage(spark, data_dir)
-    digest = fingerprint(
-        spark,
-        [table_path(data_dir, n) for n in ("order_exports", "statement_docs", "periods")],
-        C.LIBRARY_VERSION,
-    )
-    if not stage_done(spark, out.reconciliation, digest):
-        C.reconcile_periods_job(
-            spark, _ledger(spark, data_dir), _warehouse(spark, data_dir), _t(spark, data_dir, "periods"), out.reconciliation
-        )
-        write_stage_marker(spark, out.reconciliation, digest)
-    return out.reconciliation
+def _stored_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every parsed statement, as stored by the statement stage."""
+    return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir), "parsed_statements"))
 
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.read_report(spark, _reconciled(spark, data_dir))
+    """The reconciliation report over every statement."""
+    path = _stage(
+        spark, data_dir, "report", _CLOSE_INPUTS,
+        lambda path: C.write_report(
+            spark, _ledger(spark, data_dir), _warehouse(spark, data_dir), _t(spark, data_dir, "periods"), path
+        ),
+    )
+    return C.read_report(spark, path)
+
+
+def _exported_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report, once its CSV exports are written too."""
+    report = _report(spark, data_dir)
+    _stage(
+        spark, data_dir, "report_exports", _CLOSE_INPUTS,
+        lambda path: C.export_reports(report, _t(spark, data_dir, "periods"), os.path.join(path, "exports")),
+    )
+    return report
 
 
 # ------------------------------------------------------------------------- warehouse
@@ -166,9 +169,8 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table sorted for export; the sorted CSV is written too."""
-    combined = _combined(spark, data_dir)
-    C.export_warehouse_csv(combined, work_dir(spark, "warehouse_export", data_dir))
-    return C.sort_warehouse(combined).select("gp_order_id", "mp_order_id", "export_file")
+    rows = C.export_warehouse_csv(_combined(spark, data_dir), work_dir(spark, "warehouse_export", data_dir))
+    return rows.select("gp_order_id", "mp_order_id", "export_file")
 
 
 def duplicate_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,34 +257,28 @@ def validate_payout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-statement checks (the close writes the same table beside the ledger)."""
-    return spark.read.parquet(
-        os.path.join(_statement_stage(spark, data_dir).statements, "statement_validation")
-    )
+    return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir), "statement_validation"))
 
 
 def quarantine_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir).statements, "quarantine"))
+    return spark.read.parquet(os.path.join(_statement_stage(spark, data_dir), "quarantine"))
 
 
 def parse_statements(spark: SparkSession, data_dir: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
     """The ledger of every statement, as written by the statement stage, or of those whose
-    file-name week overlaps the days ``lo`` to ``hi``."""
+    file-name week and printed period both overlap the days ``lo`` to ``hi``."""
     if lo is None and hi is None:
         return _ledger(spark, data_dir)
-    named = S.with_name_week(_t(spark, data_dir, "statement_docs"), "source_file")
-    return build_ledger_of(C.select_for_range(named, lo, hi).drop("week_start", "week_end"))
+    return build_ledger_of(_t(spark, data_dir, "statement_docs"), lo, hi)
 
 
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = spark.read.parquet(os.path.join(_statement_stage(spark, data_dir).statements, "parsed_statements"))
-    return V.ledger_summary(parsed, _ledger(spark, data_dir))
+    return V.ledger_summary(_stored_statements(spark, data_dir), _ledger(spark, data_dir))
 
 
 def sort_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger in export order; the export is written under its derived name."""
-    ledger = _ledger(spark, data_dir)
-    C.export_ledger_csv(ledger, work_dir(spark, "ledger_export", data_dir))
-    return C.sort_ledger(ledger)
+    return C.export_ledger_csv(_ledger(spark, data_dir), work_dir(spark, "ledger_export", data_dir))
 
 
 def load_ledger(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PERIOD) -> DataFrame:
@@ -342,15 +338,10 @@ def refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_rate_by_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = V.validate_order_totals(_parsed(spark, data_dir)).join(
-        S.commission_totals(_parsed(spark, data_dir)), "source_file"
-    )
-    return totals.select(
-        "source_file",
-        F.col("parsed_sales").alias("sales"),
-        "commission",
-        F.when(F.col("parsed_sales") != 0, F.col("commission").cast("double") / F.col("parsed_sales").cast("double")).alias("rate"),
-    )
+    """Commission charged as a share of parsed sales; null without sales."""
+    totals = V.sales_and_commission(_parsed(spark, data_dir))
+    rate = F.when(F.col("sales") != 0, F.col("commission").cast("double") / F.col("sales").cast("double"))
+    return totals.withColumn("rate", rate)
 
 
 # ---------------------------------------------------------------------------- periods
@@ -420,8 +411,9 @@ def accrual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of every period, as written (partitioned by period) by the close."""
-    return _report(spark, data_dir)
+    """The report of every period, written partitioned by period, with its exports and run counts."""
+    run_counts(spark, data_dir)
+    return _exported_report(spark, data_dir)
 
 
 def amount_variance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,35 +422,39 @@ def amount_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report in export order (the close writes one sorted CSV per period)."""
-    return C.sort_report(_report(spark, data_dir))
+    return C.sort_report(_exported_report(spark, data_dir))
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(_reconciled(spark, data_dir), "run_counts"))
+    """Audit counts of each period's reconciliation, stored beside its report."""
+    report = _report(spark, data_dir)
+
+    def count(path: str) -> None:
+        counts = C.run_counts(report, _ledger(spark, data_dir), _warehouse(spark, data_dir), _t(spark, data_dir, "periods"))
+        write_table(counts, os.path.join(path, "run_counts"))
+
+    return spark.read.parquet(os.path.join(_stage(spark, data_dir, "run_counts", _CLOSE_INPUTS, count), "run_counts"))
 
 
 def reconcile(spark: SparkSession, data_dir: str, period_id: str = DEFAULT_PERIOD) -> DataFrame:
     """One period's report, written as ``<stmt_start> - <stmt_end> - JE Reconciliation.csv``."""
     periods = _t(spark, data_dir, "periods").where(F.col("period_id") == period_id)
     report = R.reconcile(_ledger(spark, data_dir), _warehouse(spark, data_dir), periods, period_id)
-    bounds = periods.select(
-        F.date_format("stmt_start", "yyyy-MM-dd"), F.date_format("stmt_end", "yyyy-MM-dd")
-    ).first()
-    if bounds is None:
+    named = periods.select(C.report_export_name()).first()
+    if named is None:
         raise ValueError(f"no period {period_id!r}")
     # Every call has its own folder, so earlier results stay readable.
     folder = os.path.join(work_dir(spark, "reconcile", data_dir), f"{period_id}-{uuid.uuid4().hex}")
     stored = os.path.join(folder, "report")
     write_table(report, stored)
     report = spark.read.parquet(stored)
-    name = f"{bounds[0]} - {bounds[1]} - {C.DEFAULT_FORMAT.report_export_suffix}"
-    export_csv(C.sort_report(report.withColumn("period_id", F.lit(period_id))).drop("period_id"), os.path.join(folder, name))
+    export_csv(C.sort_report(report.withColumn("period_id", F.lit(period_id))).drop("period_id"), os.path.join(folder, named[0]))
     return report
 
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole close into its own work folder, resumable; returns the report rows."""
-    out = C.run_close(spark, data_dir, _run_dir(spark, "month_end_close", data_dir))
+    out = C.run_close(spark, data_dir, work_dir(spark, "month_end_close", data_dir))
     return C.read_report(spark, out.reconciliation).select(
         "period_id",
         "gp_order_id",
@@ -497,7 +493,7 @@ def orders_not_in_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _report(spark, data_dir).where(F.col("order_category") == MISSING_IN_STATEMENT)
+    rows = missing_in_statement(spark, data_dir)
     return rows.groupBy("period_id", "location_name").agg(
         F.count(F.lit(1)).alias("n_missing"), _money_sum("je_total").alias("missing_value")
     )
@@ -505,8 +501,7 @@ def missing_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accrual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     accrued = (
-        _report(spark, data_dir)
-        .where(F.col("order_category") == ACCRUAL)
+        accrual_orders(spark, data_dir)
         .groupBy("period_id")
         .agg(F.count(F.lit(1)).alias("n_accrued"), _money_sum("je_total").alias("accrued_value"))
     )
@@ -584,9 +579,10 @@ def upsert_ledger(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_UPSE
     return read_store(spark, store)
 
 
-def build_ledger_of(docs: DataFrame) -> DataFrame:
-    """The ledger of the given statements (no date range)."""
-    return S.build_ledger(C.kept_statements(S.parse_statements_text(docs)))
+def build_ledger_of(docs: DataFrame, lo: str | None = None, hi: str | None = None) -> DataFrame:
+    """The ledger of the given statements, or of those in the days ``lo`` to ``hi``."""
+    named = C.select_for_range(S.with_name_week(docs, "source_file"), lo, hi).drop("week_start", "week_end")
+    return S.build_ledger(C.kept_statements(S.parse_statements_text(named), lo, hi))
 
 
 def duplicate_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,12 @@ def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite the Parquet table at ``path``."""
+    """Overwrite the Parquet table at ``path``, partitions without new rows included."""
     if partition_by:
         df = _rebalanced(df, partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.save(path)
 
 
@@ -118,10 +118,17 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
-def export_csv_by(df: DataFrame, path: str, name_col: str) -> None:
-    """One headed CSV directory per distinct ``name_col`` value, under ``path``.
+def export_csv_by(df: DataFrame, path: str, group_col: str, name_col: str) -> None:
+    """One headed CSV directory per ``group_col`` value: ``<path>/<group_col>=<value>/<name>``.
 
-    The name column becomes the directory name (``<name_col>=<value>``), so every value
-    is written by a single distributed job rather than one job per export.
+    All are written by one distributed job.  Spark names their folders ``<name_col>=<name>``; they are
+    then renamed, which moves no data.  Names must not repeat within a group.
     """
-    df.write.mode("overwrite").options(**_CSV_WRITE).partitionBy(name_col).csv(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(**_CSV_WRITE).partitionBy(group_col, name_col).csv(path)
+    fs, root = _fs(df.sparkSession, path)
+    for group in fs.listStatus(root):
+        for folder in fs.listStatus(group.getPath()) if group.isDirectory() else []:
+            written = folder.getPath()
+            named = _fs(df.sparkSession, f"{written.getParent()}/{written.getName().removeprefix(f'{name_col}=')}")[1]
+            fs.rename(written, named)
