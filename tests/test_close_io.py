@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
 from pyspark.sql import functions as F
 
+from tests import rendered
 from tests.reference_sql import bag
 from tillroll.plans import close as C
 from tillroll.plans import jobs
-from tillroll.plans.ledger_store import merge_into_store, write_store
+from tillroll.plans.ledger_store import merge_into_store, read_store, replace_weeks, write_store
 from tillroll.schemas import LEDGER_COLUMNS
 from tillroll.sources.tables import read_table
 
@@ -113,3 +115,26 @@ def test_a_second_close_equals_a_fresh_one_after_statements_are_removed(spark, s
         rows = [bag(spark.read.parquet(f"{run.statements}/{table}").collect()) for run in (again, fresh)]
         assert rows[0] == rows[1]
     assert spark.read.parquet(f"{again.statements}/ledger").select("statement_start").distinct().count() < weeks
+
+
+def test_replaced_weeks_leave_all_others_untouched(spark, out_dir):
+    weeks = [dt.date(2025, 11, 3) + dt.timedelta(days=7 * i) for i in range(4)]
+    name = lambda week: f"acct_1/{week:%y.%m.%d} - JE Statement.pdf"
+    ledger = lambda known: jobs.build_ledger_of(rendered.docs(spark, {name(w): rendered.statement(w, [(n, "5.00")], []) for w, n in known.items()}))
+    store = f"{out_dir}/ledger"
+    write_store(ledger(dict(zip(weeks, (1, 2, 3, 4)))), store)
+    untouched = {p: t for p, t in _mtimes(store).items() if str(weeks[0]) in p or str(weeks[3]) in p}
+    run = ledger({weeks[0]: 10, weeks[1]: 20, weeks[3]: 40})
+    for _ in range(2):
+        replace_weeks(spark, run, store, str(weeks[1]), str(weeks[2]))
+        left = {r.statement_start: r.je_order_id for r in read_store(spark, store).where("transaction_type = 'Order'").collect()}
+        assert left == {weeks[0]: 1, weeks[1]: 20, weeks[3]: 4}
+    assert len(untouched) == 2 and untouched.items() <= _mtimes(store).items()
+
+
+def test_restated_now_figures_are_those_of_the_report(spark, small_dir):
+    keys = ["period_id", "order_category", "transaction_type"]
+    report = jobs.reconcile_periods(spark, small_dir).groupBy(*keys).count()
+    found = jobs.close_restatement(spark, small_dir)
+    assert bag(found.where("rows_now > 0").select(*keys, "rows_now").collect()) == bag(report.collect())
+    assert found.where("total_change <> 0").count() > 0

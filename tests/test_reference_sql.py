@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.reference_sql import bag, duckdb_rows
+from tillroll.operators import adjustments, fees, settlement, stores
 from tillroll.operators import periods as P
 from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
@@ -73,6 +74,13 @@ CASES = {
     "reconcile": (jobs.reconcile, R.RECONCILE_SQL),
     "sort_report": (jobs.sort_report, R.SORT_REPORT_SQL),
     "month_end_close": (jobs.month_end_close, R.MONTH_END_CLOSE_SQL),
+    "allocate_fees": (jobs.allocate_fees, fees.ALLOCATE_FEES_SQL),
+    "restate_ledger_weeks": (jobs.restate_ledger_weeks, jobs.RESTATE_LEDGER_WEEKS_SQL),
+    "close_restatement": (jobs.close_restatement, settlement.CLOSE_RESTATEMENT_SQL),
+    "open_item_settlement": (jobs.open_item_settlement, settlement.OPEN_ITEM_SETTLEMENT_SQL),
+    "recover_order_ids": (jobs.recover_order_ids, stores.RECOVER_ORDER_IDS_SQL),
+    "store_profit": (jobs.store_profit, stores.STORE_PROFIT_SQL),
+    "explain_payout_variance": (jobs.explain_payout_variance, adjustments.EXPLAIN_PAYOUT_VARIANCE_SQL),
 }
 
 

@@ -407,14 +407,16 @@ MISSING_IN_STATEMENT_SQL = f"WITH {_INPUTS_SQL}, {_period_ctes()} {_report_rows_
 ACCRUAL_ORDERS_SQL = f"WITH {_INPUTS_SQL}, {_period_ctes()} {_report_rows_sql('accrued', ACCRUAL)}"
 
 
-def _reconciled_sql(ledger_sql: str) -> str:
-    """Wide reconciled rows of every period, labelled, for a given ledger."""
+def reconciled_sql(ledger_sql: str, known: str = "") -> str:
+    """Wide reconciled rows of every period, labelled, for a given ledger.  ``known`` narrows which
+    ledger rows (``{row}``) a period (``p``) sees."""
+    reported = _AS_REPORTED + known
     return f"""
-WITH ledger AS ({ledger_sql}), wh AS ({LOAD_WAREHOUSE_SQL}), {_NAMED_SQL}, {_period_ctes(_AS_REPORTED)},
+WITH ledger AS ({ledger_sql}), wh AS ({LOAD_WAREHOUSE_SQL}), {_NAMED_SQL}, {_period_ctes(reported)},
 cat AS ({_CATEGORIZE_BODY}),
 rows AS (
   SELECT p.period_id, {_sql_cols("c", WAREHOUSE_COLUMNS)}, {_sql_cols("c", LEDGER_COLUMNS)}, c.order_category
-  FROM cat c JOIN p ON {_AS_REPORTED.format(row='c')}
+  FROM cat c JOIN p ON {reported.format(row='c')}
   UNION ALL
   {_report_rows_sql('missing', MISSING_IN_STATEMENT)}
   UNION ALL
@@ -433,7 +435,7 @@ FROM filled
 """
 
 
-_RECONCILED_SQL = _reconciled_sql(PARSE_STATEMENTS_SQL)
+_RECONCILED_SQL = reconciled_sql(PARSE_STATEMENTS_SQL)
 
 RECONCILE_PERIODS_SQL = f"SELECT period_id, {', '.join(REPORT_COLUMNS)} FROM ({_RECONCILED_SQL})"
 
@@ -456,5 +458,5 @@ WHERE f.week_end >= r.lo AND f.week_start <= r.hi AND l.statement_end >= r.lo AN
 MONTH_END_CLOSE_SQL = f"""
 SELECT period_id, gp_order_id, mp_order_id, statement_start, transaction_type, order_category,
        matched_amount, amount_variance, je_total, je_refund
-FROM ({_reconciled_sql(_CLOSE_LEDGER_SQL)})
+FROM ({reconciled_sql(_CLOSE_LEDGER_SQL)})
 """

@@ -119,8 +119,8 @@ def _order_entries(text: Column, fmt: StatementFormat) -> Column:
     return F.filter(entries, lambda e: e["je_total"].isNotNull())
 
 
-def _segment(flow_text: Column, fmt: StatementFormat) -> Column:
-    """Flowing text from the first start marker (kept) to the next end marker (dropped)."""
+def adjustment_section(flow_text: Column, fmt: StatementFormat) -> Column:
+    """Statement text from the first start marker (kept) to the next end marker (dropped)."""
     start = F.instr(flow_text, fmt.segment_start)
     tail = F.substr(flow_text, start)
     end = F.instr(tail, fmt.segment_end)
@@ -244,6 +244,11 @@ def _is_commission(line: Column) -> Column:
     return F.lower(line["description"]).contains("commission")
 
 
+def is_marketing(line: Column) -> Column:
+    """Whether an adjustment line counts as a marketing charge."""
+    return ~_is_commission(line) & (line["reason"] == "")
+
+
 # ------------------------------------------------------------------------------ parsing
 
 
@@ -280,7 +285,7 @@ def parse_statements_text(docs: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT
         _money_text(F.regexp_extract(text, fmt.payout_pattern, 1)).alias("reported_you_receive"),
         parse_day_first_date(F.regexp_extract(text, fmt.payment_date_pattern, 1)).alias("payment_date"),
         _order_entries(text, fmt).alias("orders"),
-        _segment(F.col("flow_text"), fmt).alias("segment"),
+        adjustment_section(F.col("flow_text"), fmt).alias("segment"),
     )
     stage2 = stage1.withColumns(
         {
@@ -293,9 +298,7 @@ def parse_statements_text(docs: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT
         {
             "refunds": _refund_groups(F.col("lines")),
             "commission": _sum_amounts(F.col("lines"), "amount", _is_commission),
-            "marketing": _sum_amounts(
-                F.col("lines"), "amount", lambda x: ~_is_commission(x) & (x["reason"] == "")
-            ),
+            "marketing": _sum_amounts(F.col("lines"), "amount", is_marketing),
         }
     )
 
@@ -433,15 +436,19 @@ def refund_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def fee_with_vat(net: Column, fmt: StatementFormat = DEFAULT_FORMAT) -> Column:
+    """A printed charge as the ledger carries it: negative and with VAT."""
+    return round_money(net * F.lit(-(1 + fmt.vat_rate)).cast("decimal(4,2)"))
+
+
 def _fee_entries(commission: Column, marketing: Column, fmt: StatementFormat) -> Column:
-    uplift = F.lit(-(1 + fmt.vat_rate)).cast("decimal(4,2)")
     fees = F.array(
         F.struct(F.lit(COMMISSION).alias("kind"), commission.alias("net")),
         F.struct(F.lit(MARKETING).alias("kind"), marketing.alias("net")),
     )
     return F.transform(
         F.filter(fees, lambda f: f["net"] != 0),
-        lambda f: F.struct(f["kind"].alias("kind"), round_money(f["net"] * uplift).alias("je_total")),
+        lambda f: F.struct(f["kind"].alias("kind"), fee_with_vat(f["net"], fmt).alias("je_total")),
     )
 
 
@@ -496,13 +503,13 @@ def ledger_entries(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) ->
     return F.concat(orders, refunds, fees)
 
 
-def build_ledger(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
+def build_ledger(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ledger of the given parsed statements: a bag union of their order, refund and
     fee rows, produced by one ``explode`` (one pass, no shuffle).  Statements without a
-    printed period contribute nothing."""
+    printed period contribute nothing.  Statement columns in ``keep`` follow the ledger's."""
     return (
         with_period(parsed)
-        .select("source_file", *_STATEMENT_META, F.explode(ledger_entries(parsed, fmt)).alias("e"))
+        .select("source_file", *_STATEMENT_META, *keep, F.explode(ledger_entries(parsed, fmt)).alias("e"))
         .select(
             "e.je_order_id",
             "e.je_date",
@@ -512,6 +519,7 @@ def build_ledger(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> Da
             "e.transaction_type",
             "source_file",
             *_STATEMENT_META,
+            *keep,
         )
     )
 

@@ -29,6 +29,16 @@ def _parsed_sales() -> Column:
     return _sum_amounts(F.col("orders"), "je_total")
 
 
+def sales_variance() -> Column:
+    """Parsed sales minus the printed total."""
+    return _money(_parsed_sales() - F.col("reported_total_sales"))
+
+
+def payout_variance(fmt: StatementFormat = DEFAULT_FORMAT) -> Column:
+    """The payout that a statement's own figures give minus the printed one."""
+    return _money(_derived_payout(fmt) - F.col("reported_you_receive"))
+
+
 def validate_order_totals(parsed: DataFrame) -> DataFrame:
     """Parsed order count and sales against the printed figures (null when not printed)."""
     return with_period(parsed).select(
@@ -36,7 +46,7 @@ def validate_order_totals(parsed: DataFrame) -> DataFrame:
         F.size("orders").cast("bigint").alias("parsed_orders"),
         _parsed_sales().alias("parsed_sales"),
         (F.size("orders") - F.col("reported_order_count")).cast("bigint").alias("order_count_variance"),
-        _money(_parsed_sales() - F.col("reported_total_sales")).alias("sales_variance"),
+        sales_variance().alias("sales_variance"),
     )
 
 
@@ -65,12 +75,11 @@ def _derived_payout(fmt: StatementFormat) -> Column:
 
 def validate_payout(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT) -> DataFrame:
     """Payout derived from printed sales and ledger charges against the printed payout."""
-    derived = _derived_payout(fmt)
     return with_period(parsed).select(
         "source_file",
-        derived.alias("derived_payout"),
+        _derived_payout(fmt).alias("derived_payout"),
         "reported_you_receive",
-        _money(derived - F.col("reported_you_receive")).alias("payout_variance"),
+        payout_variance(fmt).alias("payout_variance"),
     )
 
 
@@ -85,13 +94,12 @@ def validate_statements(parsed: DataFrame, fmt: StatementFormat = DEFAULT_FORMAT
     ``n_descriptions`` and ``n_amounts`` differ when positional pairing truncated."""
     outside = _sum_amounts(F.col("lines"), "amount", lambda x: x["outside_scope"])
     assigned = _sum_amounts(F.col("refunds"), "refund_sum")
-    derived = _derived_payout(fmt)
     return kept_by_name_and_period(parsed).select(
         "source_file",
         (F.size("orders") - F.col("reported_order_count")).cast("bigint").alias("order_count_variance"),
-        _money(_parsed_sales() - F.col("reported_total_sales")).alias("sales_variance"),
+        sales_variance().alias("sales_variance"),
         _money(outside - assigned).alias("unassigned_refunds"),
-        _money(derived - F.col("reported_you_receive")).alias("payout_variance"),
+        payout_variance(fmt).alias("payout_variance"),
         F.size("descriptions").cast("int").alias("n_descriptions"),
         F.size("amounts").cast("int").alias("n_amounts"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_warehouse_date
@@ -142,7 +142,8 @@ def latest_warehouse_orders(combined: DataFrame) -> DataFrame:
 
     The latest ``dbt_updated_at`` wins (null or unreadable is earliest), then the greater
     export file, then the greater values, so the order of arrival doesn't matter.  Versions
-    are kept whole, and those without an order number are left out.
+    are kept whole, and those without an order number are left out.  ``any_mp_order_id`` tells
+    a marketplace id that some version had, null when none did.
     """
     readable = F.try_to_timestamp("dbt_updated_at", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
     values = [
@@ -151,8 +152,16 @@ def latest_warehouse_orders(combined: DataFrame) -> DataFrame:
     ]
     version = F.struct(F.when(readable, F.col("dbt_updated_at")).alias("updated"), "export_file", *values)
     rows = load_warehouse(combined, keep=("export_file", "dbt_updated_at")).where(F.col("gp_order_id").isNotNull())
-    latest = rows.groupBy("gp_order_id").agg(F.max(version).alias("v"), F.count("*").alias("n_versions"))
-    return latest.select("gp_order_id", "v.dbt_updated_at", "v.export_file", *[f"v.{c}" for c in values[1:]], "n_versions")
+    latest = rows.groupBy("gp_order_id").agg(
+        F.max(version).alias("v"), F.count("*").alias("n_versions"), F.max("mp_order_id").alias("any_mp_order_id")
+    )
+    named = [f"v.{c}" for c in values[1:]]
+    return latest.select("gp_order_id", "v.dbt_updated_at", "v.export_file", *named, "n_versions", "any_mp_order_id")
+
+
+def store_name(location: Column) -> Column:
+    """A store's name without outer white space, in capitals."""
+    return F.upper(F.regexp_replace(location, r"(?U)^\s+|\s+$", ""))
 
 
 # ------------------------------------------------------------------- reference SQL
@@ -256,3 +265,31 @@ SELECT column_name AS raw_name,
        regexp_replace(replace(lower(trim(column_name)), ' ', '_'), '[^0-9a-z_]', '', 'g') AS name
 FROM (DESCRIBE order_exports)
 """
+
+
+def store_sql(location: str) -> str:
+    """DuckDB expression for ``store_name``."""
+    return rf"upper(regexp_replace({location}, '^\s+|\s+$', '', 'g'))"
+
+
+LATEST_WAREHOUSE_ORDERS_SQL = f"""
+WITH v AS (
+  SELECT w.*, e.export_file, e.dbt_updated_at,
+         CASE WHEN try_strptime(e.dbt_updated_at, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL THEN e.dbt_updated_at END AS updated
+  FROM (SELECT *, row_number() OVER () AS i FROM ({LOAD_WAREHOUSE_SQL})) w
+  JOIN (SELECT export_file, dbt_updated_at, row_number() OVER () AS i FROM order_exports) e USING (i)
+  WHERE w.gp_order_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY gp_order_id) AS n_versions,
+         max(mp_order_id) OVER (PARTITION BY gp_order_id) AS any_mp_order_id,
+         row_number() OVER (PARTITION BY gp_order_id ORDER BY updated DESC NULLS LAST, export_file DESC NULLS LAST,
+           dbt_updated_at DESC NULLS LAST, mp_order_id DESC NULLS LAST, location_name DESC NULLS LAST,
+           order_completed DESC NULLS LAST, created_at_day DESC NULLS LAST,
+           total_payment_with_tips_inc_vat DESC NULLS LAST, cost_of_goods_inc_vat DESC NULLS LAST) AS place
+  FROM v
+)
+SELECT gp_order_id, dbt_updated_at, export_file, mp_order_id, location_name, order_completed, created_at_day,
+       total_payment_with_tips_inc_vat, cost_of_goods_inc_vat, n_versions, any_mp_order_id
+FROM ranked WHERE place = 1
+"""

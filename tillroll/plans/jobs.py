@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators import adjustments as A
+from tillroll.operators import fees, settlement, stores
 from tillroll.operators import periods as P
 from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
@@ -24,6 +26,7 @@ from tillroll.operators import validation as V
 from tillroll.operators import warehouse as W
 from tillroll.operators.partitioning import spread
 from tillroll.plans import close as C
+from tillroll.plans.ledger_store import merge_into_store, read_store, replace_weeks, write_store
 from tillroll.schemas import (
     COMBINED_WAREHOUSE_COLUMNS,
     LEDGER_COLUMNS,
@@ -102,6 +105,16 @@ def _warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(_warehouse_stage(spark, data_dir), "warehouse"))
 
 
+def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of current warehouse orders."""
+
+    def merge(path: str) -> None:
+        exports = W.combine_warehouse_exports(_t(spark, data_dir, "order_exports"))
+        write_table(W.latest_warehouse_orders(exports), os.path.join(path, "orders"))
+
+    return spark.read.parquet(os.path.join(_stage(spark, data_dir, "latest_orders", ("order_exports",), merge), "orders"))
+
+
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.read_ledger(spark, _statement_stage(spark, data_dir))
 
@@ -179,9 +192,7 @@ def duplicate_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_warehouse_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per warehouse order, written as a table and read back."""
-    path = os.path.join(work_dir(spark, "latest_orders", data_dir), uuid.uuid4().hex)
-    write_table(W.latest_warehouse_orders(W.combine_warehouse_exports(_t(spark, data_dir, "order_exports"))), path)
-    return spark.read.parquet(path)
+    return _latest(spark, data_dir).drop("any_mp_order_id")
 
 
 # -------------------------------------------------------------------------- statements
@@ -469,6 +480,76 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ after the close
+
+
+def close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What statements received after each close change in its report."""
+    received = S.build_ledger(C.kept_statements(_stored_statements(spark, data_dir)), keep=("received_at",))
+    return settlement.close_restatement(
+        _report(spark, data_dir), received, _warehouse(spark, data_dir), _t(spark, data_dir, "periods")
+    )
+
+
+def open_item_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and accrued orders followed into later statements."""
+    return settlement.open_item_settlement(_report(spark, data_dir), _ledger(spark, data_dir), _t(spark, data_dir, "periods"))
+
+
+def restate_ledger_weeks(
+    spark: SparkSession, data_dir: str, lo: str = "2025-11-03", hi: str = "2025-11-30", stored_at: str = "2025-12-03 00:00:00"
+) -> DataFrame:
+    """Store the ledger as it was at ``stored_at``, then parse the days ``lo`` to ``hi`` again and replace
+    exactly those weeks.  Second downloads of a statement were deleted from the inbox in between."""
+    docs = _t(spark, data_dir, "statement_docs")
+    path = os.path.join(work_dir(spark, "restated_ledger", data_dir), uuid.uuid4().hex)
+    write_store(build_ledger_of(docs.where(F.col("received_at") < F.lit(stored_at).cast("timestamp_ntz"))), path)
+    inbox = docs.where(~F.col("source_file").endswith(" (1).pdf"))
+    replace_weeks(spark, build_ledger_of(inbox, lo, hi), path, lo, hi)
+    return read_store(spark, path)
+
+
+# ------------------------------------------------------------------- fees and stores
+
+
+def _allocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with their shares of the fees, as stored."""
+
+    def spread_fees(path: str) -> None:
+        kept = C.kept_statements(_stored_statements(spark, data_dir))
+        write_table(fees.allocate_fees(kept), os.path.join(path, "orders"))
+        write_table(fees.unallocated_fees(kept), os.path.join(path, "unallocated"))
+
+    path = _stage(spark, data_dir, "allocated_fees", ("statement_docs",), spread_fees)
+    return spark.read.parquet(os.path.join(path, "orders"))
+
+
+def allocate_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its share of the statement's fees; fees that no order can bear are listed
+    in a table beside it."""
+    return _allocated(spark, data_dir).drop("statement_start")
+
+
+def store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What marketplace orders earn per store and statement week."""
+    return stores.store_profit(_allocated(spark, data_dir), _ledger(spark, data_dir), _latest(spark, data_dir))
+
+
+def recover_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketplace ids of warehouse orders that lost theirs."""
+    return stores.recover_order_ids(_latest(spark, data_dir), match_orders(spark, data_dir))
+
+
+def realign_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjustments of every statement, each with the amount printed beside it."""
+    return A.realign_adjustments(spread(_t(spark, data_dir, "statement_docs")))
+
+
+def explain_payout_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What accounts for every payout that doesn't add up."""
+    return A.explain_payout_variance(_stored_statements(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- analyses
 
 
@@ -569,8 +650,6 @@ def weekly_sales_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_ledger(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_UPSERT_CUTOFF) -> DataFrame:
     """Store the ledger of statements received before ``cutoff``, then merge in a batch
     re-parsing every statement; each batch file's stored rows are replaced."""
-    from tillroll.plans.ledger_store import merge_into_store, read_store, write_store
-
     docs = _t(spark, data_dir, "statement_docs")
     store = os.path.join(work_dir(spark, "upsert_ledger", data_dir), "ledger")
     before = docs.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
@@ -603,6 +682,18 @@ def payout_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 # The merged ledger equals the ledger of all statements, whatever the cutoff.
 UPSERT_LEDGER_SQL = S.PARSE_STATEMENTS_SQL
 
+_IN_RANGE_SQL = "statement_start BETWEEN DATE '2025-11-03' AND DATE '2025-11-30'"
+
+RESTATE_LEDGER_WEEKS_SQL = f"""
+WITH l AS ({S.PARSE_STATEMENTS_SQL}),
+named AS ({P.statement_files_sql("(SELECT source_file AS path FROM statement_docs)")})
+SELECT l.* FROM l JOIN statement_docs d USING (source_file)
+WHERE NOT ({_IN_RANGE_SQL}) AND d.received_at < TIMESTAMP '2025-12-03 00:00:00'
+UNION ALL
+SELECT l.* FROM l JOIN named ON named.path = l.source_file
+WHERE {_IN_RANGE_SQL} AND NOT suffix(source_file, ' (1).pdf') AND named.week_end >= DATE '2025-11-03' AND named.week_start <= DATE '2025-11-30'
+"""
+
 ORDERS_NOT_IN_WAREHOUSE_SQL = f"""
 SELECT source_file, je_order_id, je_date, je_total FROM ({R.MATCH_ORDERS_SQL}) WHERE NOT in_warehouse
 """

@@ -1,4 +1,4 @@
-"""A stored ledger that re-parsed statement files replace rather than duplicate.
+"""A stored ledger that re-parsed statement files or weeks replace rather than duplicate.
 
 The store is Parquet partitioned by statement week.  A merge rewrites only the weeks
 touched by the batch or by the stored rows of its files: those weeks are rebuilt as
@@ -46,3 +46,18 @@ def merge_into_store(spark: SparkSession, batch: DataFrame, path: str, files: Da
     emptied = weeks.join(rebuilt, "statement_start", "left_anti").checkpoint(eager=True)
     rebuilt = rebuilt.unionByName(emptied, allowMissingColumns=True)
     overwrite_partitions(rebuilt.select(*LEDGER_COLUMNS), path, ["statement_start"])
+
+
+def replace_weeks(spark: SparkSession, run: DataFrame, path: str, lo: str, hi: str) -> None:
+    """Replace the weeks from day ``lo`` to ``hi`` of the store at ``path`` by those rows of ``run``.
+
+    Weeks outside the range keep their files.  A week in it without new rows ends up empty (see
+    ``merge_into_store``); the weeks of a range are few, so their names pass through the driver.
+    """
+    week = F.col("statement_start")
+    in_range = week.between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+    rows = run.select(*LEDGER_COLUMNS).where(in_range)
+    stored = read_store(spark, path).where(in_range).select(week).distinct()
+    emptied = [r[0] for r in stored.join(rows, "statement_start", "left_anti").collect()]
+    marks = spark.createDataFrame([(w,) for w in emptied], "statement_start date")
+    overwrite_partitions(rows.unionByName(marks, allowMissingColumns=True), path, ["statement_start"])
