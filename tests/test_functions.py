@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_day_first_date, parse_warehouse_date
+from tillroll.functions.dates import parse_day_first_date, parse_export_date, parse_warehouse_date
 from tillroll.functions.ids import cast_order_id, clean_order_id
 from tillroll.operators import statements as S
 
@@ -55,6 +55,12 @@ def test_warehouse_dates(spark):
     assert got == [d, d, d, dt.date(2025, 1, 5), None, None, None, None, d, None, None]
 
 
+def test_export_dates_have_three_forms(spark):
+    read = ["20/10/25", "2025-10-20", "2025-10-20 10:11:12"]
+    unread = ["1/10/25", "01/10/25 12:30", "20/10/2025", "2025-1-5", "2025-10-20T10:11:12Z", "2025-10-20 10:11", "2025-10-20 25:00:00", "2025-02-30", "NULL", "NA", "", " 2025-10-20", None]
+    assert _one_column(spark, read + unread, parse_export_date) == [dt.date(2025, 10, 20)] * 3 + [None] * len(unread)
+
+
 def _segment_rows(spark, segment):
     docs = spark.createDataFrame(
         [("x/25.10.20 - JE Statement.pdf", [""], segment, None)],

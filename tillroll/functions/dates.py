@@ -53,6 +53,14 @@ def parse_warehouse_date(text: Column) -> Column:
     return F.coalesce(fast, F.when(colon, _parse_warehouse_date_slow(text)))
 
 
+def parse_export_date(text: Column) -> Column:
+    """A date in one of the three forms the exports use → DATE: ``dd/MM/yy`` (20yy), ``yyyy-MM-dd`` or
+    ``yyyy-MM-dd HH:mm:ss``; any other text is null."""
+    return F.when(text.contains("/"), F.try_to_date(text, "dd/MM/yy")).otherwise(
+        F.when(text.contains(":"), F.try_to_date(text, "yyyy-MM-dd HH:mm:ss")).otherwise(F.try_to_date(text, "yyyy-MM-dd"))
+    )
+
+
 def _parse_warehouse_date_slow(text: Column) -> Column:
     time_tail = r"(?:[ T]\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?Z?)?"
     dmy = r"^(\d{1,2})/(\d{1,2})/(\d{2})" + time_tail + "$"

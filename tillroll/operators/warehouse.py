@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_warehouse_date
+from tillroll.functions.dates import parse_export_date, parse_warehouse_date
 from tillroll.functions.ids import cast_order_id, clean_order_id, parse_warehouse_order_number
 from tillroll.functions.money import parse_count, parse_money
 from tillroll.profile import WAREHOUSE_RENAMES
@@ -88,7 +88,7 @@ def load_warehouse(combined: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         "order_vendor": F.col("order_vendor"),
         "vendor_group": F.col("vendor_group"),
         "order_completed": _completed_flag(F.col("order_completed")),
-        **{c: parse_warehouse_date(F.col(c)) for c in WAREHOUSE_DATES},
+        **{c: parse_export_date(F.col(c)) for c in WAREHOUSE_DATES},
         **{c: parse_money(F.col(c)) for c in WAREHOUSE_MONEY},
         **{c: parse_count(F.col(c)) for c in WAREHOUSE_COUNT_MEASURES},
     }
@@ -195,6 +195,13 @@ def _date_sql(column: str) -> str:
     )
 
 
+def _export_date_sql(column: str) -> str:
+    """The three forms of the exports, each with all its digits."""
+    forms = [(r"\d{2}/\d{2}/\d{2}", "%d/%m/%y"), (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S")]
+    cases = [f"WHEN regexp_full_match({column}, '{shape}') THEN CAST(try_strptime({column}, '{read}') AS DATE)" for shape, read in forms]
+    return f"CASE {' '.join(cases)} END"
+
+
 NORMALIZE_DATES_SQL = (
     "SELECT order_id AS gp_order_id, "
     + ", ".join(f"{_date_sql(c)} AS {c}" for c in WAREHOUSE_DATES)
@@ -228,7 +235,7 @@ LOAD_WAREHOUSE_SQL = (
             "vendor_group",
             "CASE WHEN order_completed IS NULL THEN NULL "
             "WHEN lower(order_completed) IN ('1', '1.0', 'true') THEN 1 ELSE 0 END AS order_completed",
-            *[f"{_date_sql(c)} AS {c}" for c in WAREHOUSE_DATES],
+            *[f"{_export_date_sql(c)} AS {c}" for c in WAREHOUSE_DATES],
             *[
                 f"CASE WHEN trim({c}) IN {_MISSING_TOKENS_SQL} THEN NULL "
                 f"ELSE TRY_CAST({c} AS {'BIGINT' if c in WAREHOUSE_COUNT_MEASURES else 'DECIMAL(18,2)'}) END AS {c}"
