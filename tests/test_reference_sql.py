@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.reference_sql import bag, duckdb_rows
-from tillroll.operators import adjustments, fees, settlement, stores
+from tillroll.operators import adjustments, balances, fees, settlement, stores
 from tillroll.operators import periods as P
 from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
@@ -80,6 +80,9 @@ CASES = {
     "open_item_settlement": (jobs.open_item_settlement, settlement.OPEN_ITEM_SETTLEMENT_SQL),
     "recover_order_ids": (jobs.recover_order_ids, stores.RECOVER_ORDER_IDS_SQL),
     "store_profit": (jobs.store_profit, stores.STORE_PROFIT_SQL),
+    "accrual_provision": (jobs.accrual_provision, stores.ACCRUAL_PROVISION_SQL),
+    "order_balances": (jobs.order_balances, balances.ORDER_BALANCES_SQL),
+    "order_changes_after_close": (jobs.order_changes_after_close, balances.ORDER_CHANGES_AFTER_CLOSE_SQL),
     "explain_payout_variance": (jobs.explain_payout_variance, adjustments.EXPLAIN_PAYOUT_VARIANCE_SQL),
 }
 

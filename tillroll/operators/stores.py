@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small, split_null_keys
+from tillroll.operators.joins import bounded_join_on_day, broadcast_if_small, split_null_keys
+from tillroll.operators.periods import accrual_period
 from tillroll.operators.fees import ALLOCATE_FEES_SQL
-from tillroll.operators.reconcile import MATCH_ORDERS_SQL
+from tillroll.operators.reconcile import ACCRUAL_ORDERS_SQL, MATCH_ORDERS_SQL
 from tillroll.operators.statements import PARSE_STATEMENTS_SQL
 from tillroll.operators.warehouse import LATEST_WAREHOUSE_ORDERS_SQL, store_name, store_sql
 from tillroll.schemas import MONEY_SQL, REFUND
@@ -78,6 +79,34 @@ def store_profit(orders: DataFrame, ledger: DataFrame, latest: DataFrame) -> Dat
     )
 
 
+def accrual_provision(accrued: DataFrame, profit: DataFrame, periods: DataFrame, weeks: int = 8) -> DataFrame:
+    """Per period and store, what accrued orders will pay out after the usual refunds and fees.
+
+    The usual share is that of the store's sales in the ``weeks`` weeks before the accrued days; a store
+    without sales there takes that of all stores together, and without any the expectation is null.
+    """
+    value = F.coalesce(F.sum("je_total"), F.lit(0)).cast(MONEY_SQL)
+    open_totals = accrued.groupBy("period_id", store_name(F.col("location_name")).alias("store")).agg(value.alias("accrued_total"))
+    before = accrual_period(periods).where("accrual_start is not null").select(
+        "period_id", F.date_sub("accrual_start", 7 * weeks).alias("first"), F.date_sub("accrual_start", 1).alias("last")
+    )
+    near = bounded_join_on_day(profit, "statement_start", before, "first", "last", ["period_id"])
+    sums = [F.sum(-100 * (F.col("refunds") + F.col("fees"))).cast("decimal(19,0)").alias("taken"), F.sum(100 * F.col("sales")).cast("decimal(19,0)").alias("sold")]
+    own = near.groupBy("period_id", F.col("store").alias("of")).agg(*sums).where("sold <> 0")
+    every = near.groupBy("period_id").agg(*[s.alias(f"all_{n}") for s, n in zip(sums, ("taken", "sold"))]).where("all_sold <> 0")
+    rows = open_totals.alias("o").join(own.alias("s"), (F.col("o.period_id") == F.col("s.period_id")) & F.col("store").eqNullSafe(F.col("of")), "left")
+    rows = rows.select("o.period_id", "store", "accrued_total", "taken", "sold").join(every, "period_id", "left")
+    rows = rows.withColumns({"taken": F.when(F.col("sold").isNull(), F.col("all_taken")).otherwise(F.col("taken")), "sold": F.coalesce("sold", "all_sold")})
+    # Whole pence, so that the exact product is rounded once; half a penny goes away from zero.
+    exact = (F.col("accrued_total") * 100).cast("decimal(18,0)") * F.col("taken")
+    pence = F.call_function("div", 2 * F.abs(exact) + F.abs("sold"), 2 * F.abs("sold")) * F.signum(exact).cast("long") * F.signum("sold").cast("long")
+    deducted = (pence.cast("decimal(20,0)") / 100).cast(MONEY_SQL)
+    return rows.select(
+        "period_id", "store", "accrued_total", (F.col("taken").cast("double") / F.col("sold").cast("double")).alias("deduction_rate"),
+        deducted.alias("expected_deductions"), (F.col("accrued_total") - deducted).cast(MONEY_SQL).alias("expected_payout"),
+    )
+
+
 # ------------------------------------------------------------------- reference SQL
 
 RECOVER_ORDER_IDS_SQL = f"""
@@ -122,3 +151,21 @@ SELECT store, statement_start, CAST(n_orders AS BIGINT) AS n_orders, CAST(sales
        CAST(fees AS DECIMAL(18,2)) AS fees, CAST(cost AS DECIMAL(18,2)) AS cost, CAST(sales + refunds + fees - cost AS DECIMAL(18,2)) AS profit
 FROM summed
 """
+
+ACCRUAL_PROVISION_SQL = f"""
+WITH a AS (SELECT period_id, {store_sql("location_name")} AS store, coalesce(sum(je_total), 0) AS v FROM ({ACCRUAL_ORDERS_SQL}) GROUP BY 1, 2),
+near AS (
+  SELECT p.period_id, s.* FROM ({STORE_PROFIT_SQL}) s JOIN periods p
+    ON p.stmt_auto_end < p.acc_end AND s.statement_start BETWEEN p.stmt_auto_end + 1 - 56 AND p.stmt_auto_end
+),
+own AS (SELECT period_id, store, CAST(-100 * sum(refunds + fees) AS HUGEINT) AS t, CAST(100 * sum(sales) AS HUGEINT) AS s FROM near GROUP BY 1, 2),
+every AS (SELECT period_id, CAST(-100 * sum(refunds + fees) AS HUGEINT) AS t, CAST(100 * sum(sales) AS HUGEINT) AS s FROM near GROUP BY 1),
+r AS (
+  SELECT a.*, CASE WHEN o.s <> 0 THEN o.t WHEN e.s <> 0 THEN e.t END AS t, CASE WHEN o.s <> 0 THEN o.s WHEN e.s <> 0 THEN e.s END AS s
+  FROM a LEFT JOIN own o ON o.period_id = a.period_id AND o.store IS NOT DISTINCT FROM a.store LEFT JOIN every e ON e.period_id = a.period_id
+),
+d AS (SELECT *, sign(v) * sign(t) * ((2 * CAST(100 * abs(v) AS HUGEINT) * abs(t) + s) // (2 * s)) / 100.0 AS deducted FROM r)
+SELECT period_id, store, CAST(v AS DECIMAL(18,2)) AS accrued_total, CAST(t AS DOUBLE) / CAST(s AS DOUBLE) AS deduction_rate,
+       CAST(deducted AS DECIMAL(18,2)) AS expected_deductions, CAST(v - CAST(deducted AS DECIMAL(18,2)) AS DECIMAL(18,2)) AS expected_payout
+FROM d
+"""

@@ -137,6 +137,18 @@ def duplicate_warehouse_orders(combined: DataFrame) -> DataFrame:
     )
 
 
+_VERSION_VALUES = [
+    "dbt_updated_at", "mp_order_id", "location_name", "order_completed", "created_at_day",
+    "total_payment_with_tips_inc_vat", "cost_of_goods_inc_vat",
+]
+
+
+def version_order() -> Column:
+    """A version of an order as one value; the greatest is the current one."""
+    readable = F.try_to_timestamp("dbt_updated_at", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
+    return F.struct(F.when(readable, F.col("dbt_updated_at")).alias("updated"), "export_file", *_VERSION_VALUES)
+
+
 def latest_warehouse_orders(combined: DataFrame) -> DataFrame:
     """The current version of every warehouse order, with the number of versions exported.
 
@@ -145,17 +157,11 @@ def latest_warehouse_orders(combined: DataFrame) -> DataFrame:
     are kept whole, and those without an order number are left out.  ``any_mp_order_id`` tells
     a marketplace id that some version had, null when none did.
     """
-    readable = F.try_to_timestamp("dbt_updated_at", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
-    values = [
-        "dbt_updated_at", "mp_order_id", "location_name", "order_completed", "created_at_day",
-        "total_payment_with_tips_inc_vat", "cost_of_goods_inc_vat",
-    ]
-    version = F.struct(F.when(readable, F.col("dbt_updated_at")).alias("updated"), "export_file", *values)
     rows = load_warehouse(combined, keep=("export_file", "dbt_updated_at")).where(F.col("gp_order_id").isNotNull())
     latest = rows.groupBy("gp_order_id").agg(
-        F.max(version).alias("v"), F.count("*").alias("n_versions"), F.max("mp_order_id").alias("any_mp_order_id")
+        F.max(version_order()).alias("v"), F.count("*").alias("n_versions"), F.max("mp_order_id").alias("any_mp_order_id")
     )
-    named = [f"v.{c}" for c in values[1:]]
+    named = [f"v.{c}" for c in _VERSION_VALUES[1:]]
     return latest.select("gp_order_id", "v.dbt_updated_at", "v.export_file", *named, "n_versions", "any_mp_order_id")
 
 

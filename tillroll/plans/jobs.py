@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import adjustments as A
-from tillroll.operators import fees, settlement, stores
+from tillroll.operators import balances, fees, settlement, stores
 from tillroll.operators import periods as P
 from tillroll.operators import reconcile as R
 from tillroll.operators import statements as S
@@ -39,6 +39,8 @@ from tillroll.schemas import (
 )
 from tillroll.session import work_dir
 from tillroll.sinks.files import export_csv, fingerprint, write_table
+from tillroll.sources.plain_pdf import plain_pdf_text
+from tillroll.sources.statement_files import extract_statement_text
 from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.warehouse_csv import export_rows, parse_exports, skipped_exports
 
@@ -283,6 +285,26 @@ def parse_statements(spark: SparkSession, data_dir: str, lo: str | None = None,
     return build_ledger_of(_t(spark, data_dir, "statement_docs"), lo, hi)
 
 
+def parse_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of the raw statement files in ``statement_pdfs``.
+
+    Beside it are written the audit and checks of the statement stage and ``skipped_files``, which
+    lists every file without ledger rows and why."""
+
+    def parse(path: str) -> dict:
+        files = S.with_name_week(_t(spark, data_dir, "statement_pdfs"), "source_file").where("week_start is not null")
+        files = files.select(F.col("source_file").alias("path"), F.col("received_at").cast("timestamp").alias("modificationTime"), "content")
+        write_table(extract_statement_text(spread(files), plain_pdf_text), os.path.join(path, "texts"))
+        texts = spark.read.parquet(os.path.join(path, "texts"))
+        counts = C.parse_statements_job(spark, texts.drop("decode_error"), path)
+        reasons = texts.select("source_file", "decode_error").join(spark.read.parquet(os.path.join(path, "quarantine")), "source_file", "left")
+        skipped = reasons.join(C.read_ledger(spark, path), "source_file", "left_anti")
+        write_table(skipped.select("source_file", F.coalesce("decode_error", "reason").alias("reason")), os.path.join(path, "skipped_files"))
+        return counts
+
+    return C.read_ledger(spark, _stage(spark, data_dir, "statement_pdfs", ("statement_pdfs",), parse))
+
+
 def ledger_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.ledger_summary(_stored_statements(spark, data_dir), _ledger(spark, data_dir))
 
@@ -550,6 +572,24 @@ def explain_payout_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.explain_payout_variance(_stored_statements(spark, data_dir))
 
 
+def accrual_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What accrued orders will pay out after the usual refunds and fees, per period and store."""
+    return stores.accrual_provision(accrual_orders(spark, data_dir), store_profit(spark, data_dir), _t(spark, data_dir, "periods"))
+
+
+def order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every marketplace order was expected to pay, paid, and still owes."""
+    kept = C.kept_statements(_stored_statements(spark, data_dir)).select("source_file")
+    counted = balances.distinct_statements(_t(spark, data_dir, "statement_docs").join(kept, "source_file", "left_semi"))
+    ledger = _ledger(spark, data_dir).join(counted, "source_file", "left_semi")
+    return balances.order_balances(_latest(spark, data_dir), recover_order_ids(spark, data_dir), ledger)
+
+
+def order_changes_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse orders that appeared or changed in value after a period was closed."""
+    return balances.order_changes_after_close(_combined(spark, data_dir), _t(spark, data_dir, "periods"))
+
+
 # --------------------------------------------------------------------------- analyses
 
 
