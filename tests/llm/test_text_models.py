@@ -30,6 +30,55 @@ def test_toxicity_held_out(spark):
     assert toxicity.lexicon_for(docs, labels.limit(0)).terms == {}
 
 
+def test_short_and_long_terms_are_learned_and_copies_teach_nothing(spark):
+    # Texts made up for this test; "zog" and a word of 60 letters stand for abuse.
+    rnd, long_term = random.Random(6), "qu" * 30
+    plain = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(300)]
+    copied = ["".join(rnd.choices("klmnop", k=9)) for _ in range(60)]
+    # All toxic texts share their longest words with another one, and half are near copies of one text.
+    docs, labels = [], []
+    for i in range(1500):
+        words, toxic = rnd.choices(plain, k=40), i % 5 == 0
+        if toxic:
+            words = [*(copied if i % 2 else words), "x" * 70, "y" * 71, "z" * 72, "w" * 73][: 60 if i % 2 else 40]
+            words[rnd.randrange(len(words))] = rnd.choice(["zog", long_term])
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(toxic)))
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    lexicon = toxicity.lexicon_for(docs, labels)
+    assert any("zog".startswith(t.rstrip("*")) for t in lexicon.terms) and any(long_term.startswith(t.rstrip("*")) for t in lexicon.terms)
+    assert not {w for w in copied if any(w.startswith(t.rstrip("*")) for t in lexicon.terms)}
+
+
+def _edits(a: str, b: str) -> int:
+    """Plain edit distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row = _next_row(row, i, x, b)
+    return row[-1]
+
+
+def _next_row(row: list[int], i: int, x: str, b: str) -> list[int]:
+    out = [i]
+    for j, y in enumerate(b, 1):
+        out.append(min(out[-1] + 1, row[j] + 1, row[j - 1] + (x != y)))
+    return out
+
+
+def test_matches_equal_plain_edit_distance():
+    rnd = random.Random(9)
+    draw = lambda least: "".join(rnd.choices("abc", k=rnd.randrange(least, 9)))
+    for _ in range(300):
+        words, stem = {draw(1) for _ in range(6)}, "bb" + draw(3)
+        words -= {w for w in words if w.startswith(stem)}
+        lexicon = toxicity.Lexicon({**dict.fromkeys(words, 1.0), stem + "*": 1.0})
+        for word in [draw(1) for _ in range(30)] + [stem + draw(1)]:
+            near = [_edits(word, w) for w in words if _edits(word, w) == 0 or len(w) > 4]
+            least = min([*near, 0 if word.startswith(stem) else 9])
+            found = lexicon._look_up(word)
+            assert (found[1] if found else 9) == (least if least <= 1 else 9), (word, words, stem)
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,6 +21,8 @@ REPORTING = frozenset("said says wrote writes called quoted quote sagte schrieb
 _OPEN, _CLOSE = "\"“„«‘", "\"”“»’"
 _EDGE = ".,;:!?()[]{}<>*_~…-#$%&'" + _OPEN + _CLOSE
 _KNOWN_WORDS = 150_000
+# Shortest and longest stem that is learned; whole words are of any length.
+STEM_LETTERS = (3, 8)
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -117,22 +118,27 @@ def _abuse(tokens: list[str], at: int) -> float:
     return 1.0 if not quoted else 0.15 if reported else 0.4
 
 
-def _terms(counts: list[tuple[str, int, float]]) -> dict[str, float]:
-    """Telling terms first, without those that begin a chosen one or that it begins."""
+def _terms(counts: list[tuple[str, int, float]], most: int) -> dict[str, float]:
+    """The ``most`` most telling terms, without those that begin a chosen one or that it begins."""
     chosen: dict[str, float] = {}
     for term, _, odds in sorted(counts, key=lambda c: (-c[1] * c[2] ** 2, -len(c[0]), c[0])):
+        if len(chosen) == most:
+            break
         plain = term.rstrip(".")
         if not any(plain.startswith(c) or c.startswith(plain) for c in chosen):
             chosen[term] = odds
     return {c[:-1] if c.endswith(".") else c + "*": odds for c, odds in chosen.items()}
 
 
-@F.pandas_udf(T.StructType([T.StructField("row", T.StringType()), T.StructField("words", T.ArrayType(T.StringType()))]))
-def _distinct_words(texts: pd.Series) -> pd.DataFrame:
-    """Words of 4 to 40 letters, and the four longest, which copies of a text share, so that they count once."""
-    found = [set(_LETTERS.findall(t.lower())) for t in texts]
-    rows = [" ".join(heapq.nlargest(4, words, key=lambda w: (len(w), w))) for words in found]
-    return pd.DataFrame({"row": rows, "words": [[w for w in words if 4 <= len(w) <= 40] for words in found]})
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _distinct_words(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: sorted(set(_LETTERS.findall(t.lower()))))
+
+
+def _terms_of(words: Iterable[str]) -> set[str]:
+    """Words, ended by a point, and their beginnings."""
+    shortest, longest = STEM_LETTERS
+    return {w + "." for w in words} | {w[:n] for w in words for n in range(shortest, min(len(w), longest) + 1)}
 
 
 def _texts_by_term(texts: DataFrame, only: frozenset[str] | None = None) -> DataFrame:
@@ -140,34 +146,57 @@ def _texts_by_term(texts: DataFrame, only: frozenset[str] | None = None) -> Data
 
     @F.pandas_udf("array<string>")
     def terms(lists: pd.Series) -> pd.Series:
-        held = ({w + "." for w in words} | {w[:n] for w in words for n in range(3, min(len(w), 8) + 1)} for words in lists)
+        held = map(_terms_of, lists)
         return pd.Series([list(t if only is None else t & only) for t in held])
 
-    return texts.select(F.explode(terms("one.words")).alias("term")).groupBy("term").count()
+    return texts.select(F.explode(terms("words")).alias("term")).groupBy("term").count()
+
+
+def _settings_of_terms(texts: DataFrame, only: frozenset[str]) -> dict[str, int]:
+    """In how many different pairs of neighbouring words each term occurs."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def settings(texts: pd.Series) -> pd.Series:
+        def found(text: str) -> list[str]:
+            words = ["", *_LETTERS.findall(text.lower()), ""]
+            uses = ((_terms_of([word]) & only, before, after) for before, word, after in zip(words, words[1:], words[2:]))
+            return sorted({f"{term} {before} {after}" for terms, before, after in uses for term in terms})
+
+        return texts.map(found)
+
+    uses = texts.select(F.explode(settings("text")).alias("use")).distinct()
+    return {r.term: r["count"] for r in uses.groupBy(F.substring_index("use", " ", 1).alias("term")).count().collect()}
 
 
-def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, sample_rows: int = 10_000, max_terms: int = 200, ratio: float = 8) -> Lexicon:
+def learn(
+    labelled: DataFrame, text_col: str, label_col: str, id_col: str, sample_rows: int = 10_000, max_terms: int = 200, ratio: float = 8,
+    fresh: float = 0.125,
+) -> Lexicon:
     """Learn terms and weights from at most ``sample_rows`` labelled texts, drawn by hashed identifier.
 
-    A term is a word, or the first 3 to 8 letters of words, that toxic texts hold more often
-    than chance allows and at least ``ratio`` times as often as others.  Without toxic texts, or telling terms,
+    A term is a word, or the first letters of words (``STEM_LETTERS``), that toxic texts hold more often
+    than chance allows and at least ``ratio`` times as often as others.  It must occur between different
+    neighbours in at least the share ``fresh`` of its texts, so a text copied many times teaches no words of its
+    own.  The ``max_terms`` most telling ones are kept.  Without toxic texts, or telling terms,
     the lexicon is empty and finds no text toxic.
     """
     drawn = labelled.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("found", _distinct_words("text")), "labelled-texts")
+    sample = store(drawn.where(F.col("text").isNotNull()).withColumn("words", _distinct_words("text")), "labelled-texts")
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not toxic or toxic == total:
         return Lexicon({})
-    texts = sample.groupBy("toxic", "found.row").agg(F.min(F.struct("id", "found.words")).alias("one"))
+    texts = sample.dropDuplicates(["toxic", "text"])
     least = math.ceil(math.log(1e7) / math.log(total / toxic)) if toxic < total / 2 else 25
     marked = _texts_by_term(texts.where("toxic = 1")).where(F.col("count") >= least)
     marked = {r.term: r["count"] for r in marked.collect()}
     # Few terms are common enough in toxic texts, so only those are counted in the others.
     clean = {r.term: r["count"] for r in _texts_by_term(texts.where("toxic = 0"), frozenset(marked)).collect()}
     odds = {t: (n + 0.5) / toxic / ((clean.get(t, 0) + 0.5) / (total - toxic)) for t, n in marked.items()}
-    found = [(t, n, math.log(odds[t])) for t, n in marked.items() if odds[t] >= ratio]
-    found = sorted(found, key=lambda c: (-c[1] * c[2] ** 2, -len(c[0]), c[0]))[:max_terms * 20]
-    lexicon = Lexicon(dict(list(_terms(found).items())[:max_terms]))
+    telling = frozenset(t for t in marked if odds[t] >= ratio)
+    # Copies of a text repeat the words around a term too; words that hardly occur otherwise tell of the text alone.
+    settings = _settings_of_terms(texts.where("toxic = 1"), telling)
+    found = [(t, marked[t], math.log(odds[t])) for t in telling if settings.get(t, 0) >= max(least, fresh * marked[t])]
+    lexicon = Lexicon(_terms(found, max_terms))
     if not lexicon.terms:
         return lexicon
 
