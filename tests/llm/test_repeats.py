@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
+from tillroll.llm import repeats
 from tillroll.llm.repeats import remove_repeats
 
 
@@ -39,3 +42,20 @@ def test_repeated_passages(spark):
         assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in found) == plain(rows, window)
         assert all(r.n_removed == sum(b - a for a, b in r.removed) for r in found)
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_windows_that_agree_in_one_hash_are_not_repeats():
+    # Two windows of equal 64-bit hash in one bucket, and then a true repeat of the first.
+    hashes, checks = np.array([7, 7, 7], np.uint64), np.array([1, 2, 1], np.uint32)
+    assert repeats._later(hashes, checks, np.array([1, 2, 3]), np.array([0, 0, 0])).tolist() == [False, False, True]
+
+
+def test_words_built_to_collide_stay(spark):
+    # Thue-Morse words and their complements have equal polynomial hashes modulo 2**64, whatever the base.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1 << 12))
+    rest = " ".join(f"w{i}" for i in range(19))
+    rows = [(1, f"{word} {rest}"), (2, f"{word.translate(str.maketrans('ab', 'ba'))} {rest}"), (3, f"{word} {rest}")]
+    # The same for the order of words in a window.
+    rows += [(10 + k, " ".join("xy"[(bin(i).count("1") + k) % 2] for i in range(16))) for k in (0, 1)]
+    found = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), window=16).collect()}
+    assert found == {1: 0, 2: 19, 3: 20, 10: 0, 11: 0}

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tillroll.llm.staging import shuffle_width, store
 
 _BLOCK_WINDOWS = 1_000_000
 _BUCKET_WINDOWS = 1_000_000
+_KNOWN_WORDS = 200_000
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -31,45 +32,48 @@ def _powers(base: int, size: int) -> np.ndarray:
     return out
 
 
-@lru_cache(maxsize=2)
-def _letters(seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).integers(1, 1 << 63, 256, np.uint64)
+class _Words(dict):
+    """128 random bits for every word, remembered for the words seen lately."""
 
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = digest = xxhash.xxh3_128_digest(word)
+        return digest
 
-def window_hashes(words: list[bytes], window: int) -> np.ndarray:
-    """64-bit hash of each ``window`` consecutive words, from running sums over their bytes.
 
-    Two polynomials are mixed, so that the low bits are as random as the high ones.
+_words = _Words()
+
+
+def window_hashes(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit and a 32-bit hash of each ``window`` consecutive words, from running sums.
+
+    Both are polynomials over random bits of the words, each over bits and with a base of its own, so
+    windows that agree in one by chance or by design still differ in the other.
     """
-    if len(words) < window:
-        return np.empty(0, np.uint64)
-    text = np.frombuffer(b" ".join(words), np.uint8)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))[:len(words) - window + 1]
-    ends = ends[window - 1:]
-    size, mixed = 1 << len(text).bit_length(), np.zeros(len(starts), np.uint64)
-    for seed, base in enumerate(_BASES):
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_letters(seed)[text] * _powers(base, size)[:len(text)])))
-        back = _powers(pow(base, -1, 1 << 64), size)
-        own = (sums[ends] - sums[starts]) * back[starts]
-        own ^= own >> np.uint64(29)
-        mixed = (mixed + own) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(32)
-    return mixed
-
-
-def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether an equal hash has a smaller document, or a smaller start in the same one."""
-    order = np.lexsort((starts, docs, hashes))
-    hashes, docs, starts = hashes[order], docs[order], starts[order]
-    head = np.concatenate(([True], hashes[1:] != hashes[:-1]))[:len(hashes)]
+    n = max(0, len(words) - window + 1)
+    bits = np.frombuffer(b"".join(map(_words.__getitem__, words)), np.uint64).reshape(-1, 2) if n else np.empty((0, 2), np.uint64)
+    size, found = 1 << len(words).bit_length(), []
+    for own, base in zip(bits.T, _BASES):
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(own * _powers(base, size)[:len(words)]))) if n else own
+        mixed = (sums[window:] - sums[:n]) * _powers(pow(base, -1, 1 << 64), size)[:n] if n else own
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        found.append(mixed ^ mixed >> np.uint64(32))
+    return found[0], (found[1] >> np.uint64(32)).astype(np.uint32)
+
+
+def _later(hashes: np.ndarray, checks: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether equal hashes have a smaller document, or a smaller start in the same one."""
+    order = np.lexsort((starts, docs, checks, hashes))
+    hashes, checks, docs, starts = hashes[order], checks[order], docs[order], starts[order]
+    head = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])))[:len(hashes)]
     first = np.maximum.accumulate(np.where(head, np.arange(len(hashes)), 0))
     later = np.empty(len(hashes), bool)
     later[order] = (docs != docs[first]) | (starts != starts[first])
     return later
 
 
-_FOUND = pa.schema([("bucket", pa.int64()), ("hashes", pa.binary()), ("places", pa.binary())])
+_FOUND = pa.schema([("bucket", pa.int64()), ("hashes", pa.binary()), ("checks", pa.binary()), ("places", pa.binary())])
 _DEALT = pa.schema([("target", pa.int64()), ("places", pa.binary())])
 
 
@@ -94,8 +98,8 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
         batch = batch.sort_by("doc")
         found, size = [], 0
         for doc, tag, text in zip(batch.column("doc").to_pylist(), batch.column("tag").to_pylist(), batch.column("text")):
-            hashes = window_hashes((text.as_py() or b"").split(), window)
-            found.append((hashes, doc, tag))
+            hashes, checks = window_hashes((text.as_py() or b"").split(), window)
+            found.append((hashes, checks, doc, tag))
             size += len(hashes)
             if size > _BLOCK_WINDOWS:
                 yield _block(found, buckets)
@@ -104,20 +108,20 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> It
             yield _block(found, buckets)
 
 
-def _block(found: list[tuple[np.ndarray, int, int]], buckets: int) -> pa.RecordBatch:
-    sizes = np.array([len(h) for h, _, _ in found])
-    hashes = np.concatenate([h for h, _, _ in found])
+def _block(found: list[tuple[np.ndarray, np.ndarray, int, int]], buckets: int) -> pa.RecordBatch:
+    sizes = np.array([len(f[0]) for f in found])
+    hashes, checks = (np.concatenate([f[k] for f in found]) for k in (0, 1))
     places = np.empty((len(hashes), 3), np.int64)
-    places[:, :2] = np.repeat(np.array([f[1:] for f in found], np.int64), sizes, axis=0)
+    places[:, :2] = np.repeat(np.array([f[2:] for f in found], np.int64), sizes, axis=0)
     places[:, 2] = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    later = _later(hashes, places[:, 0], places[:, 2])
-    out = [(None, b"", _squeezed(places[later]))] if later.any() else []
+    later = _later(hashes, checks, places[:, 0], places[:, 2])
+    out = [(None, b"", b"", _squeezed(places[later]))] if later.any() else []
     left = np.flatnonzero(~later)
     bucket = (hashes[left] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     left, bucket = left[order], bucket[order]
     for a, b in _runs(bucket):
-        out.append((int(bucket[a]), hashes[left[a:b]].tobytes(), _squeezed(places[left[a:b]])))
+        out.append((int(bucket[a]), hashes[left[a:b]].tobytes(), checks[left[a:b]].tobytes(), _squeezed(places[left[a:b]])))
     return pa.RecordBatch.from_arrays([pa.array([r[k] for r in out], t) for k, t in enumerate(_FOUND.types)], schema=_FOUND)
 
 
@@ -141,17 +145,17 @@ def _dealt(places: np.ndarray, targets: int) -> pa.RecordBatch:
 
 def _repeated(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.RecordBatch]:
     """Windows that start earlier elsewhere.  Rows come sorted by bucket."""
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    held: list[tuple[np.ndarray, ...]] = []
     bucket = None
 
     def settle() -> Iterator[pa.RecordBatch]:
         if held:
-            hashes, places = (np.concatenate(c) for c in zip(*held))
+            hashes, checks, places = (np.concatenate(c) for c in zip(*held))
             held.clear()
-            yield _dealt(places[_later(hashes, places[:, 0], places[:, 2])], targets)
+            yield _dealt(places[_later(hashes, checks, places[:, 0], places[:, 2])], targets)
 
     for batch in batches:
-        for own, hashes, places in zip(*(batch.column(n) for n in _FOUND.names)):
+        for own, hashes, checks, places in zip(*(batch.column(n) for n in _FOUND.names)):
             own, places = own.as_py(), _places(places.as_py())
             if own is None:
                 yield _dealt(places, targets)
@@ -159,7 +163,7 @@ def _repeated(batches: Iterator[pa.RecordBatch], targets: int) -> Iterator[pa.Re
             if own != bucket:
                 yield from settle()
                 bucket = own
-            held.append((np.frombuffer(hashes.as_py(), np.uint64), places))
+            held.append((np.frombuffer(hashes.as_py(), np.uint64), np.frombuffer(checks.as_py(), np.uint32), places))
     yield from settle()
 
 
@@ -216,7 +220,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     intervals of word positions, end exclusive; ``kept`` is the rest, joined by single spaces.
     Words are parted by ASCII white space.  Null texts have no words, null identifiers come
     last, and rows alike in identifier and text are one document, so neither repeats the
-    other.  Equal windows are told by 64-bit hashes.
+    other.  Equal windows are told by 96 bits of two hashes.
     """
     spark, text = docs.sparkSession, F.coalesce(F.col(text_col), F.lit(""))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1))
@@ -226,7 +230,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     letters = docs.agg(F.sum(F.length(text))).first()[0] or 0
     buckets = max(2 * shuffle_width(spark), letters // 5 // _BUCKET_WINDOWS)
     found = rows.select("doc", "tag", "text").mapInArrow(
-        partial(_windows, window=window, buckets=buckets), "bucket long, hashes binary, places binary"
+        partial(_windows, window=window, buckets=buckets), "bucket long, hashes binary, checks binary, places binary"
     )
     dealt = found.repartition(F.coalesce("bucket", F.xxhash64("places"))).sortWithinPartitions("bucket")
     repeated = dealt.mapInArrow(partial(_repeated, targets=buckets), "target long, places binary")
