@@ -120,6 +120,13 @@ def test_mixing(spark, rows):
         assert target[s] == pytest.approx(plain) and abs(taken[s] - plain) <= most[s]
 
 
+def test_short_texts_are_packed_tightly(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "repeat('the cat ', cast(1 + id % 5 as int)) as text").repartition(2)
+    used = packing.pack(docs).groupBy("sequence_id").agg({"length": "sum"}).collect()
+    padding = [0 if n & (n - 1) == 0 else 2048 - n for _, n in used]
+    assert sum(padding) < 0.05 * sum(n for _, n in used)
+
+
 def test_packing(spark, rows):
     from tokenizers import Tokenizer
 

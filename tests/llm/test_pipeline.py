@@ -29,3 +29,15 @@ def test_empty_documents(spark, small_dir):
     docs = read_table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).collect() == []
+
+
+def test_columns_named_like_results_come_through(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents").withColumns(
+        {"score": F.lit("mine"), "keep_id": F.lit("mine"), "size": F.lit(7.5), "target": F.struct(F.lit(1)), "kept": F.lit(False),
+         "predicted": F.lit(1), "repeats": F.lit("x"), "first": F.lit(0), "bits": F.lit(0), "odd.name": F.lit("é")})
+    given = {tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, small_dir)
+        assert found.columns == docs.columns and found.schema.simpleString() == docs.schema.simpleString()
+        rows = found.collect()
+        assert rows and {tuple(r) for r in rows} <= given, name

@@ -34,7 +34,7 @@ def test_short_and_long_terms_are_learned_and_copies_teach_nothing(spark):
     # Texts made up for this test; "zog" and a word of 60 letters stand for abuse.
     rnd, long_term = random.Random(6), "qu" * 30
     plain = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(300)]
-    copied = ["".join(rnd.choices("klmnop", k=9)) for _ in range(60)]
+    copied = ["".join(rnd.choices("ijklmnoprstuvwxyz", k=9)) for _ in range(60)]
     # All toxic texts share their longest words with another one, and half are near copies of one text.
     docs, labels = [], []
     for i in range(1500):

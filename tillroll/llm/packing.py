@@ -185,14 +185,15 @@ def _packed(
 
 def pack(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None, end_id: int = 1,
-    tokens: int = 2048, segments: int = 64, loss: int = 2048, unscored: int = 0,
+    tokens: int = 2048, segments: int = 2048, loss: int = 2048, unscored: int = 0,
 ) -> DataFrame:
     """One row per piece: ``<id_col>, start, length, ids, doc_tokens, sequence_id, offset``.
 
     ``ids`` holds little-endian unsigned 32-bit token ids.  Each document is its text's tokens
     (none for null or empty texts) and ``end_id``, cut where a sequence ends.  Segments are placed
     by the largest dot product of what they need and what a sequence has left, in tokens,
-    segments and loss-bearing tokens.  Every task packs its own rows, so nothing is shuffled;
+    segments and loss-bearing tokens.  By default tokens alone bind; for instruction data, lower the
+    others.  Every task packs its own rows, so nothing is shuffled;
     its last sequences are as long as powers of two.  Repeated rows are packed each.
     ``ranks_path`` defaults to the 50k byte-level vocabulary in the folder TOKENIZER_DIR names.
     """
