@@ -10,29 +10,40 @@ from tillroll.llm.staging import store
 from tillroll.sources.tables import read_table
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with every column but ``used`` in one, so that no stage takes them for its own results."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(None).alias("__none"), *others).alias("__others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, without what a stage added."""
+    aside = rows.schema["__others"].dataType.names
+    return rows.select(*(F.col("__others").getField(c).alias(c) if c in aside else F.col(c) for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not predicted toxic, by what the labels of this folder teach."""
     lexicon = toxicity.lexicon_for(docs, read_table(spark, data_dir, "labels"))
-    scored = toxicity.score_texts(docs.withColumn("__text", F.col("text")), lexicon, "__text")
-    return scored.where("predicted = 0").select(*docs.columns)
+    return _restored(toxicity.score_texts(_set_aside(docs, "text"), lexicon).where("predicted = 0"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of equal texts."""
-    return exact_copies.mark_copies(docs).where("kept").select(*docs.columns)
+    return _restored(exact_copies.mark_copies(_set_aside(docs, "doc_id", "text")).where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document of each group of near copies.  Rows that share an identifier stay together."""
     found = simhash.near_duplicates(docs)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__first")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("__first")), "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as its source's weight asks for."""
-    mixed = mixing.mix(docs).where("repeats > 0")
-    return mixed.withColumn("__turn", F.explode(F.sequence(F.lit(1), "repeats"))).select(*docs.columns)
+    mixed = mixing.mix(_set_aside(docs, "doc_id", "text", "source")).where("repeats > 0")
+    return _restored(mixed.withColumn("__turn", F.explode(F.sequence(F.lit(1), "repeats"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
