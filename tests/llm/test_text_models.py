@@ -113,6 +113,17 @@ def test_field_finds_national_phone_numbers(field):
     assert personal_data.field_spans(field, ["open 2019-2023, order 20240017 of 2024-05-06, 100 200 300 400"]) == [[]]
 
 
+def test_long_texts_are_decoded_in_pieces(field, monkeypatch):
+    # Numbers made up for this test, one text far longer than the others.
+    rnd = random.Random(3)
+    parts = ["4012888888881881 5105105105105100", "(212) 555-0147", "12 34 56", "1.2.3", "a@b.example", "2024"]
+    texts = [" ".join(rnd.choices(parts, k=k)) for k in (3000, *range(60))]
+    whole = personal_data.field_spans(field, texts)
+    monkeypatch.setattr(personal_data, "_PIECE", 100)
+    monkeypatch.setattr(personal_data, "_CELLS", 1000)
+    assert personal_data.field_spans(field, texts) == whole and len(whole[0]) > 1000
+
+
 def test_personal_data_columns(spark):
     rows = [(1, "mail a@b.example now", 7), (2, None, 7), (3, "", 7), (1, "mail a@b.example now", 7)]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans int")).collect()

@@ -40,6 +40,8 @@ room 101 , floor 3 , building 22 , 90210 in 2 weeks
 _TOKEN = re.compile(r"[^\s,;!?\"'<>\[\]#*$%&]+")
 _MARKED = re.compile("[0-9@]")
 _REACH = 40
+# Tokens decoded in one piece, how far pieces overlap, and tokens decoded at once.
+_PIECE, _OVERLAP, _CELLS = 4096, 64, 1 << 18
 _CARD = re.compile("[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
@@ -151,29 +153,53 @@ class ShapeField:
             pair -= np.exp(ahead[t - 1][:, None] + self.pair + score[t] + back[t] - whole)
             pair[tags[t - 1], tags[t]] += 1
 
-    def decode(self, sequences: list[list[str]]) -> list[list[int]]:
-        """Best states of each sequence: Viterbi over batches of sequences of similar length."""
-        out: list[list[int]] = [[] for _ in sequences]
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        for part in (order[i:i + 256] for i in range(0, len(order), 256)):
-            sizes = np.array([len(sequences[i]) for i in part])
-            score = np.zeros((len(part), sizes.max(), self.states))
-            for row, i in enumerate(part):
-                score[row, :sizes[row]] = self.unary[self._ids(sequences[i])].sum(axis=1)
-            best, came = score[:, 0], np.zeros(score.shape, np.int8)
-            ends = np.where((sizes == 1)[:, None], best, 0)
-            for t in range(1, sizes.max()):
-                paths = best[:, :, None] + self.pair
-                came[:, t] = paths.argmax(axis=1)
-                best = paths.max(axis=1) + score[:, t]
-                ends = np.where((sizes == t + 1)[:, None], best, ends)
-            for row, i in enumerate(part):
-                state, states = int(ends[row].argmax()), []
-                for t in range(sizes[row] - 1, -1, -1):
-                    states.append(state)
-                    state = int(came[row, t, state])
-                out[i] = states[::-1]
-        return out
+    def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
+        """Best states of each sequence: Viterbi over all at once, as wide as the longest."""
+        sizes = np.array([len(s) for s in sequences])
+        score = np.zeros((len(sequences), sizes.max(), self.states))
+        for row, words in enumerate(sequences):
+            score[row, :sizes[row]] = self.unary[self._ids(words)].sum(axis=1)
+        best, came = score[:, 0], np.zeros(score.shape, np.int8)
+        ends = np.where((sizes == 1)[:, None], best, 0)
+        for t in range(1, sizes.max()):
+            paths = best[:, :, None] + self.pair
+            came[:, t] = paths.argmax(axis=1)
+            best = paths.max(axis=1) + score[:, t]
+            ends = np.where((sizes == t + 1)[:, None], best, ends)
+        states, state = np.zeros(came.shape[:2], np.int8), ends.argmax(axis=1)
+        for t in range(sizes.max() - 1, -1, -1):
+            inside = t < sizes
+            states[inside, t] = state[inside]
+            state = np.where(inside, came[np.arange(len(sizes)), t, state], state)
+        return [row[:n] for row, n in zip(states, sizes)]
+
+
+def _groups(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """Pieces of similar length together, as many as fit in a bounded table."""
+    group: list[tuple[int, int, int]] = []
+    for piece in sorted(pieces, key=lambda p: p[2] - p[1]):
+        if group and (len(group) + 1) * (piece[2] - piece[1]) > _CELLS:
+            yield group
+            group = []
+        group.append(piece)
+    if group:
+        yield group
+
+
+def _tagged(field: ShapeField, texts: list[str], places: list[tuple[int, list[tuple[int, int]]]]) -> list[list[int]]:
+    """The field's states for the tokens of each place.
+
+    Long places are decoded in pieces that overlap, so memory is bounded whatever the length of a text;
+    a state depends on few neighbours, so the overlap settles it."""
+    found = [np.zeros(len(tokens), np.int8) for _, tokens in places]
+    pieces = [(p, max(0, a - _OVERLAP), min(len(t), a + _PIECE + _OVERLAP)) for p, (_, t) in enumerate(places) for a in range(0, len(t), _PIECE)]
+    for group in _groups(pieces):
+        words = [[texts[places[p][0]][a:b] for a, b in places[p][1][start:end]] for p, start, end in group]
+        for (p, start, end), states in zip(group, field.decode(words)):
+            head = _OVERLAP if start else 0
+            tail = head + _PIECE if start + head + _PIECE < len(found[p]) else end - start
+            found[p][start + head:start + tail] = states[head:tail]
+    return [states.tolist() for states in found]
 
 
 def _neighbourhoods(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -195,7 +221,7 @@ def _neighbourhoods(text: str) -> Iterator[list[tuple[int, int]]]:
 def field_spans(field: ShapeField, texts: list[str]) -> list[list[Span]]:
     """Valid spans the field finds in each text."""
     places = [(i, tokens) for i, text in enumerate(texts) for tokens in _neighbourhoods(text) if tokens]
-    tagged = field.decode([[texts[i][a:b] for a, b in tokens] for i, tokens in places])
+    tagged = _tagged(field, texts, places)
     found: list[list[Span]] = [[] for _ in texts]
     for (i, tokens), states in zip(places, tagged):
         t = 0
