@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tillroll.llm.page_text import extract_main_text, main_text
+import random
+from itertools import combinations
+
+from tillroll.llm import page_text
+from tillroll.llm.page_text import Region, TreeMatching, extract_main_text, main_text
 
 
 def test_main_text(spark):
@@ -69,3 +73,32 @@ def test_names_alone_never_empty_a_page():
 def test_broken_markup_never_fails():
     for html in ("<", "a < b", "</div></div>x", "<div class='x", "<script>", "<!-- x", "<a href=\"x>y", "<div>" * 5000 + "x"):
         main_text(html, html, frozenset([0]))
+
+
+def test_a_menu_nested_very_deeply_is_dropped():
+    inner = "Kept <nav>Menu</nav><div class=cookie-bar><div>Yes</div></div><div>text</div>"
+    assert main_text("<div>" * 300 + inner + "</div>" * 300, "", frozenset()) == "Kept text"
+
+
+def _random_tree(rnd: random.Random, depth: int) -> Region:
+    node = Region(rnd.choice(["div", "section"]), rnd.choice(["", "x"]))
+    node.parts.append(rnd.choice(["", "a", "longer text"]))
+    node.regions = [_random_tree(rnd, depth - 1) for _ in range(rnd.randrange(4) if depth else 0)]
+    return node
+
+
+def _best_worth(a: Region, b: Region) -> int:
+    """The best matching by trying every choice of inner regions."""
+    if a.tag != b.tag:
+        return 0
+    rows = [(x, y) for n in range(1, 1 + min(len(a.regions), len(b.regions))) for x in combinations(a.regions, n) for y in combinations(b.regions, n)]
+    return page_text._alike(a, b) + max((sum(map(_best_worth, x, y)) for x, y in rows), default=0)
+
+
+def test_alignment_is_the_best_of_all():
+    rnd = random.Random(7)
+    for _ in range(400):
+        a, b = (_random_tree(rnd, 3) for _ in "ab")
+        b.tag = a.tag
+        b.regions = rnd.choice([b.regions, a.regions, a.regions[1:]])
+        assert TreeMatching().worth(a, b) == _best_worth(a, b) == sum(page_text._alike(x, y) for x, y in page_text.align(a, b))

@@ -45,7 +45,7 @@ _DEEPEST = 200
 class Region:
     """A part of a page with its text; ``parts`` holds texts and smaller regions in page order."""
 
-    __slots__ = ("tag", "names", "parts", "regions", "linked", "_own")
+    __slots__ = ("tag", "names", "parts", "regions", "linked", "_own", "_shape")
 
     def __init__(self, tag: str, names: str = "") -> None:
         self.tag, self.names = tag, names
@@ -53,12 +53,19 @@ class Region:
         self.regions: list[Region] = []
         self.linked = 0
         self._own: str | None = None
+        self._shape: int | None = None
 
     def own_text(self) -> str:
         if self._own is None:
             self._own = _tidy([p for p in self.parts if isinstance(p, str)])
         return self._own
 
+    def shape(self) -> int:
+        """A hash of the elements and names of the region and all inside it."""
+        if self._shape is None:
+            self._shape = hash((self.tag, self.names, *(r.shape() for r in self.regions)))
+        return self._shape
+
 
 @lru_cache(maxsize=10_000)
 def _says(names: str, inside: bool) -> int:
@@ -77,7 +84,8 @@ def _tidy(parts: list[str]) -> str:
 def parse(html: str) -> Region:
     """Regions of a page.  Broken markup never fails: stray end tags count for nothing, open
     elements end with the page or the region around them.  The tags of html and body may be
-    missing, so they make no region; elements nested very deeply count to the one around them."""
+    missing, so they make no region; elements nested very deeply count to the one around them, or are
+    dropped if they are page furniture."""
     root = Region("")
     open_tags: list[tuple[str, Region]] = [("", root)]
     at, end, link = 0, len(html), False
@@ -109,47 +117,78 @@ def parse(html: str) -> Region:
             at = html.find(">", close.end()) + 1 or end if close else end
         elif tag in _REGION or tag == "head":
             inner = region
-            if tag not in ("html", "body") and len(open_tags) < _DEEPEST:
+            if tag not in ("html", "body"):
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if found[3] else ""
-                inner = Region(tag, names)
-                region.parts.append(inner)
-                region.regions.append(inner)
+                if len(open_tags) < _DEEPEST:
+                    inner = Region(tag, names)
+                    region.parts.append(inner)
+                    region.regions.append(inner)
+                elif tag in _FURNITURE or _says(names, True) == 2:
+                    inner = Region(tag, names)  # belongs to no page, so its text is dropped
             open_tags.append((tag, inner))
     return root
 
 
-def _matched(a: list[Region], b: list[Region]) -> list[tuple[Region, Region]]:
-    """Most alike pairs of two rows of regions, in order.  Pairs are of one element; the same names,
-    text and inner elements and a similar length are a preference."""
-    if [(x.tag, x.names) for x in a] == [(y.tag, y.names) for y in b]:
-        return list(zip(a, b))
-    looks = [[(r.tag, r.names, r.own_text(), [x.tag for x in r.regions]) for r in row] for row in (a, b)]
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i, x in enumerate(looks[0], 1):
-        above, row = best[i - 1], best[i]
-        for j, y in enumerate(looks[1], 1):
-            alike = 0
-            if x[0] == y[0]:
-                sizes = len(x[2]), len(y[2])
-                alike = 4 + 2 * (x[1] == y[1]) + 2 * (x[2] == y[2]) + (x[3] == y[3]) + (2 * min(sizes) >= max(sizes))
-            row[j] = max(above[j], row[j - 1], above[j - 1] + alike)
-    pairs, i, j = [], len(a), len(b)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((a[i], b[j]))
-    return pairs
+# Alignments are compared by matched regions, then by those of the same names, then by how alike they look.
+_REGIONS, _SAME_NAMES = 1 << 40, 1 << 20
+
+
+def _alike(a: Region, b: Region) -> int:
+    """What matching two regions of one element is worth, without those inside them."""
+    text, other = a.own_text(), b.own_text()
+    sizes = len(text), len(other)
+    return _REGIONS + _SAME_NAMES * (a.names == b.names) + 2 * (text == other) + (2 * min(sizes) >= max(sizes))
+
+
+class TreeMatching:
+    """Simple tree matching: the best order-preserving alignment of two trees of regions, in which regions
+    match only if they are of one element and those around them match too."""
+
+    def __init__(self) -> None:
+        self._worth: dict[tuple[int, int], int] = {}
+
+    def worth(self, a: Region, b: Region) -> int:
+        """What the best matching of two regions and all inside them is worth; 0 for different elements."""
+        if a.tag != b.tag:
+            return 0
+        key = id(a), id(b)
+        if key not in self._worth:
+            inner = self._table(a.regions, b.regions)[-1][-1] if a.shape() != b.shape() else sum(map(self.worth, a.regions, b.regions))
+            self._worth[key] = _alike(a, b) + inner
+        return self._worth[key]
+
+    def _table(self, a: list[Region], b: list[Region]) -> list[list[int]]:
+        """The worth of matching the first ``i`` with the first ``j`` regions."""
+        best = [[0] * (len(b) + 1)]
+        for x in a:
+            above, row = best[-1], [0]
+            for j, y in enumerate(b):
+                row.append(max(above[j + 1], row[j], above[j] + self.worth(x, y)))
+            best.append(row)
+        return best
+
+    def pairs(self, a: list[Region], b: list[Region]) -> list[tuple[Region, Region]]:
+        """The best matching of two rows of regions."""
+        # Only one matching leaves out no region of rows alike throughout.
+        if [r.shape() for r in a] == [r.shape() for r in b]:
+            return list(zip(a, b))
+        best, found, i, j = self._table(a, b), [], len(a), len(b)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((a[i], b[j]))
+        return found
 
 
 def align(a: Region, b: Region) -> list[tuple[Region, Region]]:
     """Pairs of regions in the same place of two pages, from the outermost inwards."""
-    pairs = [(a, b)]
+    matching, pairs = TreeMatching(), [(a, b)]
     for x, y in pairs:
-        pairs += _matched(x.regions, y.regions)
+        pairs += matching.pairs(x.regions, y.regions)
     return pairs
 
 
