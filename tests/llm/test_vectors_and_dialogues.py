@@ -29,6 +29,18 @@ def test_near_vectors(spark, tile, monkeypatch):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
 
 
+def test_pairs_at_the_limit_are_found(spark):
+    rnd = np.random.default_rng(5)
+    pairs = []
+    for i in range(400):
+        a, b = rnd.normal(size=(2, 64))
+        a /= np.linalg.norm(a)
+        b -= (a @ b) * a
+        pairs += [(2 * i, a.tolist()), (2 * i + 1, (0.9801 * a + np.sqrt(1 - 0.9801**2) * b / np.linalg.norm(b)).tolist())]
+    found = near_vectors.near_vectors(spark.createDataFrame([(*p, 1) for p in pairs], "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 1").count() >= 0.98 * len(pairs)
+
+
 def test_perspectives(spark):
     # Chat turns made up for this test.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "cy", None), (1, 4, None, "?"),

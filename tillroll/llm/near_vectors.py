@@ -153,14 +153,15 @@ def near_vectors(
     # An identifier may stand for several vectors, so each hashed vector gets a key of its own.
     keyed = store(distinct.withColumn("first_id", F.col("first")).withColumn("first", F.monotonically_increasing_id()), "keyed-vectors")
     codes = store(keyed.select("first", "vector").mapInArrow(partial(_hashed, **how), "first long, codes array<long>"), "vector-codes")
-    placed = codes.select("first", "codes", F.explode("codes").alias("code")).join(keyed.select("first", "label"), "first")
-    large = placed.groupBy("label", "code").count().where(F.col("count") > TILE_ROWS)
-    parts = F.coalesce(F.ceil(F.col("count") / TILE_ROWS), F.lit(1)).cast("int")
-    placed = placed.join(large, ["label", "code"], "left").withColumn("parts", parts)
+    placed = codes.select("first", F.explode("codes").alias("code")).join(keyed.select("first", "label"), "first")
+    # Only buckets where vectors meet go on, and only now do the vectors themselves join them.
+    shared = placed.groupBy("label", "code").count().where("count > 1")
+    placed = placed.join(shared, ["label", "code"]).withColumn("parts", F.ceil(F.col("count") / TILE_ROWS).cast("int"))
     placed = placed.withColumn("own", F.pmod(F.xxhash64("first"), "parts").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("label", "code", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = placed.select(tile.alias("tile"), "first", "codes", "code", "own").join(keyed.select("first", "vector", "copies"), "first")
+    whole = keyed.select("first", "vector", "copies").join(codes, "first")
+    tiles = placed.select(tile.alias("tile"), "first", "code", "own").join(whole, "first")
     tiles = tiles.repartition("tile").sortWithinPartitions("tile")
     links = store(tiles.mapInArrow(partial(_tile_links, least=least, tables=tables), "node long, near long, n long"), "vector-links")
     roots = components(links.select("node", "near"))
