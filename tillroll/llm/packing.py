@@ -20,7 +20,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACES = re.compile(r"\s | \s")
 _KNOWN_WORDS = 250_000
 _TEXTS = 500
-_POOL = 2048
+_POOL = 1024
 _PIECES = pa.schema([
     ("id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
@@ -44,16 +44,19 @@ class WordIds:
         self.older: dict[str, bytes] = {}
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
 
     def _learn(self, words: set[str]) -> None:
         if len(self.recent) >= _KNOWN_WORDS:
             self.recent, self.older = {}, self.recent
-        words = [w for w in words if w not in self.recent]
-        known = {w for w in words if w in self.older}
+        words = words.difference(self.recent)
+        known = {w for w in words if w in self.older} if self.older else set()
         self.recent.update((w, self.older[w]) for w in known)
         if new := [w for w in words if w not in known]:
-            ids = np.array(self.encoding.encode_ordinary(" " + " ".join(new)), "<u4")
+            ids = self._ids(" " + " ".join(new))
             cuts = [4 * c for c in np.flatnonzero(self.starts_word[ids]).tolist()] + [4 * len(ids)]
             ids = ids.tobytes()
             self.recent.update(zip(new, (ids[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
@@ -61,9 +64,10 @@ class WordIds:
     def texts(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts; one in which white space adjoins a space is encoded as it is."""
         split = [None if _SPACES.search(t) or t.endswith(" ") else t.split(" ") for t in texts]
-        self._learn({w for words in split if words for w in words[1:]})
+        heads = [w and w.pop(0) for w in split]
+        self._learn(set().union(*filter(None, split)))
         get = self.recent.__getitem__
-        return [self.encoded(w[0]) + b"".join(map(get, w[1:])) if w else self.encoded(t) for t, w in zip(texts, split)]
+        return [self.encoded(t) if w is None else self.encoded(h) + b"".join(map(get, w)) for t, h, w in zip(texts, heads, split)]
 
 
 @lru_cache(maxsize=1)
@@ -119,14 +123,14 @@ class Packer:
     def pack(self, keep: int = 0) -> None:
         """Fill sequences until ``keep`` segments, or less than a sequence, are left."""
         need = np.array([self._needs(s) for s in self.pool], float).reshape(-1, 3)
-        alive = np.ones(len(self.pool), bool)
+        shares, alive = need / self.limits, np.ones(len(self.pool), bool)
         left, tokens = len(self.pool), need[:, 0].sum()
         while left > keep and tokens >= self.tokens:
             room, chosen = self.limits.copy(), []
             while room[0] > 0 and room[1] > 0:
                 fits = alive & (need <= room).all(axis=1)
                 if fits.any():
-                    best = int(np.argmax(np.where(fits, need / self.limits @ (room / self.limits), -1)))
+                    best = int(np.argmax(np.where(fits, shares @ (room / self.limits), -1)))
                     part, alive[best] = self.pool[best], False
                     left -= 1
                 else:
@@ -137,6 +141,7 @@ class Packer:
                     part, self.pool[best] = self._cut(self.pool[best], n)
                     room -= self._needs(part)
                     need[best] = self._needs(self.pool[best])
+                    shares[best] = need[best] / self.limits
                     tokens -= n
                     chosen.append(part)
                     continue
