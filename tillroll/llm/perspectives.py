@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _unmarked(text: Column) -> Column:
+    """``text`` with a space in whatever reads like the start or end mark of a turn."""
+    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1|>")
+
+
 def rotate_perspectives(
     turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
     text_col: str = "text", narrator: str = "system",
@@ -18,6 +23,9 @@ def rotate_perspectives(
     ``rendered`` in turn order is the whole dialogue.  Characters ``train_from`` to ``train_to``
     of it (end exclusive) bear loss: text and end mark of own turns, none elsewhere.
 
+    A text or name can't end its turn or begin another: marks spelled in it are written
+    ``< |im_end|>``, and line breaks of a name as spaces.
+
     Turns stay rows, so a dialogue of any length is spread over the cluster.  Null texts are
     empty; a turn without a speaker is a nameless user's; null conversations form one;
     repeated turns are kept; a dialogue without participants has no rows.
@@ -29,8 +37,8 @@ def rotate_perspectives(
     role = F.when(own, "assistant").when(F.col("speaker") == narrator, "system").otherwise("user")
     seen = said.join(views, said.conv.eqNullSafe(views.of)).withColumn("role", role)
     seen = seen.withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
-    head = F.concat(F.lit("<|im_start|>"), "role", F.coalesce(F.concat(F.lit(" name="), "name"), F.lit("")), F.lit("\n"))
-    seen = seen.withColumn("head", head).withColumn("body", F.concat("text", F.lit("<|im_end|>")))
+    head = F.concat(F.lit("<|im_start|>"), "role", F.coalesce(F.concat(F.lit(" name="), F.regexp_replace(_unmarked(F.col("name")), r"[\r\n]", " ")), F.lit("")), F.lit("\n"))
+    seen = seen.withColumn("head", head).withColumn("body", F.concat(_unmarked(F.col("text")), F.lit("<|im_end|>")))
     start = F.length("head")
     return seen.select(
         F.col("conv").alias(conv_col), "perspective", F.col("turn").alias(turn_col), "role", "name",
