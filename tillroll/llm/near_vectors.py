@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.hot_keys import with_totals
 from tillroll.llm.staging import store
 
 TILE_ROWS = 2048
@@ -168,8 +169,7 @@ def near_vectors(
     counts = links.groupBy("node").agg(F.sum("n").alias("n"))
     grouped = keyed.join(counts, keyed["first"] == counts.node, "left").drop("node").join(roots, F.col("first") == F.col("node"), "left")
     grouped = store(grouped.select("label", "vector", "copies", "first_id", "n", F.coalesce("root", "first").alias("root")), "vector-groups")
-    least_id = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = grouped.join(least_id, "root").select("label", "vector", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), "component_id")
+    found = with_totals(grouped, "root", F.min("first_id").alias("component_id")).select("label", "vector", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), "component_id")
     own = rows.withColumn("sound", sound).withColumnRenamed("vector", "own_vector").withColumnRenamed("label", "own_label")
     joined = own.join(found, own.sound & (own.own_label == found.label) & (own.own_vector == found.vector), "left")
     component = F.coalesce("component_id", "id")

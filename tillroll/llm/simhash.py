@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.hot_keys import with_totals
 from tillroll.llm.staging import store
 
 HASH_SEED = 42
@@ -131,6 +132,5 @@ def near_duplicates(
     roots = components(tiles.select("tile", "bits").mapInArrow(partial(_tile_links, radius=radius), "a long, b long"))
     rooted = distinct.join(roots, distinct.bits == roots.node, "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
     rooted = store(rooted, "rooted")
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    owners = rooted.join(least, "root").select("bits", "component_id")
+    owners = with_totals(rooted, "root", F.min("first").alias("component_id")).select("bits", "component_id")
     return prints.join(owners, "bits").select(F.col("id").alias(id_col), "bits", "component_id")

@@ -7,14 +7,16 @@ recomputation.  Shuffle files of the job that wrote it are dropped as soon as it
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import ensure_checkpoint_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 @contextmanager
@@ -33,8 +35,31 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     with _shuffles_dropped(spark):
         df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that removes the tables stored since the block began, all but the latest.
+
+    Call it once nothing but the latest table is read any more.
+    """
+    made: list[str] = []
+
+    def drop_older() -> None:
+        for path in made[:-1]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        del made[:-1]
+
+    before = _made.set(made)
+    try:
+        yield drop_older
+    finally:
+        _made.reset(before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
