@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import exact_copies, mixing, packing, simhash, toxicity
-from tillroll.llm.staging import store
+from tillroll.llm.staging import short_lived_tables, store
 from tillroll.sources.tables import read_table
 
 
@@ -61,8 +61,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``data_dir``; each reads what the one before stored."""
+    """Apply the stages to the documents of ``data_dir``; each reads what the one before stored.
+
+    Once a stage is stored, the tables it was made from are removed; those of the last stage remain."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+    with short_lived_tables(spark) as drop_older:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+            drop_older()
     return docs
