@@ -60,6 +60,9 @@ def test_ledger_of_pdfs_equals_ledger_of_their_texts(spark, out_dir):
     files |= {"acct_8/24.09.23 - JE Statement.pdf": b"%PDF-1.4 cut", "JE Statement archive/invoice.pdf": files["acct_1/24.09.23 - JE Statement.pdf"]}
     rows = [(name, bytearray(content), dt.datetime(2024, 10, 1)) for name, content in files.items()]
     spark.createDataFrame(rows, "source_file string, content binary, received_at timestamp").write.parquet(f"{out_dir}/statement_pdfs.parquet")
+    decoded = {r.source_file: r for r in jobs.decode_statement_pdfs(spark, out_dir).collect()}
+    assert {name: r.page_text for name, r in decoded.items()} == texts | {"acct_8/24.09.23 - JE Statement.pdf": ""}
+    assert [name for name, r in decoded.items() if r.decode_error] == ["acct_8/24.09.23 - JE Statement.pdf"]
     assert bag(jobs.parse_statement_pdfs(spark, out_dir).collect()) == bag(jobs.build_ledger_of(rendered.docs(spark, texts)).collect())
 
 

@@ -285,6 +285,16 @@ def parse_statements(spark: SparkSession, data_dir: str, lo: str | None = None,
     return build_ledger_of(_t(spark, data_dir, "statement_docs"), lo, hi)
 
 
+def decode_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page texts and flowing text of every raw statement file in ``statement_pdfs``.
+
+    ``page_text`` joins the pages by line breaks.  A file that can't be read has no pages, an empty
+    text and the reason in ``decode_error``; files that are no statements by their names are left out."""
+    files = S.with_name_week(_t(spark, data_dir, "statement_pdfs"), "source_file").where("week_start is not null")
+    files = files.select(F.col("source_file").alias("path"), F.col("received_at").cast("timestamp").alias("modificationTime"), "content")
+    return extract_statement_text(spread(files), plain_pdf_text).withColumn("page_text", F.array_join("pages", "\n"))
+
+
 def parse_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of the raw statement files in ``statement_pdfs``.
 
@@ -292,9 +302,7 @@ def parse_statement_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     lists every file without ledger rows and why."""
 
     def parse(path: str) -> dict:
-        files = S.with_name_week(_t(spark, data_dir, "statement_pdfs"), "source_file").where("week_start is not null")
-        files = files.select(F.col("source_file").alias("path"), F.col("received_at").cast("timestamp").alias("modificationTime"), "content")
-        write_table(extract_statement_text(spread(files), plain_pdf_text), os.path.join(path, "texts"))
+        write_table(decode_statement_pdfs(spark, data_dir).drop("page_text"), os.path.join(path, "texts"))
         texts = spark.read.parquet(os.path.join(path, "texts"))
         counts = C.parse_statements_job(spark, texts.drop("decode_error"), path)
         reasons = texts.select("source_file", "decode_error").join(spark.read.parquet(os.path.join(path, "quarantine")), "source_file", "left")
