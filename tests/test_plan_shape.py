@@ -59,3 +59,14 @@ def test_one_period_prunes_ledger_weeks_and_warehouse_days(spark, small_dir, out
     assert ledger_scans and all(f">= {lo}" in f for f in ledger_scans)
     # Completed-order scans of the typed warehouse carry the day span as pushed filters.
     assert f"GreaterThanOrEqual(created_at_day,{lo})" in text
+
+
+def test_file_names_are_read_before_rows_meet_their_periods(spark, small_dir):
+    from tillroll.operators import reconcile as R
+    from tillroll.plans import jobs
+    from tillroll.sources.tables import read_table
+
+    df = R.reported_ledger(jobs.parse_statements(spark, small_dir), read_table(spark, small_dir, "periods"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Join ") + plan[plan.index("Join ") :].index("\n")]
+    assert "regexp_extract" not in above
