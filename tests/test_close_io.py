@@ -138,3 +138,15 @@ def test_restated_now_figures_are_those_of_the_report(spark, small_dir):
     found = jobs.close_restatement(spark, small_dir)
     assert bag(found.where("rows_now > 0").select(*keys, "rows_now").collect()) == bag(report.collect())
     assert found.where("total_change <> 0").count() > 0
+
+
+def test_each_day_of_the_typed_warehouse_is_sorted_by_one_task(spark, small_dir, out_dir):
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import close as C
+    from tillroll.sources.tables import read_table
+
+    C.combine_warehouse_job(spark, read_table(spark, small_dir, "order_exports"), out_dir)
+    typed = spark.read.parquet(f"{out_dir}/warehouse").withColumn("file", F.input_file_name())
+    files = typed.groupBy("created_at_day").agg(F.count_distinct("file").alias("n"))
+    assert files.where("n > 1").count() == 0
