@@ -150,3 +150,29 @@ def test_each_day_of_the_typed_warehouse_is_sorted_by_one_task(spark, small_dir,
     typed = spark.read.parquet(f"{out_dir}/warehouse").withColumn("file", F.input_file_name())
     files = typed.groupBy("created_at_day").agg(F.count_distinct("file").alias("n"))
     assert files.where("n > 1").count() == 0
+
+
+def test_tables_are_written_with_code_that_the_jvm_compiles(spark, out_dir):
+    from tillroll.sinks.files import compiled_code, write_table
+
+    key = "spark.sql.codegen.hugeMethodLimit"
+    limits = []
+
+    class Recorded:
+        """A frame whose writer notes the session's limit when it saves."""
+
+        sparkSession = spark
+        write = property(lambda self: self)
+        mode = format = lambda self, *_: self
+
+        def save(self, path):
+            limits.append(spark.conf.get(key))
+
+    write_table(Recorded(), out_dir)
+    assert limits == ["8000"] and spark.conf.get(key, None) is None
+    spark.conf.set(key, "20000")
+    try:
+        with compiled_code(spark):
+            assert spark.conf.get(key) == "20000"
+    finally:
+        spark.conf.unset(key)
