@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 from decimal import Decimal as D
 from fractions import Fraction
@@ -53,6 +54,23 @@ def test_shares_add_up_to_the_penny(spark):
     assert unborne == {(FILE.format(n), kind) for n in (0, 1) for kind in ("Commission", "Marketing") if kind == "Commission" or marketing[n]}
 
 
+def test_long_statements_cost_no_more_per_order(spark):
+    """The same orders take about as long on one statement as on sixteen."""
+
+    def seconds(n_files: int, n_orders: int) -> float:
+        orders = "transform(sequence(1, {n}), i -> struct(cast(i as bigint) as je_order_id, date'2024-09-24' as je_date, cast(i % 90 + 1 as decimal(18,2)) as je_total))"
+        parsed = spark.range(0, n_files, 1, 1).selectExpr(
+            "cast(id as string) as source_file", "date'2024-09-23' as statement_start", f"{orders.format(n=n_orders)} as orders",
+            "cast(-700.11 as decimal(18,2)) as commission", "cast(-90.07 as decimal(18,2)) as marketing",
+        ).localCheckpoint()
+        began = time.perf_counter()
+        fees.allocate_fees(parsed).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - began
+
+    seconds(16, 500)
+    assert seconds(1, 8000) < 4 * seconds(16, 500) + 1
+
+
 def test_ids_are_recovered_only_without_ambiguity(spark):
     day, other = dt.date(2024, 9, 24), dt.date(2024, 9, 25)
     latest = [  # number, store, day, amount, id of any version

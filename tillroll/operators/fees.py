@@ -39,8 +39,13 @@ def _cut_shares(orders: Column, fee: Column, total: Column) -> Column:
 def _with_leftovers(shares: Column, fee: Column) -> Column:
     """Shares in statement order, the pence left over given one each to the first."""
     shared = F.aggregate(shares, F.lit(0).cast("long"), lambda total, s: total + s["pence"])
-    left, one = F.abs(fee - shared), F.signum(fee).cast("long")
-    served = F.transform(shares, lambda s, i: F.struct(s["place"], (s["pence"] + F.when(i < left, one).otherwise(0)).alias("pence")))
+    one = F.signum(fee).cast("long")
+
+    def serve(left: Column) -> Column:
+        return F.transform(shares, lambda s, i: F.struct(s["place"], (s["pence"] + F.when(i < left, one).otherwise(0)).alias("pence")))
+
+    # The pence left over are an element here, so they are counted once and not again for every order.
+    served = F.transform(F.array(F.abs(fee - shared)), serve)[0]
     return F.transform(F.array_sort(served), lambda s: (s["pence"].cast("decimal(20,0)") / 100).cast(MONEY_SQL))
 
 
