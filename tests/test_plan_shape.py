@@ -70,3 +70,18 @@ def test_file_names_are_read_before_rows_meet_their_periods(spark, small_dir):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     above = plan[: plan.index("Join ") + plan[plan.index("Join ") :].index("\n")]
     assert "regexp_extract" not in above
+
+
+def test_open_orders_are_told_by_their_ids_alone(spark, small_dir):
+    import re
+
+    from tillroll.plans import jobs
+
+    for job in (jobs.missing_in_statement, jobs.accrual_orders):
+        lines = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = [re.search(r"\w", line).start() if re.search(r"\w", line) else 0 for line in lines]
+        anti = [i for i, line in enumerate(lines) if "Join LeftAnti" in line]
+        assert anti
+        for i in anti:
+            end = next((j for j in range(i + 1, len(lines)) if depth[j] <= depth[i]), len(lines))
+            assert not [line for line in lines[i + 1 : end] if "order_vendor" in line and "Relation" not in line]
