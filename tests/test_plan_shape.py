@@ -72,6 +72,19 @@ def test_file_names_are_read_before_rows_meet_their_periods(spark, small_dir):
     assert "regexp_extract" not in above
 
 
+def test_stored_weeks_of_file_names_are_not_read_again(spark, small_dir, out_dir):
+    from tillroll.operators import reconcile as R
+    from tillroll.plans import close as C
+    from tillroll.sources.tables import read_table
+
+    out = C.run_close(spark, small_dir, out_dir, stages=("statements",))
+    ledger = C.read_ledger(spark, out.statements, C.NAME_WEEK)
+    rows = R.reported_ledger(ledger, read_table(spark, small_dir, "periods"))
+    assert "regexp_extract" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    named = R.reported_ledger(ledger.drop(*C.NAME_WEEK), read_table(spark, small_dir, "periods"))
+    assert rows.count() and rows.exceptAll(named).isEmpty() and named.exceptAll(rows).isEmpty()
+
+
 def test_open_orders_are_told_by_their_ids_alone(spark, small_dir):
     import re
 

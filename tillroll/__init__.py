@@ -11,4 +11,4 @@ Layout:
 - ``tillroll.streaming``: incremental ingestion of statements and warehouse exports.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
