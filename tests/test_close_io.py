@@ -176,3 +176,17 @@ def test_tables_are_written_with_code_that_the_jvm_compiles(spark, out_dir):
             assert spark.conf.get(key) == "20000"
     finally:
         spark.conf.unset(key)
+
+
+def test_wide_joins_are_dealt_over_more_tasks_as_they_grow(spark):
+    from tillroll.sinks.files import bounded_tasks
+
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    now = lambda: [spark.conf.get(n, None) for n in names]
+    before = now()
+    for rows, partitions in ((3_000_000, "30"), (60_000_000, "600")):
+        with bounded_tasks(spark, rows):
+            assert now() == [partitions, "false"]
+        assert now() == before
+    with bounded_tasks(spark, 1000):
+        assert now() == before
