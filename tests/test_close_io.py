@@ -190,3 +190,25 @@ def test_wide_joins_are_dealt_over_more_tasks_as_they_grow(spark):
         assert now() == before
     with bounded_tasks(spark, 1000):
         assert now() == before
+
+
+def test_reports_and_run_counts_tell_how_many_rows_they_join(spark, small_dir, out_dir, monkeypatch):
+    from tillroll.plans import close, jobs
+    from tillroll.sources.tables import read_table
+
+    told, write = {}, close.write_table
+
+    def watched(df, path, partition_by=None, joined_rows=0):
+        told[path.rsplit("/", 1)[1]] = joined_rows
+        write(df, path, partition_by, joined_rows)
+
+    monkeypatch.setattr(jobs, "write_table", watched)
+    monkeypatch.setattr(close, "write_table", watched)
+    warehouse = jobs.load_warehouse(spark, small_dir)
+    jobs.reconcile(spark, small_dir)
+    assert told["report"] == warehouse.count()
+    periods, told["report"] = read_table(spark, small_dir, "periods"), 0
+    close.write_report(spark, jobs.parse_statements(spark, small_dir), warehouse, periods, out_dir)
+    assert told["report"] == warehouse.count()
+    close.write_run_counts(jobs.amount_variance(spark, small_dir), jobs.parse_statements(spark, small_dir), warehouse, periods, out_dir)
+    assert told["run_counts"] == warehouse.count()
